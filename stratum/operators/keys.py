@@ -16,32 +16,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import stage_path
-
-_ROW_BITS = 33  # monotonically_increasing_id keeps the row position in the low 33 bits
-_ROW_MASK = (1 << _ROW_BITS) - 1
+from .ranking import global_positions
 
 
 def dense_key(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     """Add ``name`` numbering all rows 1..N by ``order`` (a total order)."""
-    spark = df.sparkSession
-    path = stage_path(spark, "dense-key")
-    (df.orderBy(*order)
-       .withColumn("_stratum_pos", F.monotonically_increasing_id())
-       .write.parquet(path))
-    staged = spark.read.parquet(path)
-    part = F.shiftright(F.col("_stratum_pos"), _ROW_BITS)
-    offsets = (staged.groupBy(part.alias("_stratum_part"))
-                     .agg(F.count(F.lit(1)).alias("_stratum_rows"))
-                     .select("_stratum_part",
-                             (F.sum("_stratum_rows").over(Window.orderBy("_stratum_part"))
-                              - F.col("_stratum_rows")).alias("_stratum_base")))
-    keyed = (staged.withColumn("_stratum_part", part)
-                   .join(F.broadcast(offsets), "_stratum_part")
-                   .withColumn(name, (F.col("_stratum_base")
-                                      + F.col("_stratum_pos").bitwiseAND(F.lit(_ROW_MASK)) + 1)
-                               .cast("bigint")))
-    return keyed.drop("_stratum_part", "_stratum_base", "_stratum_pos")
+    return global_positions(df, order, position=name)
 
 
 def row_number_key(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
