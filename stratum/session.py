@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import sys
 import uuid
 
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 # Settings every job in this package relies on.  Adaptive execution re-plans
@@ -64,3 +66,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def stage_path(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the checkpoint directory for one staged result."""
     return f"{checkpoint_dir(spark)}/stage-{purpose}-{uuid.uuid4().hex}"
+
+
+def ship_by_value(module_name: str) -> None:
+    """Pickle a module's functions by value when Spark sends them to Python workers.
+
+    Modules that hand pandas functions to ``mapInPandas`` or ``applyInPandas``
+    call this, so the functions run on executors where this package is not
+    installed.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
