@@ -184,3 +184,157 @@ def snapshot_load(wh: Warehouse, feed_files: DataFrame) -> DataFrame:
 
 
 FEED_BY_TABLE = FEEDS
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) over feed_files and loaded_files.
+# ---------------------------------------------------------------------------
+
+def _field_sql(i: int) -> str:
+    return f"nullif(nullif(f[{i + 1}], ''), '\\N')"
+
+
+def _bad_line_sql(feed: Feed) -> str:
+    """A DuckDB predicate that is true for a line that does not fit ``feed``."""
+    terms = [f"len(f) <> {len(feed.columns)}"]
+    for i, col in enumerate(feed.columns):
+        v = _field_sql(i)
+        if col.type == "bigint":
+            terms.append(f"({v} IS NOT NULL AND (NOT regexp_full_match({v}, '-?[0-9]+') "
+                         f"OR TRY_CAST({v} AS BIGINT) IS NULL))")
+        elif col.type == "date":
+            terms.append(f"({v} IS NOT NULL AND (NOT regexp_full_match({v}, '[0-9]{{{{4}}}}-[0-9]{{{{2}}}}-[0-9]{{{{2}}}}') "
+                         f"OR try_strptime({v}, '%Y-%m-%d') IS NULL))")
+        elif col.width is not None:
+            terms.append(f"coalesce(length({v}) > {col.width}, false)")
+    return " OR ".join(terms)
+
+
+def _typed_sql(feed: Feed) -> str:
+    cols = []
+    for i, col in enumerate(feed.columns):
+        v = _field_sql(i)
+        if col.type == "bigint":
+            cols.append(f"TRY_CAST({v} AS BIGINT) AS {col.name}")
+        elif col.type == "date":
+            cols.append(f"CAST(try_strptime({v}, '%Y-%m-%d') AS DATE) AS {col.name}")
+        else:
+            cols.append(f"{v} AS {col.name}")
+    return ", ".join(cols)
+
+
+def _path_sql(feed: Feed) -> str:
+    cond = f"ends_with(file_path, '/{feed.file_name}')"
+    if feed.table == "erp_cat_g1v2":
+        cond = f"({cond} OR file_path = '{feed.file_name}')"
+    return cond
+
+
+def _checked_cte_sql(feed: Feed) -> str:
+    return f"""
+lines AS (SELECT DISTINCT file_path, file_size, modified_at, line_no, line FROM feed_files
+          WHERE {_path_sql(feed)} AND line_no > 1),
+parsed AS (SELECT *, string_split(regexp_replace(line, '\\r$', ''), ',') AS f FROM lines),
+checked AS (SELECT *, ({_bad_line_sql(feed)}) AS bad FROM parsed),
+done AS (SELECT DISTINCT file_path, file_size, modified_at FROM loaded_files WHERE loaded_at IS NOT NULL),
+due AS (SELECT file_path, file_size, modified_at, count(*) AS data_lines, sum(CASE WHEN bad THEN 1 ELSE 0 END) AS bad_lines
+        FROM checked c
+        WHERE NOT EXISTS (SELECT 1 FROM done d WHERE d.file_path = c.file_path AND d.file_size = c.file_size
+                                                  AND d.modified_at = c.modified_at)
+        GROUP BY ALL)"""
+
+
+def bronze_load_sql(feed: Feed) -> str:
+    """The rows a bronze load of ``feed`` appends."""
+    return (f"WITH {_checked_cte_sql(feed)}\n"
+            f"SELECT {_typed_sql(feed)} FROM checked JOIN due USING (file_path, file_size, modified_at) "
+            f"WHERE due.bad_lines = 0")
+
+
+BRONZE_LOAD_CUSTOMERS_SQL = bronze_load_sql(BRONZE_ORDER[0])
+BRONZE_LOAD_PRODUCTS_SQL = bronze_load_sql(BRONZE_ORDER[1])
+BRONZE_LOAD_SALES_SQL = bronze_load_sql(BRONZE_ORDER[2])
+BRONZE_LOAD_CATEGORIES_SQL = bronze_load_sql(BRONZE_ORDER[3])
+BRONZE_LOAD_DEMOGRAPHICS_SQL = bronze_load_sql(BRONZE_ORDER[4])
+BRONZE_LOAD_LOCATIONS_SQL = bronze_load_sql(BRONZE_ORDER[5])
+
+
+def _feed_status_sql(step: int, feed: Feed) -> str:
+    return (f"SELECT {step} AS step, '{feed.table}' AS table_name, "
+            f"(SELECT count(*) FILTER (WHERE bad_lines > 0) FROM (WITH {_checked_cte_sql(feed)} SELECT * FROM due)) "
+            f"AS bad_versions, "
+            f"(SELECT coalesce(sum(data_lines) FILTER (WHERE bad_lines = 0), 0) "
+            f"FROM (WITH {_checked_cte_sql(feed)} SELECT * FROM due)) AS good_rows")
+
+
+LOAD_BRONZE_SQL = (
+    "WITH per_feed AS (" + " UNION ALL ".join(_feed_status_sql(i + 1, f) for i, f in enumerate(BRONZE_ORDER))
+    + """),
+marked AS (SELECT *, coalesce(sum(CASE WHEN bad_versions > 0 THEN 1 ELSE 0 END)
+                              OVER (ORDER BY step ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS failed_before
+           FROM per_feed)
+SELECT CAST(step AS INTEGER) AS step, table_name,
+       CASE WHEN failed_before > 0 THEN 'skipped' WHEN bad_versions > 0 THEN 'failed' ELSE 'loaded' END AS status,
+       CAST(CASE WHEN failed_before > 0 THEN 0 ELSE good_rows END AS BIGINT) AS rows_appended
+FROM marked""")
+
+LIST_SOURCE_FILES_SQL = """
+SELECT file_path, split_part(file_path, '/', 1) AS source_system,
+       string_split(file_path, '/')[-1] AS file_name, file_size, modified_at,
+       count(DISTINCT line_no) AS line_count
+FROM feed_files GROUP BY file_path, file_size, modified_at
+"""
+
+INCREMENTAL_FILE_LOAD_SQL = """
+WITH versions AS (SELECT file_path, file_size, modified_at,
+                         count(DISTINCT line_no) FILTER (WHERE line_no > 1) AS data_lines
+                  FROM feed_files GROUP BY ALL),
+done AS (SELECT DISTINCT file_path, file_size, modified_at FROM loaded_files WHERE loaded_at IS NOT NULL)
+SELECT v.file_path, v.file_size, v.modified_at, v.data_lines,
+       CASE WHEN EXISTS (SELECT 1 FROM loaded_files r WHERE r.file_path = v.file_path AND r.file_size = v.file_size
+                         AND r.modified_at = v.modified_at AND r.loaded_at IS NULL) THEN 'interrupted'
+            WHEN EXISTS (SELECT 1 FROM loaded_files r WHERE r.file_path = v.file_path) THEN 'changed'
+            ELSE 'new' END AS reason
+FROM versions v
+WHERE NOT EXISTS (SELECT 1 FROM done d WHERE d.file_path = v.file_path AND d.file_size = v.file_size
+                                          AND d.modified_at = v.modified_at)
+"""
+
+
+def _quarantine_sql(feed: Feed) -> str:
+    reasons = []
+    n = len(feed.columns)
+    ints = [f"({_field_sql(i)} IS NOT NULL AND (NOT regexp_full_match({_field_sql(i)}, '-?[0-9]+') "
+            f"OR TRY_CAST({_field_sql(i)} AS BIGINT) IS NULL))"
+            for i, c in enumerate(feed.columns) if c.type == "bigint"]
+    dates = [f"({_field_sql(i)} IS NOT NULL AND (NOT regexp_full_match({_field_sql(i)}, "
+             f"'[0-9]{{{{4}}}}-[0-9]{{{{2}}}}-[0-9]{{{{2}}}}') OR try_strptime({_field_sql(i)}, '%Y-%m-%d') IS NULL))"
+             for i, c in enumerate(feed.columns) if c.type == "date"]
+    longs = [f"coalesce(length({_field_sql(i)}) > {c.width}, false)"
+             for i, c in enumerate(feed.columns) if c.type == "string" and c.width is not None]
+    reasons.append(f"WHEN len(f) <> {n} THEN 'field_count'")
+    if ints:
+        reasons.append(f"WHEN {' OR '.join(ints)} THEN 'not_integer'")
+    if dates:
+        reasons.append(f"WHEN {' OR '.join(dates)} THEN 'bad_date'")
+    if longs:
+        reasons.append(f"WHEN {' OR '.join(longs)} THEN 'too_long'")
+    return (f"SELECT file_path, modified_at, line_no, line, CASE {' '.join(reasons)} END AS reason "
+            f"FROM (SELECT *, string_split(regexp_replace(line, '\\r$', ''), ',') AS f FROM "
+            f"(SELECT DISTINCT file_path, modified_at, line_no, line FROM feed_files "
+            f"WHERE string_split(file_path, '/')[-1] = '{feed.file_name}' AND line_no > 1))")
+
+
+FEED_LINE_VALIDATION_SQL = ("SELECT * FROM (" + " UNION ALL ".join(_quarantine_sql(f) for f in BRONZE_ORDER)
+                            + ") WHERE reason IS NOT NULL")
+
+BRONZE_SNAPSHOT_LOAD_SQL = """
+WITH newest AS (SELECT file_path, max(modified_at) AS modified_at FROM feed_files
+                WHERE ends_with(file_path, '/cust_info.csv') GROUP BY file_path),
+lines AS (SELECT DISTINCT l.file_path, l.modified_at, l.line_no, l.line FROM feed_files l
+          JOIN newest USING (file_path, modified_at) WHERE l.line_no > 1),
+parsed AS (SELECT *, string_split(regexp_replace(line, '\\r$', ''), ',') AS f FROM lines),
+checked AS (SELECT *, (""" + _bad_line_sql(BRONZE_ORDER[0]) + """) AS bad FROM parsed),
+good AS (SELECT file_path, modified_at FROM checked GROUP BY ALL HAVING NOT bool_or(bad))
+SELECT """ + _typed_sql(BRONZE_ORDER[0]) + """ FROM checked JOIN good USING (file_path, modified_at)
+"""

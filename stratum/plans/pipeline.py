@@ -101,3 +101,34 @@ def load_warehouse(wh: Warehouse, feed_files: DataFrame, as_of: str | None = S.D
 
 __all__ = ["setup_warehouse", "load_silver", "publish_gold", "load_warehouse",
            "LayerRunError", "FAILED", "LOADED", "SKIPPED"]
+
+
+# Reference SQL (DuckDB): what a silver run over the delivered bronze tables writes.
+LOAD_SILVER_SQL = f"""WITH {S.SILVER_CTES_SQL}
+SELECT 'crm_cust_info' AS table_name, (SELECT count(*) FROM silver_customers) AS row_count
+UNION ALL SELECT 'crm_prd_info', (SELECT count(*) FROM silver_products)
+UNION ALL SELECT 'crm_sales_details', (SELECT count(*) FROM silver_sales)
+UNION ALL SELECT 'erp_cust_az12', (SELECT count(*) FROM silver_demographics)
+UNION ALL SELECT 'erp_loc_a101', (SELECT count(*) FROM silver_locations)
+UNION ALL SELECT 'erp_cat_g1v2', (SELECT count(*) FROM silver_categories)
+"""
+
+_TYPE_NAME_SQL = "CASE data_type WHEN 'BIGINT' THEN 'bigint' WHEN 'VARCHAR' THEN 'string' WHEN 'DATE' THEN 'date' END"
+
+# The declared columns: bronze as delivered, silver with cat_id second in
+# products and real dates in sales.
+SETUP_WAREHOUSE_SQL = f"""
+WITH cols AS (
+  SELECT table_name, column_name, CAST(ordinal_position AS INTEGER) AS ordinal, {_TYPE_NAME_SQL} AS data_type
+  FROM information_schema.columns
+  WHERE table_name IN ('crm_cust_info', 'crm_prd_info', 'crm_sales_details', 'erp_cust_az12',
+                       'erp_loc_a101', 'erp_cat_g1v2'))
+SELECT 'bronze' AS layer, table_name, column_name, ordinal, data_type FROM cols
+UNION ALL
+SELECT 'silver', table_name, column_name,
+       CASE WHEN table_name = 'crm_prd_info' AND ordinal > 1 THEN ordinal + 1 ELSE ordinal END,
+       CASE WHEN column_name IN ('sls_order_dt', 'sls_ship_dt', 'sls_due_dt') THEN 'date' ELSE data_type END
+FROM cols
+UNION ALL
+SELECT 'silver', 'crm_prd_info', 'cat_id', 2, 'string'
+"""
