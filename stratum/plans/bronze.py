@@ -78,52 +78,65 @@ class FeedLoad:
     feed: Feed
     status: str
     rows_appended: int
-    loaded_versions: DataFrame | None = None   # version columns of the versions written
+    loaded_versions: list[tuple] | None = None   # (file_path, file_size, modified_at) written
 
     def appended_rows(self, wh: Warehouse) -> DataFrame:
         """The typed rows this load appended (empty when nothing loaded)."""
-        if self.loaded_versions is None:
+        if not self.loaded_versions:
             return wh.spark.createDataFrame([], self.feed.schema())
-        ids = self.loaded_versions.select(FD.version_id().alias("_version"))
+        ids = _versions_frame(wh, self.loaded_versions).select(FD.version_id().alias("_version"))
         appended = wh.bronze_appended(self.feed.table)
-        return appended.join(ids, "_version", "left_semi").select(*self.feed.names)
+        return appended.join(F.broadcast(ids), "_version", "left_semi").select(*self.feed.names)
 
 
-def load_feed(wh: Warehouse, feed_files: DataFrame, feed: Feed, step: int | None = None) -> FeedLoad:
+_VERSION_SCHEMA = "file_path string, file_size bigint, modified_at timestamp_ntz"
+
+
+def _versions_frame(wh: Warehouse, versions: list[tuple]) -> DataFrame:
+    return wh.spark.createDataFrame(versions, _VERSION_SCHEMA)
+
+
+def due_versions(wh: Warehouse, feed_files: DataFrame) -> dict[str, list]:
+    """Every feed's versions not yet completed, with data and bad line counts.
+
+    One pass over the delivered lines serves all six feeds; one small row per
+    file version reaches the driver.
+    """
+    status = FD.version_status(FD.all_checked_lines(feed_files), ("feed",))
+    due = status.join(completed_versions(wh.register()), list(FD.VERSION_COLUMNS), "left_anti").collect()
+    out: dict[str, list] = {f.table: [] for f in BRONZE_ORDER}
+    for r in due:
+        out[r["feed"]].append(r)
+    return out
+
+
+def load_feed(wh: Warehouse, feed_files: DataFrame, feed: Feed, step: int | None = None,
+              due: list | None = None) -> FeedLoad:
     """Append every new good version of ``feed``; record register and audit rows.
 
     The feed fails when any new version has a bad line; its good versions are
-    still appended.
+    still appended.  One job finds the due versions with their line counts
+    (one small row per file version reaches the driver); one job writes the
+    good versions' rows, each into its own partition.
     """
     checked = FD.checked_lines(feed_files, feed)
-    status = FD.version_status(checked)
-    due = status.join(completed_versions(wh.register()), list(FD.VERSION_COLUMNS), "left_anti")
-    due = due.cache()
-    summary = due.agg(F.count(F.lit(1)).alias("versions"),
-                      F.sum(F.when(F.col("bad_lines") > 0, 1).otherwise(0)).alias("bad_versions")
-                      ).first()
-    good = due.where(F.col("bad_lines") == 0).select(*FD.VERSION_COLUMNS, "data_lines")
-    bad = due.where(F.col("bad_lines") > 0)
+    if due is None:
+        status = FD.version_status(checked)
+        due = status.join(completed_versions(wh.register()), list(FD.VERSION_COLUMNS), "left_anti").collect()
+    good = [(r["file_path"], r["file_size"], r["modified_at"]) for r in due if r["bad_lines"] == 0]
     rows = 0
-    loaded = None
-    if summary["versions"] and summary["versions"] > summary["bad_versions"]:
-        wh.record_versions(good, completed=False)
-        rows = wh.write_bronze_versions(feed, FD.parse_good_versions(checked, feed, good))
-        wh.record_versions(good, completed=True)
-        loaded = good.select(*FD.VERSION_COLUMNS)
-    per_version = (good.select(F.lit(LOADED).alias("status"), F.col("data_lines").alias("row_count"),
-                               F.lit(None).cast("string").alias("error"), "file_path")
-                   .unionByName(bad.select(F.lit(FAILED).alias("status"),
-                                           F.lit(0).cast("bigint").alias("row_count"),
-                                           F.concat(F.lit("bad lines: "), F.col("bad_lines").cast("string"))
-                                           .alias("error"), "file_path")))
-    wh.audit_rows(per_version.select(F.lit(step).alias("step"), F.lit("bronze").alias("layer"),
-                                     F.lit(feed.table).alias("table_name"), "status", "row_count",
-                                     F.concat(F.col("file_path"), F.lit(": "),
-                                              F.coalesce("error", F.lit("ok"))).alias("error")))
-    due.unpersist()
-    state = FAILED if summary["bad_versions"] else LOADED
-    return FeedLoad(feed, state, rows, loaded)
+    if good:
+        versions = _versions_frame(wh, good)
+        wh.record_versions(versions, completed=False)
+        rows = wh.write_bronze_versions(feed, FD.parse_good_versions(checked, feed, F.broadcast(versions)))
+        wh.record_versions(versions, completed=True)
+    for r in due:
+        ok = r["bad_lines"] == 0
+        wh.audit("bronze", feed.table, LOADED if ok else FAILED, r["data_lines"] if ok else 0,
+                 f"{r['file_path']} @ {r['modified_at']}" + ("" if ok else f": {r['bad_lines']} bad lines"),
+                 step)
+    state = FAILED if any(r["bad_lines"] for r in due) else LOADED
+    return FeedLoad(feed, state, rows, good)
 
 
 def load_bronze(wh: Warehouse, feed_files: DataFrame, raise_on_failure: bool = False) -> DataFrame:
@@ -135,16 +148,20 @@ def load_bronze(wh: Warehouse, feed_files: DataFrame, raise_on_failure: bool = F
     """
     report = []
     failed = None
-    for step, feed in enumerate(BRONZE_ORDER, start=1):
-        if failed is not None:
-            report.append((step, feed.table, SKIPPED, 0))
-            wh.audit("bronze", feed.table, SKIPPED, 0, f"after failed feed {failed}", step)
-            continue
-        result = load_feed(wh, feed_files, feed, step)
-        report.append((step, feed.table, result.status, result.rows_appended))
-        wh.audit("bronze", feed.table, result.status, result.rows_appended, None, step)
-        if result.status == FAILED:
-            failed = feed.table
+    due = due_versions(wh, feed_files)
+    try:
+        for step, feed in enumerate(BRONZE_ORDER, start=1):
+            if failed is not None:
+                report.append((step, feed.table, SKIPPED, 0))
+                wh.audit("bronze", feed.table, SKIPPED, 0, f"after failed feed {failed}", step)
+                continue
+            result = load_feed(wh, feed_files, feed, step, due[feed.table])
+            report.append((step, feed.table, result.status, result.rows_appended))
+            wh.audit("bronze", feed.table, result.status, result.rows_appended, None, step)
+            if result.status == FAILED:
+                failed = feed.table
+    finally:
+        wh.flush_audit()
     out = wh.spark.createDataFrame(
         report, "step int, table_name string, status string, rows_appended bigint")
     if failed is not None and raise_on_failure:
@@ -179,6 +196,7 @@ def snapshot_load(wh: Warehouse, feed_files: DataFrame) -> DataFrame:
         except Exception as exc:  # the previous table stays readable
             report.append((step, feed.table, FAILED, 0))
             wh.audit("bronze", feed.table, FAILED, 0, str(exc), step)
+    wh.flush_audit()
     return wh.spark.createDataFrame(
         report, "step int, table_name string, status string, rows_appended bigint")
 

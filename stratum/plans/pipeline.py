@@ -42,6 +42,7 @@ def refresh_silver_table(wh: Warehouse, table: str, df: DataFrame, step: int | N
         n = wh.replace("silver", table, df)
     except Exception as exc:
         wh.audit("silver", table, FAILED, None, str(exc), step)
+        wh.flush_audit()
         raise LayerRunError(f"silver refresh of {table} failed: {exc}") from exc
     wh.audit("silver", table, LOADED, n, None, step)
     return n
@@ -59,26 +60,36 @@ def load_silver(wh: Warehouse, as_of: str | None = S.DEFAULT_AS_OF) -> DataFrame
     report = []
     for step, table in enumerate(SILVER_STEP_ORDER, start=1):
         report.append((table, refresh_silver_table(wh, table, silver[table], step)))
+    wh.flush_audit()
     return wh.spark.createDataFrame(report, "table_name string, row_count bigint")
 
 
-def publish_gold(wh: Warehouse) -> list[tuple[str, int]]:
-    """Store both dimensions, then the fact over the stored dimensions, so
-    every table uses the same surrogate keys; publish them as views too."""
-    silver = {t: wh.read("silver", t) for t in SILVER_STEP_ORDER}
+def publish_gold(wh: Warehouse, silver: dict[str, DataFrame] | None = None,
+                 tables: tuple[str, ...] = GOLD_TABLES) -> list[tuple[str, int]]:
+    """Store the dimensions, then the fact over the stored dimensions, so every
+    table uses the same surrogate keys; publish them as session views too.
+
+    ``silver`` defaults to the warehouse's silver tables; ``tables`` limits
+    which gold tables are published (the fact needs both dimensions).
+    """
+    if silver is None:
+        silver = {t: wh.read("silver", t) for t in SILVER_STEP_ORDER}
+    needed = set(tables) | ({"dim_customers", "dim_products"} if "fact_sales" in tables else set())
     counts = []
-    customers = G.dim_customers(silver["crm_cust_info"], silver["erp_cust_az12"],
-                                silver["erp_loc_a101"])
-    counts.append(("dim_customers", wh.replace("gold", "dim_customers", customers)))
-    products = G.dim_products(silver["crm_prd_info"], silver["erp_cat_g1v2"])
-    counts.append(("dim_products", wh.replace("gold", "dim_products", products)))
-    fact = G.fact_sales(silver["crm_sales_details"], wh.read("gold", "dim_products"),
-                        wh.read("gold", "dim_customers"))
-    counts.append(("fact_sales", wh.replace("gold", "fact_sales", fact)))
-    for name, _ in counts:
-        wh.publish_view(f"{wh.prefix}{name}", wh.read("gold", name))
+    if "dim_customers" in needed:
+        customers = G.dim_customers(silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"])
+        counts.append(("dim_customers", wh.replace("gold", "dim_customers", customers)))
+    if "dim_products" in needed:
+        products = G.dim_products(silver["crm_prd_info"], silver["erp_cat_g1v2"])
+        counts.append(("dim_products", wh.replace("gold", "dim_products", products)))
+    if "fact_sales" in needed:
+        fact = G.fact_sales(silver["crm_sales_details"], wh.read("gold", "dim_products"),
+                            wh.read("gold", "dim_customers"))
+        counts.append(("fact_sales", wh.replace("gold", "fact_sales", fact)))
     for name, n in counts:
+        wh.publish_view(f"{wh.prefix}{name}", wh.read("gold", name))
         wh.audit("gold", name, LOADED, n)
+    wh.flush_audit()
     return counts
 
 

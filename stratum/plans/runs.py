@@ -53,6 +53,7 @@ def incremental_file_load(spark: SparkSession, root: str) -> DataFrame:
     wh.setup()
     for feed in BRONZE_ORDER:
         B.load_feed(wh, feed_files, feed)
+    wh.flush_audit()
     return due
 
 
@@ -60,6 +61,7 @@ def _bronze_feed_load(spark: SparkSession, root: str, feed) -> DataFrame:
     wh = warehouse_over(spark, root, f"bronze_{feed.load_name}")
     wh.setup()
     result = B.load_feed(wh, read_table(spark, root, FEED_FILES), feed)
+    wh.flush_audit()
     return result.appended_rows(wh)
 
 
@@ -115,6 +117,7 @@ def _silver_refresh(spark: SparkSession, root: str, table: str) -> DataFrame:
     wh = warehouse_over(spark, root, f"silver_{table}")
     df = silver_tables(spark, root, AS_OF)[table]
     P.refresh_silver_table(wh, table, df)
+    wh.flush_audit()
     return wh.read("silver", table)
 
 
@@ -151,10 +154,9 @@ def load_silver(spark: SparkSession, root: str) -> DataFrame:
 # -- gold -------------------------------------------------------------------------
 
 def _published(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Publish one gold table (and the dimensions it needs) from the cleansed feeds."""
     wh = warehouse_over(spark, root, f"gold_{name}")
-    wh.setup()
-    P.load_silver(wh, AS_OF)
-    P.publish_gold(wh)
+    P.publish_gold(wh, silver_tables(spark, root, AS_OF), (name,))
     return wh.read("gold", name)
 
 

@@ -118,13 +118,35 @@ def checked_lines(feed_files: DataFrame, feed: Feed, by_file_name: bool = False)
                         reject_reason(feed, fields).alias("reason"))
 
 
-def version_status(checked: DataFrame) -> DataFrame:
+def feed_of_path(path: Column | str = "file_path") -> Column:
+    """The bronze table a delivered path loads into, or NULL for other files."""
+    out = None
+    for feed in BRONZE_ORDER:
+        cond = path_matches(feed, path)
+        out = F.when(cond, F.lit(feed.table)) if out is None else out.when(cond, F.lit(feed.table))
+    return out
+
+
+def all_checked_lines(feed_files: DataFrame) -> DataFrame:
+    """Data lines of every feed's versions with ``feed`` and ``reason``, in one pass."""
+    feed = feed_of_path("file_path")
+    lines = distinct_lines(feed_files.where(feed.isNotNull() & (F.col("line_no") > 1)))
+    fields = fields_of("line")
+    reason = None
+    for f in BRONZE_ORDER:
+        cond = F.col("feed") == F.lit(f.table)
+        check = reject_reason(f, fields)
+        reason = F.when(cond, check) if reason is None else reason.when(cond, check)
+    return lines.withColumn("feed", feed).select("feed", *VERSION_COLUMNS, reason.alias("reason"))
+
+
+def version_status(checked: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
     """One row per file version: data lines and bad lines.
 
     A partial aggregate per task before the shuffle keeps this cheap even when
     one version holds most of the lines.
     """
-    return (checked.groupBy(*VERSION_COLUMNS)
+    return (checked.groupBy(*extra_keys, *VERSION_COLUMNS)
                    .agg(F.count(F.lit(1)).alias("data_lines"),
                         F.count("reason").alias("bad_lines")))
 

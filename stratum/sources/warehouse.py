@@ -76,6 +76,7 @@ class Warehouse:
         self.bronze_base = bronze_base
         self.register_base = register_base
         self.run_id = run_id or uuid.uuid4().hex
+        self._pending_audit: list[tuple] = []
 
     @classmethod
     def fresh(cls, spark: SparkSession, name: str = "run", **kwargs) -> Warehouse:
@@ -132,10 +133,10 @@ class Warehouse:
             for feed in BRONZE_ORDER:
                 if not self._table_exists(layer, feed.table):
                     continue
-                cols = [c for c in self.spark.catalog.listColumns(f"{self.database(layer)}.{feed.table}")
-                        if not c.name.startswith("_")]
-                rows += [(layer, feed.table, c.name.lower(), i + 1, c.dataType.lower())
-                         for i, c in enumerate(cols)]
+                fields = [f for f in self.spark.table(self.qualified(layer, feed.table)).schema.fields
+                          if not f.name.startswith("_")]
+                rows += [(layer, feed.table, f.name.lower(), i + 1, f.dataType.simpleString().lower())
+                         for i, f in enumerate(fields)]
         schema = "layer string, table_name string, column_name string, ordinal int, data_type string"
         return self.spark.createDataFrame(rows, schema)
 
@@ -262,24 +263,16 @@ class Warehouse:
 
     def audit(self, layer: str, table: str, status: str, row_count: int | None,
               error: str | None = None, step: int | None = None) -> None:
-        """Append one audit row for a load step of this run."""
-        row = [(self.run_id, step, layer, table, status, row_count,
-                (error or None) and error[:2000], _dt.datetime.now())]
-        self.spark.createDataFrame(row, AUDIT_SCHEMA).write.mode("append").parquet(self._audit_path())
-
-    def audit_rows(self, rows: DataFrame) -> None:
-        """Append audit rows given as a DataFrame of (step, layer, table_name,
-        status, row_count, error)."""
-        out = rows.select(
-            F.lit(self.run_id).alias("run_id"),
-            F.col("step").cast("int").alias("step"),
-            F.col("layer").cast("string").alias("layer"),
-            F.col("table_name").cast("string").alias("table_name"),
-            F.col("status").cast("string").alias("status"),
-            F.col("row_count").cast("bigint").alias("row_count"),
-            F.col("error").cast("string").alias("error"),
-            F.current_timestamp().cast("timestamp_ntz").alias("logged_at"))
-        out.write.mode("append").parquet(self._audit_path())
+        """Queue one audit row for a load step of this run (see :meth:`flush_audit`)."""
+        self._pending_audit.append((self.run_id, step, layer, table, status, row_count,
+                                    (error or None) and error[:2000], _dt.datetime.now()))
+
+    def flush_audit(self) -> None:
+        """Append the queued audit rows in one write."""
+        if not self._pending_audit:
+            return
+        rows, self._pending_audit = self._pending_audit, []
+        self.spark.createDataFrame(rows, AUDIT_SCHEMA).write.mode("append").parquet(self._audit_path())
 
     def audit_log(self) -> DataFrame:
         return self.spark.read.schema(AUDIT_SCHEMA).parquet(self._audit_path())

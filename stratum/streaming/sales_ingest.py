@@ -56,6 +56,7 @@ def ingest_sales(wh: Warehouse, lines: DataFrame, checkpoint: str | None = None,
         batch = batch.persist()
         load_feed(wh, batch, SALES)
         _quarantine_batch(wh, batch)
+        wh.flush_audit()
         batch.unpersist()
 
     writer = lines.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
