@@ -23,7 +23,8 @@ DAILY_TABLE = "daily_sales"
 
 def sales_stream(spark: SparkSession, folder: str, glob: str = "*.parquet") -> DataFrame:
     """Raw order lines arriving as Parquet files in ``folder``."""
-    return spark.readStream.schema(SALES.schema()).option("pathGlobFilter", glob).parquet(folder)
+    return (spark.readStream.schema(SALES.schema()).option("pathGlobFilter", glob)
+            .option("recursiveFileLookup", "true").parquet(folder))
 
 
 def daily_totals(raw_lines: DataFrame) -> DataFrame:

@@ -32,8 +32,9 @@ FEED_LINE_SCHEMA = T.StructType([
 
 def landing_stream(spark: SparkSession, folder: str, glob: str = "*.parquet",
                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """Feed lines arriving as Parquet files in ``folder`` (matching ``glob``)."""
-    reader = spark.readStream.schema(FEED_LINE_SCHEMA).option("pathGlobFilter", glob)
+    """Feed lines arriving as Parquet files anywhere under ``folder`` (names matching ``glob``)."""
+    reader = (spark.readStream.schema(FEED_LINE_SCHEMA).option("pathGlobFilter", glob)
+              .option("recursiveFileLookup", "true"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
