@@ -13,7 +13,7 @@ from __future__ import annotations
 import math
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import ship_by_value
@@ -82,9 +82,9 @@ def heavy_hitters(df: DataFrame, column: str, phi: float = 0.01, max_error: floa
     bound) estimate reaches ``0.9 phi N``.
     """
     k = int(math.ceil(1.0 / min(max_error, 0.1 * phi)))
-    merged = misra_gries_counts(df, column, k)
-    everything = Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    with_total = merged.withColumn(
-        "_n", F.max(F.when(F.col("is_total"), F.col("estimate"))).over(everything))
-    return (with_total.where(~F.col("is_total") & (F.col("estimate") >= F.lit(0.9 * phi) * F.col("_n")))
-                      .select(F.col("key").alias(column), F.col("estimate").cast("bigint").alias(name)))
+    merged = misra_gries_counts(df, column, k).cache()
+    # The row total is one number; it is brought to the driver as a scalar.
+    n = merged.where(F.col("is_total")).agg(F.sum("estimate")).first()[0] or 0
+    out = (merged.where(~F.col("is_total") & (F.col("estimate") >= F.lit(0.9 * phi * n)))
+                 .select(F.col("key").alias(column), F.col("estimate").cast("bigint").alias(name)))
+    return out
