@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..sources import feeds as FD
+from ..sources import files as FL
 from ..sources.schemas import BRONZE_ORDER, FEEDS, Feed
 from ..sources.warehouse import Warehouse
 
@@ -169,6 +170,65 @@ def load_bronze(wh: Warehouse, feed_files: DataFrame, raise_on_failure: bool = F
     return out
 
 
+def load_csv_feed(wh: Warehouse, root: str, feed: Feed, step: int | None = None) -> FeedLoad:
+    """Append every new good CSV file version of ``feed`` found under ``root``.
+
+    File versions come from file metadata; only the due files are read, in
+    parallel splits.  A file with a bad line loads nothing and fails the feed.
+    """
+    listing = FL.list_files(wh.spark, root).where(FD.path_matches(feed))
+    due = listing.join(completed_versions(wh.register()), list(FD.VERSION_COLUMNS), "left_anti").collect()
+    if not due:
+        return FeedLoad(feed, LOADED, 0, [])
+    meta = wh.spark.createDataFrame([(r["uri"], r["file_path"], r["file_size"], r["modified_at"]) for r in due],
+                                    "_uri string, file_path string, file_size bigint, modified_at timestamp_ntz")
+    rows = FL.read_feed_csv(wh.spark, [r["uri"] for r in due], feed)
+    status = {r["_uri"]: (r["lines"], r["bad"]) for r in
+              rows.groupBy("_uri").agg(F.count(F.lit(1)).alias("lines"), F.count("reason").alias("bad")).collect()}
+    good = [r for r in due if status.get(r["uri"], (0, 0))[1] == 0]
+    appended = 0
+    if good:
+        good_meta = meta.join(wh.spark.createDataFrame([(r["uri"],) for r in good], "_uri string"), "_uri",
+                              "left_semi")
+        versions = good_meta.select(*FD.VERSION_COLUMNS)
+        wh.record_versions(versions, completed=False)
+        typed = rows.join(F.broadcast(good_meta), "_uri").select(*feed.names, FD.version_id().alias("_version"))
+        appended = wh.write_bronze_versions(feed, typed)
+        wh.record_versions(versions, completed=True)
+    for r in due:
+        lines, bad = status.get(r["uri"], (0, 0))
+        wh.audit("bronze", feed.table, LOADED if bad == 0 else FAILED, lines if bad == 0 else 0,
+                 f"{r['file_path']} @ {r['modified_at']}" + (f": {bad} bad lines" if bad else ""), step)
+    failed = any(status.get(r["uri"], (0, 0))[1] for r in due)
+    return FeedLoad(feed, FAILED if failed else LOADED, appended,
+                    [(r["file_path"], r["file_size"], r["modified_at"]) for r in good])
+
+
+def load_bronze_files(wh: Warehouse, root: str, raise_on_failure: bool = False) -> DataFrame:
+    """The daily bronze run over CSV files in a landing folder (same rules as
+    :func:`load_bronze`)."""
+    report = []
+    failed = None
+    try:
+        for step, feed in enumerate(BRONZE_ORDER, start=1):
+            if failed is not None:
+                report.append((step, feed.table, SKIPPED, 0))
+                wh.audit("bronze", feed.table, SKIPPED, 0, f"after failed feed {failed}", step)
+                continue
+            result = load_csv_feed(wh, root, feed, step)
+            report.append((step, feed.table, result.status, result.rows_appended))
+            wh.audit("bronze", feed.table, result.status, result.rows_appended, None, step)
+            if result.status == FAILED:
+                failed = feed.table
+    finally:
+        wh.flush_audit()
+    out = wh.spark.createDataFrame(
+        report, "step int, table_name string, status string, rows_appended bigint")
+    if failed is not None and raise_on_failure:
+        raise FeedLoadError(f"bronze feed {failed} has a bad file", out)
+    return out
+
+
 def newest_versions(feed_files: DataFrame) -> DataFrame:
     """For every path, its version with the greatest ``modified_at``."""
     versions = file_versions(feed_files).select(*FD.VERSION_COLUMNS)

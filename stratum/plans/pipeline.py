@@ -12,7 +12,7 @@ from ..sources.schemas import BRONZE_ORDER, SILVER_ORDER
 from ..sources.warehouse import Warehouse
 from . import gold as G
 from . import silver as S
-from .bronze import FAILED, LOADED, SKIPPED, load_bronze
+from .bronze import FAILED, LOADED, SKIPPED, load_bronze, load_bronze_files
 from .layers import silver_from_raw
 
 SILVER_STEP_ORDER = tuple(f.table for f in SILVER_ORDER)
@@ -93,15 +93,20 @@ def publish_gold(wh: Warehouse, silver: dict[str, DataFrame] | None = None,
     return counts
 
 
-def load_warehouse(wh: Warehouse, feed_files: DataFrame, as_of: str | None = S.DEFAULT_AS_OF) -> DataFrame:
+def load_warehouse(wh: Warehouse, feed_files: DataFrame | None = None, as_of: str | None = S.DEFAULT_AS_OF,
+                   landing: str | None = None) -> DataFrame:
     """The daily run: bronze append, silver refresh, gold publish, with a report.
 
-    A failed bronze feed is recorded and the run goes on, so silver is
-    rebuilt from whatever bronze holds.  A silver error is recorded and
-    raised, and gold is not published.
+    New file versions come from ``feed_files`` (delivered lines) or from CSV
+    files under the ``landing`` folder.  A failed bronze feed is recorded and
+    the run goes on, so silver is rebuilt from whatever bronze holds.  A
+    silver error is recorded and raised, and gold is not published.
     """
     wh.setup()
-    bronze = load_bronze(wh, feed_files)
+    if landing is not None:
+        bronze = load_bronze_files(wh, landing)
+    else:
+        bronze = load_bronze(wh, feed_files)
     rows = [("bronze", r["table_name"], r["status"], r["rows_appended"]) for r in bronze.collect()]
     silver = load_silver(wh, as_of)
     rows += [("silver", r["table_name"], LOADED, r["row_count"]) for r in silver.collect()]

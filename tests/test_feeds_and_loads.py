@@ -163,3 +163,53 @@ def test_load_silver_reports_counts(spark, warehouse, odd):
 def test_sales_feed_integer_dates_not_checked(spark):
     df = lines_frame(spark, feed_rows("crm/s1/sales_details.csv", T0, ["h", "SO1,X,1,0,20231301,1,10,1,10"]))
     assert [r.reason for r in FD.checked_lines(df, SALES).collect()] == [None]
+
+
+def _write(path, text):
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(text.encode("utf-8"))
+
+
+def test_csv_landing_folder_loads(spark, warehouse, tmp_path):
+    landing = tmp_path / "landing"
+    # Made-up delivered files for the test.
+    _write(landing / "crm/s1/cust_info.csv",
+           HEADER + "\r\n1,CU01, Ann ,\"Lee\",S,F,2025-01-02\r\n,CU02,,\\N,m ,,\r\n")
+    _write(landing / "crm/s2/cust_info.csv", HEADER + "\n+7,CU07,A,B,S,F,2025-01-01\n")
+    _write(landing / "erp/s1/LOC_A101.csv", "CID,CNTRY\nCU-1,DE\nCU-2, US \n")
+    warehouse.setup()
+    report = {r.table_name: (r.status, r.rows_appended)
+              for r in B.load_bronze_files(warehouse, str(landing)).collect()}
+    assert report["crm_cust_info"] == ("failed", 2)
+    assert report["erp_loc_a101"] == ("skipped", 0)
+    rows = sorted((tuple(r) for r in warehouse.read_bronze(CUSTOMERS.table).collect()), key=lambda r: r[1])
+    assert rows == [(1, "CU01", " Ann ", '"Lee"', "S", "F", dt.date(2025, 1, 2)),
+                    (None, "CU02", None, None, "m ", None, None)]
+    _write(landing / "crm/s2/cust_info.csv", HEADER + "\n7,CU07,A,B,S,F,2025-01-01\n")
+    again = {r.table_name: (r.status, r.rows_appended)
+             for r in B.load_bronze_files(warehouse, str(landing)).collect()}
+    assert again["crm_cust_info"] == ("loaded", 1)
+    assert again["erp_loc_a101"] == ("loaded", 2)
+    third = {r.table_name: r.rows_appended for r in B.load_bronze_files(warehouse, str(landing)).collect()}
+    assert sum(third.values()) == 0
+
+
+def test_daily_run_from_landing_folder(spark, warehouse, tmp_path):
+    landing = tmp_path / "landing"
+    # Made-up delivered files for the test.
+    _write(landing / "crm/s1/cust_info.csv", HEADER + "\n1,CU1,A,B,S,F,2025-01-02\n")
+    _write(landing / "crm/s1/prd_info.csv",
+           "prd_id,prd_key,prd_nm,prd_cost,prd_line,prd_start_dt,prd_end_dt\n1,CY-RD-X1,Bike,10,R ,2020-01-01,\n")
+    _write(landing / "crm/s1/sales_details.csv",
+           "h\nSO1,X1,1,20250101,20250105,20250110,10,1,10\nSO2,X1,2,20250101,20250105,20250110,,1,10\n")
+    _write(landing / "erp/PX_CAT_G1V2.csv", "ID,CAT,SUBCAT,MAINTENANCE\nCY_RD,Cycles,Road,Yes\n")
+    _write(landing / "erp/s1/CUST_AZ12.csv", "CID,BDATE,GEN\nNASCU1,1980-01-01,F\n")
+    _write(landing / "erp/s1/LOC_A101.csv", "CID,CNTRY\nCU-1,DE\n")
+    report = {(r.layer, r.table_name): (r.status, r.row_count)
+              for r in P.load_warehouse(warehouse, landing=str(landing)).collect()}
+    assert report[("bronze", "crm_sales_details")] == ("loaded", 2)
+    assert report[("gold", "fact_sales")] == ("loaded", 2)
+    fact = warehouse.read("gold", "fact_sales").orderBy("order_number").collect()
+    assert [(r.product_key, r.customer_key, r.sales_amount) for r in fact] == [(1, 1, 10), (1, None, 10)]
+    customer = warehouse.read("gold", "dim_customers").first()
+    assert (customer.country, customer.gender, customer.birthdate) == ("Germany", "Female", dt.date(1980, 1, 1))
