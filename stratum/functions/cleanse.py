@@ -101,14 +101,15 @@ def parse_int_date(c: Column | str) -> Column:
     NULL when the value is NULL, 0, or its decimal text (minus sign counted) is
     not eight characters long.  The date is built arithmetically from the
     digits (cheaper than a text pattern); an eight-character value that is no
-    calendar date raises an error under ANSI mode, failing the job.
+    calendar date fails the job, with or without ANSI mode.
     """
     c = _col(c)
     eight = (c != 0) & (F.length(c.cast("string")) == 8)
     year = F.floor(c / 10000).cast("int")
     month = (F.floor(c / 100) % 100).cast("int")
     day = (c % 100).cast("int")
-    return F.when(eight, F.make_date(year, month, day))
+    impossible = F.raise_error(F.concat(F.lit("not a calendar date: "), c.cast("string")))
+    return F.when(eight, F.coalesce(F.make_date(year, month, day), impossible))
 
 
 def null_future_dates(c: Column | str, as_of: Column | str | None = None) -> Column:

@@ -18,6 +18,7 @@ from ..functions.cleanse import prefer_source
 from ..operators.history import current_rows
 from ..operators.keys import dense_key
 from ..operators.lookup import left_lookup
+from ..operators.projection import project_rename
 from . import silver as S
 
 DIM_CUSTOMER_COLUMNS = ("customer_key", "customer_id", "customer_number", "first_name",
@@ -28,6 +29,10 @@ DIM_PRODUCT_COLUMNS = ("product_key", "product_id", "product_number", "product_n
                        "product_line", "start_date")
 FACT_COLUMNS = ("order_number", "product_key", "customer_key", "order_date", "shipping_date",
                 "due_date", "sales_amount", "quantity", "price")
+# Silver sales column -> published fact column, in published order.
+FACT_NAMES = {"sls_ord_num": "order_number", "product_key": "product_key", "customer_key": "customer_key",
+              "sls_order_dt": "order_date", "sls_ship_dt": "shipping_date", "sls_due_dt": "due_date",
+              "sls_sales": "sales_amount", "sls_quantity": "quantity", "sls_price": "price"}
 
 
 def _asc(*names: str) -> list[Column]:
@@ -101,16 +106,7 @@ def fact_sales(sales: DataFrame, products_dim: DataFrame, customers_dim: DataFra
                                ["product_key"])
     with_customer = left_lookup(with_product, customers_dim, "sls_cust_id", "customer_id",
                                 ["customer_key"])
-    return with_customer.select(
-        F.col("sls_ord_num").alias("order_number"),
-        "product_key", "customer_key",
-        F.col("sls_order_dt").alias("order_date"),
-        F.col("sls_ship_dt").alias("shipping_date"),
-        F.col("sls_due_dt").alias("due_date"),
-        F.col("sls_sales").alias("sales_amount"),
-        F.col("sls_quantity").alias("quantity"),
-        F.col("sls_price").alias("price"),
-    )
+    return project_rename(with_customer, FACT_NAMES)
 
 
 def rows_since(df: DataFrame, column: str, cutoff: str) -> DataFrame:

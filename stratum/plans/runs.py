@@ -181,3 +181,11 @@ def sales_shipped_since(spark: SparkSession, root: str, cutoff: str = "2024-01-0
     """The documented analysis query: fact rows shipped on or after ``cutoff``."""
     star = star_schema(spark, root, AS_OF)
     return G.rows_since(star.fact_sales, "shipping_date", cutoff)
+
+
+def load_audit_log(spark: SparkSession, root: str) -> DataFrame:
+    """The audit trail of one daily run: every bronze file version and feed, every
+    silver table and every gold table with status, row count and error text."""
+    wh = warehouse_over(spark, root, "audit")
+    P.load_warehouse(wh, read_table(spark, root, FEED_FILES), AS_OF)
+    return wh.audit_log().select("step", "layer", "table_name", "status", "row_count", "error")

@@ -36,6 +36,20 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     return spark
 
 
+def cluster_conf(input_bytes: int, cores: int, target_partition_bytes: int = 256 << 20) -> dict:
+    """Settings sized to the data: input splits and shuffle partitions of about
+    ``target_partition_bytes`` each (never fewer than three tasks per core), so
+    partitions fit executor memory; adaptive execution then coalesces small
+    partitions and splits skewed ones."""
+    partitions = max(cores * 3, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * target_partition_bytes),
+    }
+
+
 def _strip_slash(path: str) -> str:
     return path[:-1] if path.endswith("/") else path
 

@@ -31,3 +31,11 @@ def test_daily_run_report_is_consistent(spark, odd):
     assert report[("gold", "fact_sales")][1] >= sales_rows
     assert {status for status, _ in report.values()} <= {"loaded", "failed", "skipped"}
     assert silver_from_raw  # silver builders are compared with SQL in test_reference_sql.py
+
+
+def test_audit_log_covers_every_step(spark, odd):
+    log = runs.load_audit_log(spark, odd).collect()
+    layers = Counter(r.layer for r in log)
+    assert layers["silver"] == 6 and layers["gold"] == 3
+    feeds = {r.table_name for r in log if r.layer == "bronze" and r.step is not None}
+    assert len(feeds) == 6
