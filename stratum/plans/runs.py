@@ -45,16 +45,20 @@ def list_source_files(spark: SparkSession, root: str) -> DataFrame:
 
 def incremental_file_load(spark: SparkSession, root: str) -> DataFrame:
     """Versions due for loading with the reason, after loading each of them
-    into its bronze table (once, even across reruns)."""
+    into its bronze table (once, even across reruns).
+
+    The due list is stored in the warehouse before any load runs, so the
+    answer does not change when the loads update the register.
+    """
     wh = warehouse_over(spark, root, "incremental")
     feed_files = read_table(spark, root, FEED_FILES)
-    due = B.pending_versions(feed_files, wh.register()).cache()
-    due.count()
+    wh.replace("ops", "pending_versions", B.pending_versions(feed_files, wh.register()))
     wh.setup()
-    for feed in BRONZE_ORDER:
-        B.load_feed(wh, feed_files, feed)
+    due = B.due_versions(wh, feed_files)
+    for feed in BRONZE_ORDER:  # every feed, a failed one does not stop the others
+        B.load_feed(wh, feed_files, feed, due=due[feed.table])
     wh.flush_audit()
-    return due
+    return wh.read("ops", "pending_versions")
 
 
 def _bronze_feed_load(spark: SparkSession, root: str, feed) -> DataFrame:
