@@ -19,25 +19,41 @@ PRODUCT_ATTRIBUTES = ("product_name", "category", "subcategory", "cost")
 CUSTOMER_ATTRIBUTES = ("country", "gender", "marital_status", "birthdate")
 
 
-def sales_lines_from(silver: dict[str, DataFrame]) -> DataFrame:
-    """fact_sales columns plus customer_id and product / customer attributes."""
-    customers = G.dim_customers(silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"])
-    products = G.dim_products(silver["crm_prd_info"], silver["erp_cat_g1v2"])
+def sales_lines_from(silver: dict[str, DataFrame], product_keys: bool = False) -> DataFrame:
+    """fact_sales rows with customer_id, ``customer_matched``, ``product_matched``
+    and product / customer attributes.
+
+    Unnumbered dimension rows give the fact exactly the same rows as the
+    numbered ones, so only ``product_keys=True`` (for reports that output
+    ``product_key``) pays for numbering products; customer keys are never
+    needed by a report, which saves a global sort of the customer dimension.
+    """
+    customers = G.customer_rows(silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"])
+    if product_keys:
+        products = G.dim_products(silver["crm_prd_info"], silver["erp_cat_g1v2"])
+    else:
+        products = G.product_rows(silver["crm_prd_info"], silver["erp_cat_g1v2"]).withColumn(
+            "product_key", F.lit(None).cast("bigint"))
+    products = products.withColumn("_p_hit", F.lit(True))
+    customers = customers.withColumn("_c_hit", F.lit(True))
     lines = left_lookup(silver["crm_sales_details"], products, "sls_prd_key", "product_number",
-                        ["product_key", *PRODUCT_ATTRIBUTES])
-    lines = left_lookup(lines, customers, "sls_cust_id", "customer_id",
-                        ["customer_key", *CUSTOMER_ATTRIBUTES])
+                        ["product_key", "_p_hit", *PRODUCT_ATTRIBUTES])
+    lines = left_lookup(lines, customers, "sls_cust_id", "customer_id", ["_c_hit", *CUSTOMER_ATTRIBUTES])
+    customer_matched = F.coalesce(F.col("_c_hit"), F.lit(False))
     return lines.select(
-        F.col("sls_ord_num").alias("order_number"), "product_key", "customer_key",
+        F.col("sls_ord_num").alias("order_number"), "product_key",
         F.col("sls_order_dt").alias("order_date"), F.col("sls_ship_dt").alias("shipping_date"),
         F.col("sls_due_dt").alias("due_date"), F.col("sls_sales").alias("sales_amount"),
         F.col("sls_quantity").alias("quantity"), F.col("sls_price").alias("price"),
-        F.when(F.col("customer_key").isNotNull(), F.col("sls_cust_id")).alias("customer_id"),
+        F.coalesce(F.col("_p_hit"), F.lit(False)).alias("product_matched"),
+        customer_matched.alias("customer_matched"),
+        F.when(customer_matched, F.col("sls_cust_id")).alias("customer_id"),
         *PRODUCT_ATTRIBUTES, *CUSTOMER_ATTRIBUTES)
 
 
-def sales_lines(spark: SparkSession, root: str, as_of: str | None = S.DEFAULT_AS_OF) -> DataFrame:
-    return sales_lines_from(silver_tables(spark, root, as_of))
+def sales_lines(spark: SparkSession, root: str, as_of: str | None = S.DEFAULT_AS_OF,
+                product_keys: bool = False) -> DataFrame:
+    return sales_lines_from(silver_tables(spark, root, as_of), product_keys)
 
 
 def product_dimension(spark: SparkSession, root: str, as_of: str | None = S.DEFAULT_AS_OF) -> DataFrame:
@@ -45,6 +61,12 @@ def product_dimension(spark: SparkSession, root: str, as_of: str | None = S.DEFA
     return G.dim_products(silver["crm_prd_info"], silver["erp_cat_g1v2"])
 
 
+def product_rows(spark: SparkSession, root: str, as_of: str | None = S.DEFAULT_AS_OF) -> DataFrame:
+    """Current product rows with category attributes, unnumbered."""
+    silver = silver_tables(spark, root, as_of)
+    return G.product_rows(silver["crm_prd_info"], silver["erp_cat_g1v2"])
+
+
 # DuckDB: the same lines, from the gold tables ({as_of} to fill).
 SALES_LINES_CTES_SQL = G.GOLD_CTES_SQL + """,
 sales_lines AS (
