@@ -109,6 +109,14 @@ def fact_sales(sales: DataFrame, products_dim: DataFrame, customers_dim: DataFra
     return project_rename(with_customer, FACT_NAMES)
 
 
+# The stored fact is partitioned by the first day of the shipping month.
+SHIP_MONTH = "ship_month"
+
+
+def ship_month() -> Column:
+    return F.trunc(F.col("shipping_date"), "month")
+
+
 def rows_since(df: DataFrame, column: str, cutoff: str) -> DataFrame:
     """Rows whose ``column`` is on or after ``cutoff`` (NULL excluded)."""
     return df.where(F.col(column) >= as_date(cutoff))

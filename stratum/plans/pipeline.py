@@ -85,14 +85,30 @@ def publish_gold(wh: Warehouse, silver: dict[str, DataFrame] | None = None,
     if "fact_sales" in needed:
         fact = G.fact_sales(silver["crm_sales_details"], wh.read("gold", "dim_products"),
                             wh.read("gold", "dim_customers"))
-        counts.append(("fact_sales", wh.replace("gold", "fact_sales", fact)))
+        stored = fact.withColumn(G.SHIP_MONTH, G.ship_month())
+        counts.append(("fact_sales", wh.replace("gold", "fact_sales", stored, (G.SHIP_MONTH,))))
     for name, n in counts:
-        wh.publish_view(f"{wh.prefix}{name}", wh.read("gold", name))
+        wh.publish_view(f"{wh.prefix}{name}", read_gold(wh, name))
         wh.audit("gold", name, LOADED, n)
     wh.flush_audit()
     return counts
 
 
+def read_gold(wh: Warehouse, name: str) -> DataFrame:
+    """A published gold table with its published columns (storage columns hidden)."""
+    columns = {"dim_customers": G.DIM_CUSTOMER_COLUMNS, "dim_products": G.DIM_PRODUCT_COLUMNS,
+               "fact_sales": G.FACT_COLUMNS}[name]
+    return wh.read("gold", name).select(*columns)
+
+
+def shipped_since(wh: Warehouse, cutoff: str) -> DataFrame:
+    """The documented analysis query over the stored fact: the month folders
+    before the cutoff's month are skipped, then the exact date filter applies."""
+    fact = wh.read("gold", "fact_sales")
+    pruned = fact.where(F.col(G.SHIP_MONTH) >= F.trunc(F.to_date(F.lit(cutoff)), "month"))
+    return G.rows_since(pruned, "shipping_date", cutoff).select(*G.FACT_COLUMNS)
+
+
 def load_warehouse(wh: Warehouse, feed_files: DataFrame | None = None, as_of: str | None = S.DEFAULT_AS_OF,
                    landing: str | None = None) -> DataFrame:
     """The daily run: bronze append, silver refresh, gold publish, with a report.

@@ -161,7 +161,7 @@ def _published(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Publish one gold table (and the dimensions it needs) from the cleansed feeds."""
     wh = warehouse_over(spark, root, f"gold_{name}")
     P.publish_gold(wh, silver_tables(spark, root, AS_OF), (name,))
-    return wh.read("gold", name)
+    return P.read_gold(wh, name)
 
 
 def dim_customers(spark: SparkSession, root: str) -> DataFrame:

@@ -202,22 +202,35 @@ class Warehouse:
         return n
 
     # -- silver and gold: safe replace ----------------------------------------
-    def replace(self, layer: str, table: str, df: DataFrame) -> int:
+    def replace(self, layer: str, table: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> int:
         """Write ``df`` as a new version of ``layer.table`` and switch to it.
 
         The catalog table points at the new folder only after the write
         succeeded, so readers never see an empty or partial table.
+        ``partition_by`` stores the rows in one folder per value, so filters
+        on those columns skip the other folders.
         """
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database(layer)}` "
                        f"LOCATION '{self.root}/{layer}.db'")
         target = f"{self.location(layer, table)}/v-{_stamp()}-{uuid.uuid4().hex[:6]}"
-        n = counted_write(df, lambda d: d.write.parquet(target))
+        if partition_by:
+            n = counted_write(df, lambda d: d.write.partitionBy(*partition_by).parquet(target))
+        else:
+            n = counted_write(df, lambda d: d.write.parquet(target))
         name = self.qualified(layer, table)
         if self._table_exists(layer, table):
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{target}'")
-            self.spark.catalog.refreshTable(f"{self.database(layer)}.{table}")
         else:
-            self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{target}'")
+            parts = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
+            schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields
+                               if f.name not in partition_by)
+            pschema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields
+                                if f.name in partition_by)
+            cols = schema + (", " + pschema if pschema else "")
+            self.spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet{parts} LOCATION '{target}'")
+        if partition_by:
+            self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+        self.spark.catalog.refreshTable(f"{self.database(layer)}.{table}")
         return n
 
     def read(self, layer: str, table: str) -> DataFrame:

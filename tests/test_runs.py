@@ -39,3 +39,18 @@ def test_audit_log_covers_every_step(spark, odd):
     assert layers["silver"] == 6 and layers["gold"] == 3
     feeds = {r.table_name for r in log if r.layer == "bronze" and r.step is not None}
     assert len(feeds) == 6
+
+
+def test_stored_fact_prunes_months(spark, odd, capsys):
+    from stratum.plans import pipeline as P
+    from stratum.plans.layers import silver_tables
+
+    wh = runs.warehouse_over(spark, odd, "pruning")
+    P.publish_gold(wh, silver_tables(spark, odd))
+    shipped = P.shipped_since(wh, "2024-03-15")
+    capsys.readouterr()
+    shipped.explain()
+    plan = capsys.readouterr().out
+    assert "PartitionFilters: [isnotnull(ship_month" in plan
+    lazy = runs.sales_shipped_since(spark, odd, cutoff="2024-03-15")
+    assert sorted(map(tuple, shipped.collect()), key=str) == sorted(map(tuple, lazy.collect()), key=str)
