@@ -8,8 +8,6 @@ minimum number of orders.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,6 +35,3 @@ def frequent_pairs(baskets: DataFrame, items: str, min_count: int, total: int,
         F.col("freq").alias("baskets"))
     return pairs.join(singles, "item_a").where(F.col("baskets") >= min_count)
 
-
-def min_support_count(total: int, fraction: float) -> int:
-    return int(math.ceil(total * fraction))

@@ -5,7 +5,6 @@ import itertools
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import functions as F
 
 from stratum.operators.baskets import frequent_pairs
 from stratum.operators.clustering import kmeans_segments
@@ -71,4 +70,3 @@ def test_forecast_held_out_beats_flat_mean(spark):
     assert model_err < naive_err / 5
     assert [r.month for r in out] == list(months[57:].date)
     assert {r.history_months for r in out} == {57}
-    assert F is not None

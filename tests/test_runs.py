@@ -3,7 +3,6 @@
 from collections import Counter
 
 from stratum.plans import bronze, checks, runs
-from stratum.plans.layers import silver_from_raw
 
 from .oracle import duck_rows
 
@@ -30,7 +29,6 @@ def test_daily_run_report_is_consistent(spark, odd):
     # the fact keeps every silver line at least once
     assert report[("gold", "fact_sales")][1] >= sales_rows
     assert {status for status, _ in report.values()} <= {"loaded", "failed", "skipped"}
-    assert silver_from_raw  # silver builders are compared with SQL in test_reference_sql.py
 
 
 def test_audit_log_covers_every_step(spark, odd):
