@@ -214,7 +214,11 @@ class Warehouse:
                        f"LOCATION '{self.root}/{layer}.db'")
         target = f"{self.location(layer, table)}/v-{_stamp()}-{uuid.uuid4().hex[:6]}"
         if partition_by:
-            n = counted_write(df, lambda d: d.write.partitionBy(*partition_by).parquet(target))
+            # Rebalance on the partition columns: adaptive execution then sizes the
+            # files of each folder (splitting large months) instead of every task
+            # writing one small file per folder it touches.
+            balanced = df.hint("rebalance", *partition_by)
+            n = counted_write(balanced, lambda d: d.write.partitionBy(*partition_by).parquet(target))
         else:
             n = counted_write(df, lambda d: d.write.parquet(target))
         name = self.qualified(layer, table)
