@@ -1,37 +1,39 @@
-"""Products bought together, mined with parallel FP-growth.
+"""Products bought together, mined without listing the pairs of any order.
 
-Listing every pair of an order's products grows with the square of the
-order size; FP-growth instead builds conditional pattern trees per frequent
-item, distributed by Spark, and reports only item sets that reach the
-minimum number of orders.
+Every order becomes a sequence with a single item set (its distinct
+products), and Spark ML's PrefixSpan mines frequent patterns of at most two
+items.  A two-item pattern inside one item set is held exactly by the orders
+that contain both products, so the pattern counts are the pair counts, and
+the length cap keeps the search at pairs however large an order or a frequent
+item set is (plain frequent-item-set mining would enumerate every subset of a
+large frequent set).  Projections are distributed by Spark; no order's pairs
+are materialized as rows.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
+from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def frequent_pairs(baskets: DataFrame, items: str, min_count: int, total: int,
-                   partitions: int | None = None) -> DataFrame:
+def frequent_pairs(baskets: DataFrame, items: str, min_count: int, total: int) -> DataFrame:
     """Item pairs (a < b) held by at least ``min_count`` baskets.
 
     ``baskets`` has one row per basket with an array of distinct ``items``;
     ``total`` is the number of baskets.  Returns (item_a, item_b, baskets,
     baskets_a) where ``baskets_a`` counts baskets holding ``item_a``.
     """
-    # ceil(support * total) must equal min_count exactly: aim half a basket lower.
-    support = max((min_count - 0.5) / max(total, 1), 0.0)
-    fp = FPGrowth(itemsCol=items, minSupport=min(support, 1.0), minConfidence=1.0)
-    if partitions:
-        fp = fp.setNumPartitions(partitions)
-    sets = fp.fit(baskets).freqItemsets
-    singles = (sets.where(F.size("items") == 1)
-                   .select(F.col("items")[0].alias("item_a"), F.col("freq").alias("baskets_a")))
-    pairs = sets.where(F.size("items") == 2).select(
-        F.least(F.col("items")[0], F.col("items")[1]).alias("item_a"),
-        F.greatest(F.col("items")[0], F.col("items")[1]).alias("item_b"),
+    # The miner keeps patterns with count >= ceil(support * total); aim half a
+    # basket below min_count so floating point cannot round it up.
+    support = min(max((min_count - 0.5) / max(total, 1), 0.0), 1.0)
+    miner = PrefixSpan(minSupport=support, maxPatternLength=2, sequenceCol="_sequence")
+    patterns = miner.findFrequentSequentialPatterns(baskets.select(F.array(F.col(items)).alias("_sequence")))
+    one_set = patterns.where(F.size("sequence") == 1).select(F.col("sequence")[0].alias("_set"), "freq")
+    singles = (one_set.where(F.size("_set") == 1)
+                      .select(F.col("_set")[0].alias("item_a"), F.col("freq").alias("baskets_a")))
+    pairs = one_set.where(F.size("_set") == 2).select(
+        F.least(F.col("_set")[0], F.col("_set")[1]).alias("item_a"),
+        F.greatest(F.col("_set")[0], F.col("_set")[1]).alias("item_b"),
         F.col("freq").alias("baskets"))
     return pairs.join(singles, "item_a").where(F.col("baskets") >= min_count)
-

@@ -18,7 +18,11 @@ AS_OF = S.DEFAULT_AS_OF
 
 
 def product_pairs_in_orders(spark: SparkSession, root: str, min_orders: int = 5) -> DataFrame:
-    """Pairs of product numbers bought in the same order, with support and confidence."""
+    """Pairs of product numbers bought in the same order, with support and confidence.
+
+    An order's distinct products are gathered into one row (bounded by the
+    products of one order) and the pairs are mined without listing them.
+    """
     sales = read_table(spark, root, CRM_SALES).select("sls_ord_num", "sls_prd_key")
     baskets = (sales.groupBy("sls_ord_num").agg(F.collect_set("sls_prd_key").alias("items")))
     baskets = baskets.cache()

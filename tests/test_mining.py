@@ -17,8 +17,8 @@ def test_frequent_pairs_match_brute_force(spark):
     for i in range(400):
         size = int(rng.integers(1, 7))
         items = sorted({f"P{int(x)}" for x in rng.zipf(1.6, size) if x < 40})
-        if i % 150 == 0:
-            items = [f"P{j}" for j in range(30)]  # a large basket, repeated less than min_count times
+        if i % 50 == 0:
+            items = [f"P{j}" for j in range(30)]  # a large basket, frequent as a whole
         baskets.append((f"O{i}", items))
     df = spark.createDataFrame(baskets, "order string, items array<string>")
     min_count = 4
