@@ -72,17 +72,20 @@ def untrimmed(c: Column | str) -> Column:
 
 
 def negative_or_null(c: Column | str) -> Column:
+    """True for a NULL or negative value; zero passes."""
     c = F.col(c) if isinstance(c, str) else c
     return c.isNull() | (c < 0)
 
 
 def inverted_range(start: Column | str, end: Column | str) -> Column:
+    """True when both dates are set and the end falls before the start."""
     start = F.col(start) if isinstance(start, str) else start
     end = F.col(end) if isinstance(end, str) else end
     return F.coalesce(end < start, F.lit(False))
 
 
 def nonpositive(c: Column | str) -> Column:
+    """True for zero or a negative value; NULL passes."""
     c = F.col(c) if isinstance(c, str) else c
     return F.coalesce(c <= 0, F.lit(False))
 

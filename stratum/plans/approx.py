@@ -12,6 +12,9 @@ from .layers import silver_tables
 
 
 def approx_distinct_customers_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct buying customer ids per order month (HyperLogLog++, relative error about 1%,
+    within 5% in practice); months are exact.
+    """
     sales = silver_tables(spark, root)[CRM_SALES].where(
         F.col("sls_order_dt").isNotNull() & F.col("sls_cust_id").isNotNull())
     return K.approx_distinct_by(sales, [month_start("sls_order_dt").alias("month")], "sls_cust_id",
@@ -36,5 +39,8 @@ def approx_order_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_top_products(spark: SparkSession, root: str, phi: float = 0.01) -> DataFrame:
+    """Products with at least ``phi`` of all order lines, with estimated line counts (Misra-Gries,
+    error at most 0.001 of the lines).
+    """
     return K.heavy_hitters(read_table(spark, root, CRM_SALES), "sls_prd_key", phi=phi, max_error=0.001,
                            name="lines")

@@ -48,6 +48,7 @@ def list_source_files(feed_files: DataFrame) -> DataFrame:
 
 
 def completed_versions(register: DataFrame) -> DataFrame:
+    """File versions whose load completed (a register row with a load time)."""
     return register.where(F.col("loaded_at").isNotNull()).select(*FD.VERSION_COLUMNS).distinct()
 
 

@@ -114,6 +114,7 @@ SHIP_MONTH = "ship_month"
 
 
 def ship_month() -> Column:
+    """First day of the shipping month, the partition column of the stored fact."""
     return F.trunc(F.col("shipping_date"), "month")
 
 

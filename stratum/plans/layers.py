@@ -25,13 +25,16 @@ def silver_from_raw(raw: dict[str, DataFrame], as_of: str | None = S.DEFAULT_AS_
 
 
 def raw_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The six delivered feed tables under ``root``."""
     return {t: read_table(spark, root, t) for t in FEED_TABLES}
 
 
 def silver_tables(spark: SparkSession, root: str,
                   as_of: str | None = S.DEFAULT_AS_OF) -> dict[str, DataFrame]:
+    """The six silver tables computed from the delivered feeds under ``root``."""
     return silver_from_raw(raw_tables(spark, root), as_of)
 
 
 def star_schema(spark: SparkSession, root: str, as_of: str | None = S.DEFAULT_AS_OF) -> G.Star:
+    """Both dimensions and the fact computed from the delivered feeds under ``root``."""
     return G.build_star(silver_tables(spark, root, as_of))

@@ -53,10 +53,12 @@ def sales_lines_from(silver: dict[str, DataFrame], product_keys: bool = False) -
 
 def sales_lines(spark: SparkSession, root: str, as_of: str | None = S.DEFAULT_AS_OF,
                 product_keys: bool = False) -> DataFrame:
+    """Sales lines with dimension attributes from the delivered feeds under ``root``."""
     return sales_lines_from(silver_tables(spark, root, as_of), product_keys)
 
 
 def product_dimension(spark: SparkSession, root: str, as_of: str | None = S.DEFAULT_AS_OF) -> DataFrame:
+    """The numbered product dimension from the delivered feeds under ``root``."""
     silver = silver_tables(spark, root, as_of)
     return G.dim_products(silver["crm_prd_info"], silver["erp_cat_g1v2"])
 

@@ -40,6 +40,7 @@ def setup_warehouse(spark: SparkSession, root: str) -> DataFrame:
 
 
 def list_source_files(spark: SparkSession, root: str) -> DataFrame:
+    """The delivered file versions with system, file name, size, modification time and line count."""
     return B.list_source_files(read_table(spark, root, FEED_FILES))
 
 
@@ -70,30 +71,39 @@ def _bronze_feed_load(spark: SparkSession, root: str, feed) -> DataFrame:
 
 
 def bronze_load_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Append new good versions of the CRM customer file to bronze; returns the appended rows."""
     return _bronze_feed_load(spark, root, CUSTOMERS)
 
 
 def bronze_load_products(spark: SparkSession, root: str) -> DataFrame:
+    """Append new good versions of the CRM product file to bronze; returns the appended rows."""
     return _bronze_feed_load(spark, root, PRODUCTS)
 
 
 def bronze_load_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Append new good versions of the CRM order-line file to bronze; returns the appended rows."""
     return _bronze_feed_load(spark, root, SALES)
 
 
 def bronze_load_demographics(spark: SparkSession, root: str) -> DataFrame:
+    """Append new good versions of the ERP demographics file to bronze; returns the appended rows."""
     return _bronze_feed_load(spark, root, DEMOGRAPHICS)
 
 
 def bronze_load_locations(spark: SparkSession, root: str) -> DataFrame:
+    """Append new good versions of the ERP location file to bronze; returns the appended rows."""
     return _bronze_feed_load(spark, root, LOCATIONS)
 
 
 def bronze_load_categories(spark: SparkSession, root: str) -> DataFrame:
+    """Append new good versions of the ERP category file to bronze; returns the appended rows."""
     return _bronze_feed_load(spark, root, CATEGORIES)
 
 
 def load_bronze(spark: SparkSession, root: str) -> DataFrame:
+    """The daily bronze run: six feeds in a fixed order, stopping after the first failed feed; returns
+    each feed's outcome.
+    """
     wh = warehouse_over(spark, root, "load_bronze")
     wh.setup()
     return B.load_bronze(wh, read_table(spark, root, FEED_FILES))
@@ -126,30 +136,43 @@ def _silver_refresh(spark: SparkSession, root: str, table: str) -> DataFrame:
 
 
 def silver_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Replace silver customers (newest row per id, trimmed names, decoded codes); returns the table
+    written.
+    """
     return _silver_refresh(spark, root, CUSTOMERS.table)
 
 
 def silver_products(spark: SparkSession, root: str) -> DataFrame:
+    """Replace silver products (split keys, default costs, decoded lines, rebuilt end dates); returns
+    the table written.
+    """
     return _silver_refresh(spark, root, PRODUCTS.table)
 
 
 def silver_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Replace silver sales (parsed dates, repaired amounts and prices); returns the table written."""
     return _silver_refresh(spark, root, SALES.table)
 
 
 def silver_demographics(spark: SparkSession, root: str) -> DataFrame:
+    """Replace silver demographics (stripped ids, no future birth dates, standard genders); returns the
+    table written.
+    """
     return _silver_refresh(spark, root, DEMOGRAPHICS.table)
 
 
 def silver_locations(spark: SparkSession, root: str) -> DataFrame:
+    """Replace silver locations (ids without dashes, normalized countries); returns the table written."""
     return _silver_refresh(spark, root, LOCATIONS.table)
 
 
 def silver_categories(spark: SparkSession, root: str) -> DataFrame:
+    """Replace silver categories (an unchanged copy); returns the table written."""
     return _silver_refresh(spark, root, CATEGORIES.table)
 
 
 def load_silver(spark: SparkSession, root: str) -> DataFrame:
+    """Refresh all six silver tables in a fixed order; returns each table's row count."""
     wh = warehouse_over(spark, root, "load_silver")
     wh.setup()
     return P.load_silver(wh, AS_OF)
@@ -165,18 +188,24 @@ def _published(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def dim_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the customer dimension (CRM customers with ERP birth date, gender and country, dense keys)."""
     return _published(spark, root, "dim_customers")
 
 
 def dim_products(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the product dimension (current versions with category attributes, dense keys)."""
     return _published(spark, root, "dim_products")
 
 
 def fact_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the sales fact over the stored dimensions, so both use the same keys."""
     return _published(spark, root, "fact_sales")
 
 
 def load_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """The end-to-end daily run: bronze append, silver refresh, gold publish; returns one audit row per
+    table reached.
+    """
     wh = warehouse_over(spark, root, "daily")
     return P.load_warehouse(wh, read_table(spark, root, FEED_FILES), AS_OF)
 

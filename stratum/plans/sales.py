@@ -19,6 +19,7 @@ def _sum0(c: str) -> F.Column:
 
 
 def monthly_sales_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue, quantity, orders, lines and distinct customers per order month."""
     lines = sales_lines(spark, root).where(F.col("order_date").isNotNull())
     return (lines.groupBy(month_start("order_date").alias("month"))
                  .agg(_sum0("sales_amount").alias("total_sales"), _sum0("quantity").alias("total_quantity"),
@@ -44,6 +45,7 @@ def cumulative_monthly_sales(spark: SparkSession, root: str) -> DataFrame:
 
 
 def order_summary(spark: SparkSession, root: str) -> DataFrame:
+    """One row per order: lines, customers, totals, order date and ship date range."""
     sales = silver_tables(spark, root)[CRM_SALES]
     return (sales.groupBy(F.col("sls_ord_num").alias("order_number"))
                  .agg(F.count(F.lit(1)).cast("bigint").alias("lines"),
@@ -56,6 +58,7 @@ def order_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def shipping_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Per order month: lines, shipped lines, mean days to ship, late and early shipments."""
     sales = silver_tables(spark, root)[CRM_SALES].where(F.col("sls_order_dt").isNotNull())
     shipped = F.col("sls_ship_dt").isNotNull()
     days = F.datediff(F.col("sls_ship_dt"), F.col("sls_order_dt"))

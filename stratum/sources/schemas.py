@@ -110,4 +110,5 @@ SILVER_COLUMNS = {
 
 
 def silver_schema(table: str) -> T.StructType:
+    """The Spark schema of a silver table."""
     return T.StructType([T.StructField(c.name, _TYPES[c.type], True) for c in SILVER_COLUMNS[table]])

@@ -22,6 +22,7 @@ FEED_TABLES = (CRM_CUSTOMERS, CRM_PRODUCTS, CRM_SALES,
 
 
 def table_path(root: str, name: str) -> str:
+    """The Parquet location of table ``name`` under ``root``."""
     root = root[:-1] if root.endswith("/") else root
     return f"{root}/{name}.parquet"
 

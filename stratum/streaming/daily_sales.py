@@ -28,6 +28,7 @@ def sales_stream(spark: SparkSession, folder: str, glob: str = "*.parquet") -> D
 
 
 def daily_totals(raw_lines: DataFrame) -> DataFrame:
+    """Cleansed lines aggregated per order date (lines, revenue, quantity)."""
     cleansed = silver_sales(raw_lines).where(F.col("sls_order_dt").isNotNull())
     return (cleansed.groupBy(F.col("sls_order_dt").alias("order_date"))
                     .agg(F.count(F.lit(1)).alias("lines"),
@@ -60,6 +61,7 @@ def run_daily_sales(wh: Warehouse, raw_lines: DataFrame, checkpoint: str | None
 
 
 def daily_sales_table(wh: Warehouse) -> DataFrame:
+    """The daily sales table as last merged."""
     return wh.read("gold", DAILY_TABLE)
 
 

@@ -15,6 +15,7 @@ from .sales_ingest import ingest_sales, ingested_rows, landing_stream
 
 
 def streaming_sales_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the delivered sales file versions into bronze exactly once; returns the appended rows."""
     wh = Warehouse.fresh(spark, "stream_ingest", register_base=table_path(root, LOADED_FILES))
     query = ingest_sales(wh, landing_stream(spark, root, glob=f"{FEED_FILES}.parquet"))
     query.awaitTermination()
@@ -22,6 +23,9 @@ def streaming_sales_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def streaming_daily_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the order lines into the running daily sales table; returns the table after all lines
+    arrived.
+    """
     wh = Warehouse.fresh(spark, "stream_daily")
     query = run_daily_sales(wh, sales_stream(spark, root, glob=f"{CRM_SALES}.parquet"))
     query.awaitTermination()
