@@ -110,7 +110,8 @@ def load_bronze(spark: SparkSession, root: str) -> DataFrame:
 
 
 def bronze_snapshot_load(spark: SparkSession, root: str) -> DataFrame:
-    """Latest-snapshot bronze; returns the customer table it wrote."""
+    """Replace every bronze table with the newest good version of each of its files (the
+    latest-snapshot scope); returns the customer table it wrote."""
     wh = Warehouse.fresh(spark, "snapshot")
     wh.setup()
     B.snapshot_load(wh, read_table(spark, root, FEED_FILES))
@@ -118,7 +119,8 @@ def bronze_snapshot_load(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feed_line_validation(spark: SparkSession, root: str) -> DataFrame:
-    """Quarantine of bad feed lines, written to the warehouse and read back."""
+    """Every bad line of every delivered file version with the first check it fails, written to a
+    quarantine table and read back."""
     from ..sources.feeds import quarantine
     wh = Warehouse.fresh(spark, "validation")
     wh.replace("ops", "quarantine", quarantine(read_table(spark, root, FEED_FILES)))
