@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from ..sources import feeds as FD
 from ..sources import files as FL
 from ..sources.schemas import BRONZE_ORDER, FEEDS, Feed
+from ..session import stage_path
 from ..sources.warehouse import Warehouse
 
 LOADED, FAILED, SKIPPED = "loaded", "failed", "skipped"
@@ -98,13 +99,27 @@ def _versions_frame(wh: Warehouse, versions: list[tuple]) -> DataFrame:
     return wh.spark.createDataFrame(versions, _VERSION_SCHEMA)
 
 
-def due_versions(wh: Warehouse, feed_files: DataFrame) -> dict[str, list]:
+def stage_checked_lines(wh: Warehouse, feed_files: DataFrame) -> DataFrame:
+    """Check every delivered line of the six feeds once and stage the result.
+
+    One scan and one de-duplicating shuffle of the delivered lines serve all
+    feeds; the staged lines are partitioned by feed, so each feed's load
+    reads only its own folder.  The stage lives under the shared checkpoint
+    folder.
+    """
+    path = stage_path(wh.spark, "feed-lines")
+    FD.all_checked_lines(feed_files).write.partitionBy("feed").parquet(path)
+    return wh.spark.read.parquet(path)
+
+
+def due_versions(wh: Warehouse, checked: DataFrame) -> dict[str, list]:
     """Every feed's versions not yet completed, with data and bad line counts.
 
-    One pass over the delivered lines serves all six feeds; one small row per
-    file version reaches the driver.
+    ``checked`` holds the checked lines of all feeds (see
+    :func:`stage_checked_lines`); one small row per file version reaches the
+    driver.
     """
-    status = FD.version_status(FD.all_checked_lines(feed_files), ("feed",))
+    status = FD.version_status(checked, ("feed",))
     due = status.join(completed_versions(wh.register()), list(FD.VERSION_COLUMNS), "left_anti").collect()
     out: dict[str, list] = {f.table: [] for f in BRONZE_ORDER}
     for r in due:
@@ -113,7 +128,7 @@ def due_versions(wh: Warehouse, feed_files: DataFrame) -> dict[str, list]:
 
 
 def load_feed(wh: Warehouse, feed_files: DataFrame, feed: Feed, step: int | None = None,
-              due: list | None = None) -> FeedLoad:
+              due: list | None = None, checked: DataFrame | None = None) -> FeedLoad:
     """Append every new good version of ``feed``; record register and audit rows.
 
     The feed fails when any new version has a bad line; its good versions are
@@ -121,7 +136,10 @@ def load_feed(wh: Warehouse, feed_files: DataFrame, feed: Feed, step: int | None
     (one small row per file version reaches the driver); one job writes the
     good versions' rows, each into its own partition.
     """
-    checked = FD.checked_lines(feed_files, feed)
+    if checked is None:
+        checked = FD.checked_lines(feed_files, feed)
+    else:
+        checked = checked.where(F.col("feed") == F.lit(feed.table))
     if due is None:
         status = FD.version_status(checked)
         due = status.join(completed_versions(wh.register()), list(FD.VERSION_COLUMNS), "left_anti").collect()
@@ -150,14 +168,15 @@ def load_bronze(wh: Warehouse, feed_files: DataFrame, raise_on_failure: bool = F
     """
     report = []
     failed = None
-    due = due_versions(wh, feed_files)
+    checked = stage_checked_lines(wh, feed_files)
+    due = due_versions(wh, checked)
     try:
         for step, feed in enumerate(BRONZE_ORDER, start=1):
             if failed is not None:
                 report.append((step, feed.table, SKIPPED, 0))
                 wh.audit("bronze", feed.table, SKIPPED, 0, f"after failed feed {failed}", step)
                 continue
-            result = load_feed(wh, feed_files, feed, step, due[feed.table])
+            result = load_feed(wh, feed_files, feed, step, due[feed.table], checked)
             report.append((step, feed.table, result.status, result.rows_appended))
             wh.audit("bronze", feed.table, result.status, result.rows_appended, None, step)
             if result.status == FAILED:

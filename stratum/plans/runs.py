@@ -55,9 +55,10 @@ def incremental_file_load(spark: SparkSession, root: str) -> DataFrame:
     feed_files = read_table(spark, root, FEED_FILES)
     wh.replace("ops", "pending_versions", B.pending_versions(feed_files, wh.register()))
     wh.setup()
-    due = B.due_versions(wh, feed_files)
+    checked = B.stage_checked_lines(wh, feed_files)
+    due = B.due_versions(wh, checked)
     for feed in BRONZE_ORDER:  # every feed, a failed one does not stop the others
-        B.load_feed(wh, feed_files, feed, due=due[feed.table])
+        B.load_feed(wh, feed_files, feed, due=due[feed.table], checked=checked)
     wh.flush_audit()
     return wh.read("ops", "pending_versions")
 

@@ -128,16 +128,17 @@ def feed_of_path(path: Column | str = "file_path") -> Column:
 
 
 def all_checked_lines(feed_files: DataFrame) -> DataFrame:
-    """Data lines of every feed's versions with ``feed`` and ``reason``, in one pass."""
+    """Data lines of every feed's versions with ``feed``, ``fields`` and ``reason``, in one pass."""
     feed = feed_of_path("file_path")
     lines = distinct_lines(feed_files.where(feed.isNotNull() & (F.col("line_no") > 1)))
     fields = fields_of("line")
     reason = None
     for f in BRONZE_ORDER:
         cond = F.col("feed") == F.lit(f.table)
-        check = reject_reason(f, fields)
+        check = reject_reason(f, F.col("fields"))
         reason = F.when(cond, check) if reason is None else reason.when(cond, check)
-    return lines.withColumn("feed", feed).select("feed", *VERSION_COLUMNS, reason.alias("reason"))
+    with_fields = lines.select(feed.alias("feed"), *VERSION_COLUMNS, "line_no", "line", fields.alias("fields"))
+    return with_fields.withColumn("reason", reason)
 
 
 def version_status(checked: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
