@@ -256,21 +256,30 @@ def newest_versions(feed_files: DataFrame) -> DataFrame:
     return versions.join(newest, ["file_path", "modified_at"], "left_semi")
 
 
-def snapshot_rows(feed_files: DataFrame, feed: Feed) -> DataFrame:
-    """Rows of the newest good version of every path of ``feed`` (with ``_version``)."""
-    checked = FD.checked_lines(feed_files, feed)
-    newest = FD.version_status(checked).join(newest_versions(feed_files),
-                                            list(FD.VERSION_COLUMNS), "left_semi")
-    good = newest.where(F.col("bad_lines") == 0)
-    return FD.parse_good_versions(checked, feed, good)
+def snapshot_rows(checked: DataFrame, newest: DataFrame, feed: Feed) -> DataFrame:
+    """Rows of the newest good version of every path of ``feed`` (with ``_version``).
+
+    ``checked`` holds checked lines (all feeds, see :func:`stage_checked_lines`);
+    ``newest`` the newest version of every path.
+    """
+    mine = checked.where(F.col("feed") == F.lit(feed.table))
+    status = FD.version_status(mine).join(newest, list(FD.VERSION_COLUMNS), "left_semi")
+    good = status.where(F.col("bad_lines") == 0)
+    return FD.parse_good_versions(mine, feed, good)
 
 
 def snapshot_load(wh: Warehouse, feed_files: DataFrame) -> DataFrame:
-    """Replace each bronze table with the newest version of each of its files."""
+    """Replace each bronze table with the newest version of each of its files.
+
+    The delivered lines are checked once for all feeds; a feed whose write
+    fails keeps its previous table.
+    """
+    checked = stage_checked_lines(wh, feed_files)
+    newest = newest_versions(feed_files)
     report = []
     for step, feed in enumerate(BRONZE_ORDER, start=1):
         try:
-            n = wh.replace_bronze(feed, snapshot_rows(feed_files, feed))
+            n = wh.replace_bronze(feed, snapshot_rows(checked, newest, feed))
             report.append((step, feed.table, LOADED, n))
             wh.audit("bronze", feed.table, LOADED, n, "snapshot", step)
         except Exception as exc:  # the previous table stays readable
