@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ..sources import feeds as FD
 from ..sources import files as FL
-from ..sources.schemas import BRONZE_ORDER, FEEDS, Feed
+from ..sources.schemas import BRONZE_ORDER, Feed
 from ..session import stage_path
 from ..sources.warehouse import Warehouse
 
@@ -290,8 +290,6 @@ def snapshot_load(wh: Warehouse, feed_files: DataFrame) -> DataFrame:
         report, "step int, table_name string, status string, rows_appended bigint")
 
 
-FEED_BY_TABLE = FEEDS
-
 
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) over feed_files and loaded_files.

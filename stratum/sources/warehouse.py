@@ -251,22 +251,24 @@ class Warehouse:
     def _register_path(self) -> str:
         return f"{self.root}/ops/load_register"
 
+    def _ops_table(self, name: str, schema: T.StructType, path: str) -> str:
+        """Declare an operations table (idempotent) so it reads as empty before any write."""
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database('ops')}` "
+                       f"LOCATION '{self.root}/ops.db'")
+        ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        qualified = self.qualified("ops", name)
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified} ({ddl}) USING parquet LOCATION '{path}'")
+        self.spark.catalog.refreshTable(f"{self.database('ops')}.{name}")
+        return qualified
+
     def register(self) -> DataFrame:
         """Every register row: the attached base register plus this warehouse's rows."""
-        parts = []
-        if self.register_base is not None:
-            parts.append(self.spark.read.parquet(self.register_base)
-                         .select(*[F.col(f.name).cast(f.dataType) for f in REGISTER_SCHEMA.fields]))
-        try:
-            parts.append(self.spark.read.schema(REGISTER_SCHEMA).parquet(self._register_path()))
-        except Exception:  # nothing registered yet
-            pass
-        if not parts:
-            return self.spark.createDataFrame([], REGISTER_SCHEMA)
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+        own = self.spark.table(self._ops_table("load_register", REGISTER_SCHEMA, self._register_path()))
+        if self.register_base is None:
+            return own
+        base = (self.spark.read.parquet(self.register_base)
+                .select(*[F.col(f.name).cast(f.dataType) for f in REGISTER_SCHEMA.fields]))
+        return base.unionByName(own)
 
     def record_versions(self, versions: DataFrame, completed: bool) -> None:
         """Append register rows for ``versions``: started (NULL ``loaded_at``) or completed."""
@@ -292,4 +294,5 @@ class Warehouse:
         self.spark.createDataFrame(rows, AUDIT_SCHEMA).write.mode("append").parquet(self._audit_path())
 
     def audit_log(self) -> DataFrame:
-        return self.spark.read.schema(AUDIT_SCHEMA).parquet(self._audit_path())
+        """Every audit row written by this warehouse's runs."""
+        return self.spark.table(self._ops_table("load_audit", AUDIT_SCHEMA, self._audit_path()))
