@@ -443,3 +443,36 @@ checked AS (SELECT *, (""" + _bad_line_sql(BRONZE_ORDER[0]) + """) AS bad FROM p
 good AS (SELECT file_path, modified_at FROM checked GROUP BY ALL HAVING NOT bool_or(bad))
 SELECT """ + _typed_sql(BRONZE_ORDER[0]) + """ FROM checked JOIN good USING (file_path, modified_at)
 """
+
+
+def snapshot_load_files(wh: Warehouse, root: str) -> DataFrame:
+    """Replace each bronze table with the CSV files now in the landing folder.
+
+    A folder holds one version of every path, so it is the latest snapshot; a
+    file with a bad line contributes no rows, and a feed whose write fails
+    keeps its previous table.
+    """
+    listing = FL.list_files(wh.spark, root)
+    report = []
+    for step, feed in enumerate(BRONZE_ORDER, start=1):
+        try:
+            files = listing.where(FD.path_matches(feed)).collect()
+            if files:
+                rows = FL.read_feed_csv(wh.spark, [r["uri"] for r in files], feed)
+                bad = rows.where(F.col("reason").isNotNull()).select("_uri").distinct()
+                meta = wh.spark.createDataFrame(
+                    [(r["uri"], r["file_path"], r["modified_at"]) for r in files],
+                    "_uri string, file_path string, modified_at timestamp_ntz")
+                good = (rows.join(bad, "_uri", "left_anti").join(F.broadcast(meta), "_uri")
+                            .select(*feed.names, FD.version_id().alias("_version")))
+            else:
+                good = wh.spark.createDataFrame([], feed.schema()).withColumn("_version", F.lit(0).cast("bigint"))
+            n = wh.replace_bronze(feed, good)
+            report.append((step, feed.table, LOADED, n))
+            wh.audit("bronze", feed.table, LOADED, n, "snapshot", step)
+        except Exception as exc:  # the previous table stays readable
+            report.append((step, feed.table, FAILED, 0))
+            wh.audit("bronze", feed.table, FAILED, 0, str(exc), step)
+    wh.flush_audit()
+    return wh.spark.createDataFrame(
+        report, "step int, table_name string, status string, rows_appended bigint")

@@ -194,10 +194,8 @@ class Warehouse:
         target = f"{self.location('bronze', feed.table)}-snapshot/v-{_stamp()}-{uuid.uuid4().hex[:6]}"
         n = counted_write(rows.select(*feed.names, "_version"),
                           lambda d: d.write.partitionBy("_version").parquet(target))
-        name = self.qualified("bronze", feed.table)
-        self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{target}'")
-        self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
-        self.spark.catalog.refreshTable(f"{self.database('bronze')}.{feed.table}")
+        schema = T.StructType(list(feed.schema().fields) + [T.StructField("_version", T.LongType())])
+        self._point_table("bronze", feed.table, target, schema, ("_version",))
         self.bronze_base = None
         return n
 
@@ -221,21 +219,33 @@ class Warehouse:
             n = counted_write(balanced, lambda d: d.write.partitionBy(*partition_by).parquet(target))
         else:
             n = counted_write(df, lambda d: d.write.parquet(target))
+        self._point_table(layer, table, target, df.schema, partition_by)
+        return n
+
+    def _point_table(self, layer: str, table: str, target: str, schema: T.StructType,
+                     partition_by: tuple[str, ...] = ()) -> None:
+        """Make the catalog table ``layer.table`` read the folder ``target``.
+
+        An unpartitioned table is re-pointed in place.  A partitioned table's
+        catalog also lists its partition folders, which a new location does not
+        replace, so its entry is declared again over the new folder (the
+        tables are external: no data is removed).
+        """
         name = self.qualified(layer, table)
-        if self._table_exists(layer, table):
+        exists = self._table_exists(layer, table)
+        if exists and not partition_by:
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{target}'")
         else:
-            parts = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
-            schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields
-                               if f.name not in partition_by)
-            pschema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields
-                                if f.name in partition_by)
-            cols = schema + (", " + pschema if pschema else "")
-            self.spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet{parts} LOCATION '{target}'")
-        if partition_by:
-            self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+            if exists:
+                self.spark.sql(f"DROP TABLE {name}")
+            data = [f for f in schema.fields if f.name not in partition_by]
+            parts = [f for f in schema.fields if f.name in partition_by]
+            cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in data + parts)
+            clause = (f" PARTITIONED BY ({', '.join(f'`{f.name}`' for f in parts)})" if parts else "")
+            self.spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet{clause} LOCATION '{target}'")
+            if parts:
+                self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
         self.spark.catalog.refreshTable(f"{self.database(layer)}.{table}")
-        return n
 
     def read(self, layer: str, table: str) -> DataFrame:
         if layer == "bronze":

@@ -213,3 +213,18 @@ def test_daily_run_from_landing_folder(spark, warehouse, tmp_path):
     assert [(r.product_key, r.customer_key, r.sales_amount) for r in fact] == [(1, 1, 10), (1, None, 10)]
     customer = warehouse.read("gold", "dim_customers").first()
     assert (customer.country, customer.gender, customer.birthdate) == ("Germany", "Female", dt.date(1980, 1, 1))
+
+
+def test_snapshot_from_landing_folder(spark, warehouse, tmp_path):
+    landing = tmp_path / "landing"
+    # Made-up delivered files for the test: one good, one with a bad line.
+    _write(landing / "crm/s1/cust_info.csv", HEADER + "\n1,CU1,A,B,S,F,2025-01-02\n2,CU2,C,D,M,M,\n")
+    _write(landing / "crm/s2/cust_info.csv", HEADER + "\n3,CU3,A,B,S,F,2025-02-30\n")
+    warehouse.setup()
+    report = {r.table_name: (r.status, r.rows_appended) for r in B.snapshot_load_files(warehouse, str(landing)).collect()}
+    assert report["crm_cust_info"] == ("loaded", 2)
+    assert report["erp_loc_a101"] == ("loaded", 0)
+    assert sorted(r.cst_id for r in warehouse.read_bronze(CUSTOMERS.table).collect()) == [1, 2]
+    _write(landing / "crm/s1/cust_info.csv", HEADER + "\n4,CU4,A,B,S,F,2025-01-02\n")
+    B.snapshot_load_files(warehouse, str(landing))
+    assert sorted(r.cst_id for r in warehouse.read_bronze(CUSTOMERS.table).collect()) == [4]

@@ -52,3 +52,15 @@ def test_stored_fact_prunes_months(spark, odd, capsys):
     assert "PartitionFilters: [isnotnull(ship_month" in plan
     lazy = runs.sales_shipped_since(spark, odd, cutoff="2024-03-15")
     assert sorted(map(tuple, shipped.collect()), key=str) == sorted(map(tuple, lazy.collect()), key=str)
+
+
+def test_second_publish_replaces_the_partitioned_fact(spark, odd):
+    from stratum.plans import pipeline as P
+    from stratum.plans.layers import silver_tables
+
+    wh = runs.warehouse_over(spark, odd, "republish")
+    silver = silver_tables(spark, odd)
+    first = dict(P.publish_gold(wh, silver))
+    second = dict(P.publish_gold(wh, silver))
+    assert first == second
+    assert P.read_gold(wh, "fact_sales").count() == first["fact_sales"]
