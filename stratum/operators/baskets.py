@@ -17,23 +17,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def frequent_pairs(baskets: DataFrame, items: str, min_count: int, total: int) -> DataFrame:
+def frequent_pairs(baskets: DataFrame, key: str, items: str, min_count: int) -> DataFrame:
     """Item pairs (a < b) held by at least ``min_count`` baskets.
 
-    ``baskets`` has one row per basket with an array of distinct ``items``;
-    ``total`` is the number of baskets.  Returns (item_a, item_b, baskets,
-    baskets_a) where ``baskets_a`` counts baskets holding ``item_a``.
+    ``baskets`` has one row per basket (identified by ``key``) with an array of
+    distinct ``items``.
+    Returns (item_a, item_b, baskets, baskets_a) where ``baskets_a`` counts
+    baskets holding ``item_a``.  Item counts come from a plain aggregation;
+    only items reaching ``min_count`` can be part of a frequent pair, so the
+    miner sees just those items and just baskets holding two or more of them.
     """
-    # The miner keeps patterns with count >= ceil(support * total); aim half a
-    # basket below min_count so floating point cannot round it up.
-    support = min(max((min_count - 0.5) / max(total, 1), 0.0), 1.0)
+    counts = (baskets.select(F.explode(items).alias("item_a")).groupBy("item_a")
+                     .agg(F.count(F.lit(1)).alias("baskets_a")))
+    frequent = F.broadcast(counts.where(F.col("baskets_a") >= min_count).select(F.col("item_a").alias("_item")))
+    kept = (baskets.select(F.col(key).alias("_basket"), F.explode(items).alias("_item"))
+                   .join(frequent, "_item", "left_semi")
+                   .groupBy("_basket").agg(F.collect_set("_item").alias("_items"))
+                   .where(F.size("_items") >= 2)
+                   .select(F.array("_items").alias("_sequence"))).cache()
+    n = kept.count()
+    if n == 0:
+        kept.unpersist()
+        return counts.limit(0).select("item_a", F.col("item_a").alias("item_b"),
+                                      F.lit(0).cast("bigint").alias("baskets"), "baskets_a")
+    # The miner keeps patterns with count >= ceil(support * n); aim half a basket below
+    # min_count so floating point cannot round it up.
+    support = min(max((min_count - 0.5) / n, 0.0), 1.0)
     miner = PrefixSpan(minSupport=support, maxPatternLength=2, sequenceCol="_sequence")
-    patterns = miner.findFrequentSequentialPatterns(baskets.select(F.array(F.col(items)).alias("_sequence")))
-    one_set = patterns.where(F.size("sequence") == 1).select(F.col("sequence")[0].alias("_set"), "freq")
-    singles = (one_set.where(F.size("_set") == 1)
-                      .select(F.col("_set")[0].alias("item_a"), F.col("freq").alias("baskets_a")))
-    pairs = one_set.where(F.size("_set") == 2).select(
-        F.least(F.col("_set")[0], F.col("_set")[1]).alias("item_a"),
-        F.greatest(F.col("_set")[0], F.col("_set")[1]).alias("item_b"),
-        F.col("freq").alias("baskets"))
-    return pairs.join(singles, "item_a").where(F.col("baskets") >= min_count)
+    patterns = miner.findFrequentSequentialPatterns(kept)
+    pairs = (patterns.where((F.size("sequence") == 1) & (F.size(F.col("sequence")[0]) == 2))
+             .select(F.col("sequence")[0].alias("_set"), "freq")
+             .select(F.least(F.col("_set")[0], F.col("_set")[1]).alias("item_a"),
+                     F.greatest(F.col("_set")[0], F.col("_set")[1]).alias("item_b"),
+                     F.col("freq").alias("baskets")))
+    return pairs.join(counts, "item_a").where(F.col("baskets") >= min_count)

@@ -24,11 +24,9 @@ def product_pairs_in_orders(spark: SparkSession, root: str, min_orders: int = 5)
     products of one order) and the pairs are mined without listing them.
     """
     sales = read_table(spark, root, CRM_SALES).select("sls_ord_num", "sls_prd_key")
-    baskets = (sales.groupBy("sls_ord_num").agg(F.collect_set("sls_prd_key").alias("items")))
-    baskets = baskets.cache()
+    baskets = sales.groupBy("sls_ord_num").agg(F.collect_set("sls_prd_key").alias("items")).cache()
     total = baskets.count()
-    pairs = frequent_pairs(baskets, "items", min_orders, total)
-    baskets.unpersist()
+    pairs = frequent_pairs(baskets, "sls_ord_num", "items", min_orders)
     return pairs.select(
         F.col("item_a").alias("product_a"), F.col("item_b").alias("product_b"),
         F.col("baskets").cast("bigint").alias("orders"),

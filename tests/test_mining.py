@@ -23,7 +23,7 @@ def test_frequent_pairs_match_brute_force(spark):
     df = spark.createDataFrame(baskets, "order string, items array<string>")
     min_count = 4
     got = {(r.item_a, r.item_b): (r.baskets, r.baskets_a)
-           for r in frequent_pairs(df, "items", min_count, len(baskets)).collect()}
+           for r in frequent_pairs(df, "order", "items", min_count).collect()}
     pairs, singles = {}, {}
     for _, items in baskets:
         for a in items:
