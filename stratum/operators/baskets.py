@@ -16,6 +16,8 @@ from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import checkpoint_dir
+
 
 def frequent_pairs(baskets: DataFrame, key: str, items: str, min_count: int) -> DataFrame:
     """Item pairs (a < b) held by at least ``min_count`` baskets.
@@ -50,4 +52,8 @@ def frequent_pairs(baskets: DataFrame, key: str, items: str, min_count: int) ->
              .select(F.least(F.col("_set")[0], F.col("_set")[1]).alias("item_a"),
                      F.greatest(F.col("_set")[0], F.col("_set")[1]).alias("item_b"),
                      F.col("freq").alias("baskets")))
-    return pairs.join(counts, "item_a").where(F.col("baskets") >= min_count)
+    out = pairs.join(counts, "item_a").where(F.col("baskets") >= min_count)
+    checkpoint_dir(baskets.sparkSession)
+    out = out.checkpoint(eager=True)  # few rows; lets the cached baskets go
+    kept.unpersist()
+    return out

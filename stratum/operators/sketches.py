@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import ship_by_value
+from ..session import checkpoint_dir, ship_by_value
 
 ship_by_value(__name__)
 
@@ -87,4 +87,7 @@ def heavy_hitters(df: DataFrame, column: str, phi: float = 0.01, max_error: floa
     n = merged.where(F.col("is_total")).agg(F.sum("estimate")).first()[0] or 0
     out = (merged.where(~F.col("is_total") & (F.col("estimate") >= F.lit(0.9 * phi * n)))
                  .select(F.col("key").alias(column), F.col("estimate").cast("bigint").alias(name)))
+    checkpoint_dir(df.sparkSession)
+    out = out.checkpoint(eager=True)  # at most 1 / (0.9 phi) rows; lets the summaries go
+    merged.unpersist()
     return out

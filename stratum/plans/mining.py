@@ -27,11 +27,13 @@ def product_pairs_in_orders(spark: SparkSession, root: str, min_orders: int = 5)
     baskets = sales.groupBy("sls_ord_num").agg(F.collect_set("sls_prd_key").alias("items")).cache()
     total = baskets.count()
     pairs = frequent_pairs(baskets, "sls_ord_num", "items", min_orders)
-    return pairs.select(
+    result = pairs.select(
         F.col("item_a").alias("product_a"), F.col("item_b").alias("product_b"),
         F.col("baskets").cast("bigint").alias("orders"),
-        (F.col("baskets") / F.lit(float(total))).cast("double").alias("support"),
+        (F.col("baskets") / F.lit(float(max(total, 1)))).cast("double").alias("support"),
         (F.col("baskets") / F.col("baskets_a")).cast("double").alias("confidence_a_to_b"))
+    baskets.unpersist()  # the mined pairs are already materialized
+    return result
 
 
 def customer_behaviour(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
