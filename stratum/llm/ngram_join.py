@@ -103,7 +103,7 @@ def classes_with_shared_counts(documents: DataFrame) -> DataFrame:
                 classes, size = set_classes(shingles, bounds), np.diff(bounds)
                 even = shingles & np.uint64(1) == 0
                 half = np.diff(np.concatenate([[0], np.cumsum(even)])[bounds])
-                part = classes.view(np.uint64) % np.uint64(parts)
+                part = (classes.view(np.uint64) + np.arange(len(texts), dtype=np.uint64)) % np.uint64(parts)
                 none = pa.nulls(len(texts), pa.binary())
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(part.astype(np.int32)), texts.column("doc_id"), pa.array(classes), pa.array(size), pa.array(half), none, none], names=names)

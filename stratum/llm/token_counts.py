@@ -50,7 +50,7 @@ def count_tokens(documents: DataFrame, cache: str, folder: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("digest"), pa.array(counts, pa.int64())], names=["digest", "n_tokens"])
 
     (texts.join(misses, F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.col("digest") == F.col("missing")))
-     .select("digest", "text").mapInArrow(encoded, "digest string, n_tokens long")
+     .select("digest", "text").mapInArrow(encoded, "digest string, n_tokens long").dropDuplicates(["digest"])
      .withColumn("tokenizer", F.lit(version)).write.mode("append").partitionBy("tokenizer").parquet(cache))
     return digests.join(cached_counts(spark, cache, version), "digest").select("doc_id", "n_bytes", "n_tokens")
 
