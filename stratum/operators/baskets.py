@@ -1,59 +1,23 @@
-"""Products bought together, mined without listing the pairs of any order.
-
-Every order becomes a sequence with a single item set (its distinct
-products), and Spark ML's PrefixSpan mines frequent patterns of at most two
-items.  A two-item pattern inside one item set is held exactly by the orders
-that contain both products, so the pattern counts are the pair counts, and
-the length cap keeps the search at pairs however large an order or a frequent
-item set is (plain frequent-item-set mining would enumerate every subset of a
-large frequent set).  Projections are distributed by Spark; no order's pairs
-are materialized as rows.
-"""
+"""Items that often appear together in a basket."""
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_dir
-
 
-def frequent_pairs(baskets: DataFrame, key: str, items: str, min_count: int) -> DataFrame:
+def frequent_pairs(lines: DataFrame, key: str, item: str, min_count: int) -> DataFrame:
     """Item pairs (a < b) held by at least ``min_count`` baskets.
 
-    ``baskets`` has one row per basket (identified by ``key``) with an array of
-    distinct ``items``.
-    Returns (item_a, item_b, baskets, baskets_a) where ``baskets_a`` counts
-    baskets holding ``item_a``.  Item counts come from a plain aggregation;
-    only items reaching ``min_count`` can be part of a frequent pair, so the
-    miner sees just those items and just baskets holding two or more of them.
+    ``lines`` has a row per basket (``key``) and item; repeated rows count once.
+    Returns (item_a, item_b, baskets, baskets_a), where ``baskets_a`` counts the
+    baskets with ``item_a``.  The lines are joined with themselves on the basket,
+    so the work is spread by basket, however popular an item is.  Rare items
+    can't be part of a frequent pair and are left out first.
     """
-    counts = (baskets.select(F.explode(items).alias("item_a")).groupBy("item_a")
-                     .agg(F.count(F.lit(1)).alias("baskets_a")))
-    frequent = F.broadcast(counts.where(F.col("baskets_a") >= min_count).select(F.col("item_a").alias("_item")))
-    kept = (baskets.select(F.col(key).alias("_basket"), F.explode(items).alias("_item"))
-                   .join(frequent, "_item", "left_semi")
-                   .groupBy("_basket").agg(F.collect_set("_item").alias("_items"))
-                   .where(F.size("_items") >= 2)
-                   .select(F.array("_items").alias("_sequence"))).cache()
-    n = kept.count()
-    if n == 0:
-        kept.unpersist()
-        return counts.limit(0).select("item_a", F.col("item_a").alias("item_b"),
-                                      F.lit(0).cast("bigint").alias("baskets"), "baskets_a")
-    # The miner keeps patterns with count >= ceil(support * n); aim half a basket below
-    # min_count so floating point cannot round it up.
-    support = min(max((min_count - 0.5) / n, 0.0), 1.0)
-    miner = PrefixSpan(minSupport=support, maxPatternLength=2, sequenceCol="_sequence")
-    patterns = miner.findFrequentSequentialPatterns(kept)
-    pairs = (patterns.where((F.size("sequence") == 1) & (F.size(F.col("sequence")[0]) == 2))
-             .select(F.col("sequence")[0].alias("_set"), "freq")
-             .select(F.least(F.col("_set")[0], F.col("_set")[1]).alias("item_a"),
-                     F.greatest(F.col("_set")[0], F.col("_set")[1]).alias("item_b"),
-                     F.col("freq").alias("baskets")))
-    out = pairs.join(counts, "item_a").where(F.col("baskets") >= min_count)
-    checkpoint_dir(baskets.sparkSession)
-    out = out.checkpoint(eager=True)  # few rows; lets the cached baskets go
-    kept.unpersist()
-    return out
+    held = lines.select(F.col(key).alias("basket"), F.col(item).alias("item_a")).distinct()
+    counts = held.groupBy("item_a").agg(F.count("*").alias("baskets_a")).where(F.col("baskets_a") >= min_count)
+    kept = held.join(counts.select("item_a"), "item_a", "left_semi")
+    pairs = (kept.join(kept.withColumnRenamed("item_a", "item_b"), "basket").where("item_a < item_b")
+             .groupBy("item_a", "item_b").agg(F.count("*").alias("baskets")).where(F.col("baskets") >= min_count))
+    return pairs.join(counts, "item_a").select("item_a", "item_b", "baskets", "baskets_a")

@@ -2,24 +2,16 @@
 
 * distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``);
 * quantiles use Spark's Greenwald-Khanna summaries (``percentile_approx``);
-* heavy hitters use Misra-Gries summaries: every partition reduces its rows to
-  at most ``k`` counters in one pass (vectorized with pandas over Arrow
-  batches), the summaries are merged by summing, and every estimate is a
-  lower bound within ``N / (k + 1)`` of the true count.
+* heavy hitters use Spark's frequent-items sketch (``approx_top_k``).
 """
 
 from __future__ import annotations
 
 import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_dir, ship_by_value
-
-ship_by_value(__name__)
-
 
 def approx_distinct_by(df: DataFrame, keys, column: str, name: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct non-NULL values of ``column`` per group (relative sd ``rsd``)."""
@@ -36,58 +28,15 @@ def approx_quantiles_by(df: DataFrame, keys, column: str, probabilities, names,
     return grouped.select(*key_names, "_n", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
 
 
-def _prune(counts: pd.Series, k: int) -> pd.Series:
-    """Keep at most ``k`` counters: subtract the (k+1)-th largest count from all."""
-    if len(counts) <= k:
-        return counts
-    cut = counts.nlargest(k + 1).iloc[-1]
-    counts = counts - cut
-    return counts[counts > 0]
-
-
-def misra_gries_counts(df: DataFrame, column: str, k: int) -> DataFrame:
-    """Merged Misra-Gries counters (key, estimate) plus the exact row total.
-
-    Returns rows (key, estimate, is_total); the row with ``is_total`` carries
-    the number of input rows in ``estimate``.  At most ``k`` counters per
-    partition cross the shuffle.
-    """
-    def summarize(batches):
-        counts = pd.Series(dtype="int64")
-        rows = 0
-        for pdf in batches:
-            rows += len(pdf)
-            vc = pdf[column].value_counts(dropna=True)
-            counts = counts.add(vc, fill_value=0).astype("int64")
-            if len(counts) > 4 * k:
-                counts = _prune(counts, k)
-        counts = _prune(counts, k)
-        out = pd.DataFrame({"key": counts.index.astype(object), "estimate": counts.values.astype("int64"),
-                            "is_total": False})
-        total = pd.DataFrame({"key": [None], "estimate": [rows], "is_total": [True]})
-        yield pd.concat([out, total], ignore_index=True)
-
-    partial = df.select(F.col(column).cast("string").alias(column)).mapInPandas(
-        summarize, "key string, estimate long, is_total boolean")
-    return partial.groupBy("key", "is_total").agg(F.sum("estimate").alias("estimate"))
-
-
 def heavy_hitters(df: DataFrame, column: str, phi: float = 0.01, max_error: float = 0.001,
                   name: str = "lines") -> DataFrame:
-    """Keys with at least ``phi`` of the rows; none below ``0.9 phi`` appears and
-    every estimate is within ``max_error`` of the row count.
+    """Keys with at least ``phi`` of the rows, with estimated row counts.
 
-    The number of counters is chosen so that ``N / (k + 1)`` stays below both
-    ``max_error N`` and ``0.1 phi N``; keys are reported when their (lower
-    bound) estimate reaches ``0.9 phi N``.
+    An estimate is never too low, and too high by at most ``max_error`` of all
+    rows, so every such key appears and none with less than ``phi - max_error``.
     """
-    k = int(math.ceil(1.0 / min(max_error, 0.1 * phi)))
-    merged = misra_gries_counts(df, column, k).cache()
-    # The row total is one number; it is brought to the driver as a scalar.
-    n = merged.where(F.col("is_total")).agg(F.sum("estimate")).first()[0] or 0
-    out = (merged.where(~F.col("is_total") & (F.col("estimate") >= F.lit(0.9 * phi * n)))
-                 .select(F.col("key").alias(column), F.col("estimate").cast("bigint").alias(name)))
-    checkpoint_dir(df.sparkSession)
-    out = out.checkpoint(eager=True)  # at most 1 / (0.9 phi) rows; lets the summaries go
-    merged.unpersist()
-    return out
+    most = math.ceil(1 / (phi - max_error))
+    tracked = max(most, math.ceil(4 / max_error))
+    found = df.agg(F.count(F.lit(1)).alias("total"), F.expr(f"approx_top_k(`{column}`, {most}, {tracked})").alias("top"))
+    return (found.select("total", F.explode("top").alias("entry")).where(F.col("entry.count") >= phi * F.col("total"))
+            .select(F.col("entry.item").alias(column), F.col("entry.count").alias(name)))

@@ -39,7 +39,7 @@ def approx_order_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_top_products(spark: SparkSession, root: str, phi: float = 0.01) -> DataFrame:
-    """Products with at least ``phi`` of all order lines, with estimated line counts (Misra-Gries,
+    """Products with at least ``phi`` of all order lines, with estimated line counts (one sketch,
     error at most 0.001 of the lines).
     """
     return K.heavy_hitters(read_table(spark, root, CRM_SALES), "sls_prd_key", phi=phi, max_error=0.001,

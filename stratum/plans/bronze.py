@@ -112,14 +112,20 @@ def stage_checked_lines(wh: Warehouse, feed_files: DataFrame) -> DataFrame:
     return wh.spark.read.parquet(path)
 
 
-def due_versions(wh: Warehouse, checked: DataFrame) -> dict[str, list]:
+def all_versions(feed_files: DataFrame) -> DataFrame:
+    """Every delivered version of the six feeds with its ``feed``, also one that has only a header."""
+    return feed_files.select(FD.feed_of_path("file_path").alias("feed"), *FD.VERSION_COLUMNS).where("feed is not null").distinct()
+
+
+def due_versions(wh: Warehouse, feed_files: DataFrame, checked: DataFrame) -> dict[str, list]:
     """Every feed's versions not yet completed, with data and bad line counts.
 
     ``checked`` holds the checked lines of all feeds (see
     :func:`stage_checked_lines`); one small row per file version reaches the
     driver.
     """
-    status = FD.version_status(checked, ("feed",))
+    status = (all_versions(feed_files).join(FD.version_status(checked, ("feed",)), ["feed", *FD.VERSION_COLUMNS], "left")
+              .fillna(0, ["data_lines", "bad_lines"]))
     due = status.join(completed_versions(wh.register()), list(FD.VERSION_COLUMNS), "left_anti").collect()
     out: dict[str, list] = {f.table: [] for f in BRONZE_ORDER}
     for r in due:
@@ -141,7 +147,9 @@ def load_feed(wh: Warehouse, feed_files: DataFrame, feed: Feed, step: int | None
     else:
         checked = checked.where(F.col("feed") == F.lit(feed.table))
     if due is None:
-        status = FD.version_status(checked)
+        listed = all_versions(feed_files).where(F.col("feed") == feed.table).drop("feed")
+        status = (listed.join(FD.version_status(checked), list(FD.VERSION_COLUMNS), "left")
+                  .fillna(0, ["data_lines", "bad_lines"]))
         due = status.join(completed_versions(wh.register()), list(FD.VERSION_COLUMNS), "left_anti").collect()
     good = [(r["file_path"], r["file_size"], r["modified_at"]) for r in due if r["bad_lines"] == 0]
     rows = 0
@@ -169,7 +177,7 @@ def load_bronze(wh: Warehouse, feed_files: DataFrame, raise_on_failure: bool = F
     report = []
     failed = None
     checked = stage_checked_lines(wh, feed_files)
-    due = due_versions(wh, checked)
+    due = due_versions(wh, feed_files, checked)
     try:
         for step, feed in enumerate(BRONZE_ORDER, start=1):
             if failed is not None:
@@ -200,15 +208,17 @@ def load_csv_feed(wh: Warehouse, root: str, feed: Feed, step: int | None = None)
     due = listing.join(completed_versions(wh.register()), list(FD.VERSION_COLUMNS), "left_anti").collect()
     if not due:
         return FeedLoad(feed, LOADED, 0, [])
-    meta = wh.spark.createDataFrame([(r["uri"], r["file_path"], r["file_size"], r["modified_at"]) for r in due],
+    meta = wh.spark.createDataFrame([(r["escaped"], r["file_path"], r["file_size"], r["modified_at"]) for r in due],
                                     "_uri string, file_path string, file_size bigint, modified_at timestamp_ntz")
     rows = FL.read_feed_csv(wh.spark, [r["uri"] for r in due], feed)
     status = {r["_uri"]: (r["lines"], r["bad"]) for r in
               rows.groupBy("_uri").agg(F.count(F.lit(1)).alias("lines"), F.count("reason").alias("bad")).collect()}
-    good = [r for r in due if status.get(r["uri"], (0, 0))[1] == 0]
+    if unknown := set(status) - {r["escaped"] for r in due}:
+        raise ValueError(f"lines were read from files that are not listed: {sorted(unknown)}")
+    good = [r for r in due if status.get(r["escaped"], (0, 0))[1] == 0]
     appended = 0
     if good:
-        good_meta = meta.join(wh.spark.createDataFrame([(r["uri"],) for r in good], "_uri string"), "_uri",
+        good_meta = meta.join(wh.spark.createDataFrame([(r["escaped"],) for r in good], "_uri string"), "_uri",
                               "left_semi")
         versions = good_meta.select(*FD.VERSION_COLUMNS)
         wh.record_versions(versions, completed=False)
@@ -216,10 +226,10 @@ def load_csv_feed(wh: Warehouse, root: str, feed: Feed, step: int | None = None)
         appended = wh.write_bronze_versions(feed, typed)
         wh.record_versions(versions, completed=True)
     for r in due:
-        lines, bad = status.get(r["uri"], (0, 0))
+        lines, bad = status.get(r["escaped"], (0, 0))
         wh.audit("bronze", feed.table, LOADED if bad == 0 else FAILED, lines if bad == 0 else 0,
                  f"{r['file_path']} @ {r['modified_at']}" + (f": {bad} bad lines" if bad else ""), step)
-    failed = any(status.get(r["uri"], (0, 0))[1] for r in due)
+    failed = any(status.get(r["escaped"], (0, 0))[1] for r in due)
     return FeedLoad(feed, FAILED if failed else LOADED, appended,
                     [(r["file_path"], r["file_size"], r["modified_at"]) for r in good])
 

@@ -140,62 +140,6 @@ def build_star(silver: dict[str, DataFrame]) -> Star:
     return Star(customers, products, fact)
 
 
-# ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) over the raw tables; {as_of} is the demographics run date.
-# ---------------------------------------------------------------------------
-
-DIM_CUSTOMERS_BODY_SQL = """
-SELECT CAST(row_number() OVER (ORDER BY customer_id ASC NULLS LAST, country ASC NULLS LAST,
-                                        gender ASC NULLS LAST, birthdate ASC NULLS LAST)
-            AS BIGINT) AS customer_key,
-       customer_id, customer_number, first_name, last_name, country, marital_status,
-       gender, birthdate, create_date
-FROM (
-  SELECT ci.cst_id AS customer_id, ci.cst_key AS customer_number,
-         ci.cst_firstname AS first_name, ci.cst_lastname AS last_name,
-         el.cntry AS country, ci.cst_marital_status AS marital_status,
-         CASE WHEN ci.cst_gndr <> 'n/a' THEN ci.cst_gndr ELSE coalesce(ca.gen, 'n/a') END AS gender,
-         ca.bdate AS birthdate, ci.cst_create_date AS create_date
-  FROM silver_customers ci
-  LEFT JOIN silver_demographics ca ON ci.cst_key = ca.cid
-  LEFT JOIN silver_locations el ON ci.cst_key = el.cid) joined
-"""
-
-DIM_PRODUCTS_BODY_SQL = """
-SELECT CAST(row_number() OVER (ORDER BY start_date ASC NULLS LAST, product_number ASC NULLS LAST,
-                                        product_id ASC NULLS LAST, category_id ASC NULLS LAST,
-                                        product_name ASC NULLS LAST, cost ASC NULLS LAST,
-                                        product_line ASC NULLS LAST) AS BIGINT) AS product_key,
-       product_id, product_number, product_name, category_id, category, subcategory,
-       maintenance, cost, product_line, start_date
-FROM (
-  SELECT pn.prd_id AS product_id, pn.prd_key AS product_number, pn.prd_nm AS product_name,
-         pn.cat_id AS category_id, pc.cat AS category, pc.subcat AS subcategory,
-         pc.maintenance, pn.prd_cost AS cost, pn.prd_line AS product_line,
-         pn.prd_start_dt AS start_date
-  FROM silver_products pn LEFT JOIN silver_categories pc ON pn.cat_id = pc.id
-  WHERE pn.prd_end_dt IS NULL) current_products
-"""
-
-FACT_SALES_BODY_SQL = """
-SELECT sd.sls_ord_num AS order_number, pr.product_key, cu.customer_key,
-       sd.sls_order_dt AS order_date, sd.sls_ship_dt AS shipping_date, sd.sls_due_dt AS due_date,
-       sd.sls_sales AS sales_amount, sd.sls_quantity AS quantity, sd.sls_price AS price
-FROM silver_sales sd
-LEFT JOIN dim_products pr ON sd.sls_prd_key = pr.product_number
-LEFT JOIN dim_customers cu ON sd.sls_cust_id = cu.customer_id
-"""
-
-# Common table expressions for silver and the three gold tables.
-GOLD_CTES_SQL = (
-    S.SILVER_CTES_SQL + ",\n"
-    f"dim_customers AS ({DIM_CUSTOMERS_BODY_SQL}),\n"
-    f"dim_products AS ({DIM_PRODUCTS_BODY_SQL}),\n"
-    f"fact_sales AS ({FACT_SALES_BODY_SQL})"
-)
-
-DIM_CUSTOMERS_SQL = f"WITH {S.SILVER_CTES_SQL}\n{DIM_CUSTOMERS_BODY_SQL}"
-DIM_PRODUCTS_SQL = f"WITH {S.SILVER_CTES_SQL}\n{DIM_PRODUCTS_BODY_SQL}"
-FACT_SALES_SQL = f"WITH {GOLD_CTES_SQL}\nSELECT * FROM fact_sales"
-SALES_SHIPPED_SINCE_SQL = (f"WITH {GOLD_CTES_SQL}\n"
-                           "SELECT * FROM fact_sales WHERE shipping_date >= DATE '{cutoff}'")
+# Reference SQL of reports reads the published gold tables, beside the silver ones.
+GOLD_CTES_SQL = S.SILVER_CTES_SQL + "".join(
+    f",\n{name} AS (SELECT * FROM gold.{name})" for name in ("dim_customers", "dim_products", "fact_sales"))

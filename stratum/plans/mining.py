@@ -20,20 +20,15 @@ AS_OF = S.DEFAULT_AS_OF
 def product_pairs_in_orders(spark: SparkSession, root: str, min_orders: int = 5) -> DataFrame:
     """Pairs of product numbers bought in the same order, with support and confidence.
 
-    An order's distinct products are gathered into one row (bounded by the
-    products of one order) and the pairs are mined without listing them.
+    Only orders and products with both numbers count.
     """
     sales = read_table(spark, root, CRM_SALES).select("sls_ord_num", "sls_prd_key")
-    baskets = sales.groupBy("sls_ord_num").agg(F.collect_set("sls_prd_key").alias("items")).cache()
-    total = baskets.count()
-    pairs = frequent_pairs(baskets, "sls_ord_num", "items", min_orders)
-    result = pairs.select(
-        F.col("item_a").alias("product_a"), F.col("item_b").alias("product_b"),
-        F.col("baskets").cast("bigint").alias("orders"),
-        (F.col("baskets") / F.lit(float(max(total, 1)))).cast("double").alias("support"),
-        (F.col("baskets") / F.col("baskets_a")).cast("double").alias("confidence_a_to_b"))
-    baskets.unpersist()  # the mined pairs are already materialized
-    return result
+    total = sales.select(F.count_distinct("sls_ord_num")).first()[0]
+    pairs = frequent_pairs(sales, "sls_ord_num", "sls_prd_key", min_orders)
+    return pairs.select(
+        F.col("item_a").alias("product_a"), F.col("item_b").alias("product_b"), F.col("baskets").alias("orders"),
+        (F.col("baskets") / F.lit(float(max(total, 1)))).alias("support"),
+        (F.col("baskets") / F.col("baskets_a")).alias("confidence_a_to_b"))
 
 
 def customer_behaviour(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:

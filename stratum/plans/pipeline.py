@@ -165,35 +165,3 @@ FROM cols
 UNION ALL
 SELECT 'silver', 'crm_prd_info', 'cat_id', 2, 'string'
 """
-
-
-def _bronze_after_load_sql(table: str, load_sql: str) -> str:
-    """A bronze table after the daily bronze run: delivered rows plus appended rows."""
-    return (f"{table} AS (SELECT * FROM main.{table} UNION ALL SELECT * FROM ({load_sql}) appended "
-            f"WHERE (SELECT status FROM bronze_status WHERE table_name = '{table}') <> 'skipped')")
-
-
-# The daily run's report: bronze outcomes, then silver and gold row counts over
-# the bronze tables as the run leaves them.
-LOAD_WAREHOUSE_SQL = (
-    f"WITH bronze_status AS ({B.LOAD_BRONZE_SQL}),\n"
-    + ",\n".join([
-        _bronze_after_load_sql("crm_cust_info", B.BRONZE_LOAD_CUSTOMERS_SQL),
-        _bronze_after_load_sql("crm_prd_info", B.BRONZE_LOAD_PRODUCTS_SQL),
-        _bronze_after_load_sql("crm_sales_details", B.BRONZE_LOAD_SALES_SQL),
-        _bronze_after_load_sql("erp_cat_g1v2", B.BRONZE_LOAD_CATEGORIES_SQL),
-        _bronze_after_load_sql("erp_cust_az12", B.BRONZE_LOAD_DEMOGRAPHICS_SQL),
-        _bronze_after_load_sql("erp_loc_a101", B.BRONZE_LOAD_LOCATIONS_SQL),
-    ])
-    + ",\n" + G.GOLD_CTES_SQL + """
-SELECT 'bronze' AS layer, table_name, status, CAST(rows_appended AS BIGINT) AS row_count FROM bronze_status
-UNION ALL SELECT 'silver', 'crm_cust_info', 'loaded', (SELECT count(*) FROM silver_customers)
-UNION ALL SELECT 'silver', 'crm_prd_info', 'loaded', (SELECT count(*) FROM silver_products)
-UNION ALL SELECT 'silver', 'crm_sales_details', 'loaded', (SELECT count(*) FROM silver_sales)
-UNION ALL SELECT 'silver', 'erp_cust_az12', 'loaded', (SELECT count(*) FROM silver_demographics)
-UNION ALL SELECT 'silver', 'erp_loc_a101', 'loaded', (SELECT count(*) FROM silver_locations)
-UNION ALL SELECT 'silver', 'erp_cat_g1v2', 'loaded', (SELECT count(*) FROM silver_categories)
-UNION ALL SELECT 'gold', 'dim_customers', 'loaded', (SELECT count(*) FROM dim_customers)
-UNION ALL SELECT 'gold', 'dim_products', 'loaded', (SELECT count(*) FROM dim_products)
-UNION ALL SELECT 'gold', 'fact_sales', 'loaded', (SELECT count(*) FROM fact_sales)
-""")

@@ -9,15 +9,16 @@ they return what they wrote, read back from the warehouse.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..sources.schemas import BRONZE_ORDER, CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES
-from ..sources.tables import FEED_FILES, LOADED_FILES, read_table, table_path
+from ..sources.tables import CRM_SALES, FEED_FILES, LOADED_FILES, read_table, table_path
 from ..sources.warehouse import Warehouse
 from . import bronze as B
 from . import gold as G
 from . import pipeline as P
 from . import silver as S
-from .layers import silver_tables, star_schema
+from .layers import raw_tables, silver_from_raw, silver_tables
 
 AS_OF = S.DEFAULT_AS_OF
 
@@ -56,7 +57,7 @@ def incremental_file_load(spark: SparkSession, root: str) -> DataFrame:
     wh.replace("ops", "pending_versions", B.pending_versions(feed_files, wh.register()))
     wh.setup()
     checked = B.stage_checked_lines(wh, feed_files)
-    due = B.due_versions(wh, checked)
+    due = B.due_versions(wh, feed_files, checked)
     for feed in BRONZE_ORDER:  # every feed, a failed one does not stop the others
         B.load_feed(wh, feed_files, feed, due=due[feed.table], checked=checked)
     wh.flush_audit()
@@ -215,8 +216,10 @@ def load_warehouse(spark: SparkSession, root: str) -> DataFrame:
 
 def sales_shipped_since(spark: SparkSession, root: str, cutoff: str = "2024-01-01") -> DataFrame:
     """The documented analysis query: fact rows shipped on or after ``cutoff``."""
-    star = star_schema(spark, root, AS_OF)
-    return G.rows_since(star.fact_sales, "shipping_date", cutoff)
+    raw = raw_tables(spark, root)
+    # Dates are delivered as yyyymmdd numbers, so the scan itself can skip older lines.
+    raw[CRM_SALES] = raw[CRM_SALES].where(F.col("sls_ship_dt") >= int(cutoff.replace("-", "")))
+    return G.rows_since(G.build_star(silver_from_raw(raw, AS_OF)).fact_sales, "shipping_date", cutoff)
 
 
 def load_audit_log(spark: SparkSession, root: str) -> DataFrame:

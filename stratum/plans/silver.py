@@ -109,90 +109,7 @@ BUILDERS = {
 }
 
 
-# ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) stating what each silver table holds, over the raw
-# tables registered as views.  Tests compare the builders with these.
-# ---------------------------------------------------------------------------
-
-SILVER_CUSTOMERS_SQL = """
-SELECT cst_id, cst_key,
-       trim(cst_firstname, ' ') AS cst_firstname,
-       trim(cst_lastname, ' ') AS cst_lastname,
-       CASE upper(trim(cst_marital_status, ' ')) WHEN 'S' THEN 'Single' WHEN 'M' THEN 'Married'
-            ELSE 'n/a' END AS cst_marital_status,
-       CASE upper(trim(cst_gndr, ' ')) WHEN 'F' THEN 'Female' WHEN 'M' THEN 'Male'
-            ELSE 'n/a' END AS cst_gndr,
-       cst_create_date
-FROM (
-  SELECT *, row_number() OVER (
-      PARTITION BY cst_id
-      ORDER BY cst_create_date DESC NULLS FIRST, cst_key ASC NULLS LAST,
-               cst_firstname ASC NULLS LAST, cst_lastname ASC NULLS LAST,
-               cst_marital_status ASC NULLS LAST, cst_gndr ASC NULLS LAST) AS rn
-  FROM crm_cust_info WHERE cst_id IS NOT NULL) ranked
-WHERE rn = 1
-"""
-
-SILVER_PRODUCTS_SQL = """
-SELECT prd_id,
-       replace(substr(raw_key, 1, 5), '-', '_') AS cat_id,
-       substr(raw_key, 7) AS prd_key,
-       prd_nm,
-       coalesce(prd_cost, 0) AS prd_cost,
-       CASE upper(trim(prd_line, ' ')) WHEN 'M' THEN 'Mountain' WHEN 'R' THEN 'Road'
-            WHEN 'S' THEN 'Other Sales' WHEN 'T' THEN 'Touring' ELSE 'n/a' END AS prd_line,
-       prd_start_dt,
-       CAST(next_start - 1 AS DATE) AS prd_end_dt
-FROM (
-  SELECT prd_id, prd_key AS raw_key, prd_nm, prd_cost, prd_line, prd_start_dt,
-         lead(prd_start_dt) OVER (PARTITION BY prd_key
-                                  ORDER BY prd_start_dt ASC NULLS LAST, prd_id ASC NULLS LAST)
-           AS next_start
-  FROM crm_prd_info) versions
-"""
-
-_INT_DATE_SQL = ("CASE WHEN {c} = 0 OR length(CAST({c} AS VARCHAR)) <> 8 THEN NULL "
-                 "ELSE CAST(strptime(CAST({c} AS VARCHAR), '%Y%m%d') AS DATE) END")
-
-SILVER_SALES_SQL = f"""
-SELECT sls_ord_num, sls_prd_key, sls_cust_id,
-       {_INT_DATE_SQL.format(c="sls_order_dt")} AS sls_order_dt,
-       {_INT_DATE_SQL.format(c="sls_ship_dt")} AS sls_ship_dt,
-       {_INT_DATE_SQL.format(c="sls_due_dt")} AS sls_due_dt,
-       CASE WHEN sls_sales IS NULL OR sls_sales <= 0 OR sls_sales <> sls_quantity * abs(sls_price)
-            THEN sls_quantity * abs(sls_price) ELSE sls_sales END AS sls_sales,
-       sls_quantity,
-       CASE WHEN sls_price IS NULL OR sls_price <= 0
-            THEN CAST(round(CAST(sls_sales AS DOUBLE) / nullif(sls_quantity, 0), 0) AS BIGINT)
-            ELSE sls_price END AS sls_price
-FROM crm_sales_details
-"""
-
-SILVER_DEMOGRAPHICS_SQL = """
-SELECT CASE WHEN starts_with(cid, 'NAS') THEN substr(cid, 4) ELSE cid END AS cid,
-       CASE WHEN bdate > DATE '{as_of}' THEN NULL ELSE bdate END AS bdate,
-       CASE WHEN upper(trim(gen, ' ')) IN ('F', 'FEMALE') THEN 'Female'
-            WHEN upper(trim(gen, ' ')) IN ('M', 'MALE') THEN 'Male' ELSE 'n/a' END AS gen
-FROM erp_cust_az12
-"""
-
-SILVER_LOCATIONS_SQL = """
-SELECT replace(cid, '-', '') AS cid,
-       CASE WHEN trim(cntry, ' ') = 'DE' THEN 'Germany'
-            WHEN trim(cntry, ' ') IN ('US', 'USA') THEN 'United States'
-            WHEN cntry IS NULL OR trim(cntry, ' ') = '' THEN 'n/a'
-            ELSE trim(cntry, ' ') END AS cntry
-FROM erp_loc_a101
-"""
-
-SILVER_CATEGORIES_SQL = "SELECT id, cat, subcat, maintenance FROM erp_cat_g1v2"
-
-# Common table expressions defining all six silver tables ({as_of} to fill).
-SILVER_CTES_SQL = (
-    f"silver_customers AS ({SILVER_CUSTOMERS_SQL}),\n"
-    f"silver_products AS ({SILVER_PRODUCTS_SQL}),\n"
-    f"silver_sales AS ({SILVER_SALES_SQL}),\n"
-    f"silver_demographics AS ({SILVER_DEMOGRAPHICS_SQL}),\n"
-    f"silver_locations AS ({SILVER_LOCATIONS_SQL}),\n"
-    f"silver_categories AS ({SILVER_CATEGORIES_SQL})"
-)
+# Reference SQL of reports reads the silver tables as they are stored, under these names.
+SILVER_NAMES = {"silver_customers": "crm_cust_info", "silver_products": "crm_prd_info", "silver_sales": "crm_sales_details",
+                "silver_demographics": "erp_cust_az12", "silver_locations": "erp_loc_a101", "silver_categories": "erp_cat_g1v2"}
+SILVER_CTES_SQL = ",\n".join(f"{name} AS (SELECT * FROM silver.{table})" for name, table in SILVER_NAMES.items())

@@ -25,8 +25,8 @@ NULL_MARKER = "\\N"
 # Reasons a data line is rejected, in the order they are tested.
 REASONS = ("field_count", "not_integer", "bad_date", "too_long")
 
-_INTEGER = r"^-?[0-9]+$"
-_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_INTEGER = r"\A-?[0-9]+\z"
+_ISO_DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def version_id(path: Column | str = "file_path", modified: Column | str = "modified_at") -> Column:
@@ -58,7 +58,7 @@ def distinct_lines(feed_files: DataFrame) -> DataFrame:
 def fields_of(line: Column | str = "line") -> Column:
     """The comma-separated fields of a line after dropping one trailing CR."""
     c = F.col(line) if isinstance(line, str) else line
-    return F.split(F.regexp_replace(c, "\r$", ""), ",", -1)
+    return F.split(F.regexp_replace(c, r"\r\z", ""), ",", -1)
 
 
 def _field(fields: Column, i: int) -> Column:

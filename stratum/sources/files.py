@@ -22,16 +22,20 @@ CORRUPT = "_corrupt"
 
 
 def list_files(spark: SparkSession, root: str, glob: str = "*.csv") -> DataFrame:
-    """File versions under ``root``: file_path (relative to root), file_size, modified_at."""
+    """File versions under ``root``: file_path (relative to root), file_size, modified_at.
+
+    ``uri`` is the path to read from, and ``escaped`` the same path as a scan's
+    metadata spells it, with spaces and other special characters escaped.
+    """
     base = root[:-1] if root.endswith("/") else root
     listing = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
                .option("recursiveFileLookup", "true").load(base)
-               .select("path", "length", "modificationTime"))
+               .select("path", "length", "modificationTime", F.col("_metadata.file_path").alias("escaped")))
     # Paths come back fully qualified; keep the part after the landing root.
     rel = F.regexp_replace(F.col("path"), r"^.*?" + _escape(base.split("://")[-1].rstrip("/")) + "/", "")
     return listing.select(rel.alias("file_path"), F.col("length").alias("file_size"),
                           F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-                          F.col("path").alias("uri"))
+                          F.col("path").alias("uri"), "escaped")
 
 
 def _escape(text: str) -> str:

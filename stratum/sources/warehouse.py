@@ -74,6 +74,7 @@ class Warehouse:
         self.root = root[:-1] if root.endswith("/") else root
         self.prefix = prefix
         self.bronze_base = bronze_base
+        self._replaced: set[str] = set()
         self.register_base = register_base
         self.run_id = run_id or uuid.uuid4().hex
         self._pending_audit: list[tuple] = []
@@ -152,7 +153,7 @@ class Warehouse:
         """The bronze table: the attached base snapshot plus every appended version."""
         feed = FEEDS[table]
         parts = []
-        if self.bronze_base is not None:
+        if self.bronze_base is not None and table not in self._replaced:
             parts.append(self.spark.read.parquet(table_path(self.bronze_base, table)).select(*feed.names))
         appended = self.bronze_appended(table)
         if appended is not None:
@@ -164,6 +165,11 @@ class Warehouse:
             out = out.unionByName(p)
         return out
 
+    def stored_at(self, layer: str, table: str) -> str:
+        """The folder that the catalog table reads now, which a replacement may have changed."""
+        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(layer, table)}")
+        return described.where("col_name = 'Location'").first()["data_type"]
+
     def write_bronze_versions(self, feed: Feed, rows: DataFrame) -> int:
         """Write typed rows carrying ``_version`` into their version partitions.
 
@@ -172,8 +178,9 @@ class Warehouse:
         """
         if not self._table_exists("bronze", feed.table):
             self.setup()
-        target = self.location("bronze", feed.table)
-        n = counted_write(rows.select(*feed.names, "_version"),
+        target = self.stored_at("bronze", feed.table)
+        # All rows of a version meet in few tasks, so its folder gets few files.
+        n = counted_write(rows.select(*feed.names, "_version").hint("rebalance", "_version"),
                           lambda d: d.write.mode("overwrite")
                                      .option("partitionOverwriteMode", "dynamic")
                                      .partitionBy("_version").parquet(target))
@@ -196,7 +203,7 @@ class Warehouse:
                           lambda d: d.write.partitionBy("_version").parquet(target))
         schema = T.StructType(list(feed.schema().fields) + [T.StructField("_version", T.LongType())])
         self._point_table("bronze", feed.table, target, schema, ("_version",))
-        self.bronze_base = None
+        self._replaced.add(feed.table)
         return n
 
     # -- silver and gold: safe replace ----------------------------------------
@@ -294,7 +301,7 @@ class Warehouse:
               error: str | None = None, step: int | None = None) -> None:
         """Queue one audit row for a load step of this run (see :meth:`flush_audit`)."""
         self._pending_audit.append((self.run_id, step, layer, table, status, row_count,
-                                    (error or None) and error[:2000], _dt.datetime.now()))
+                                    error or None, _dt.datetime.now()))
 
     def flush_audit(self) -> None:
         """Append the queued audit rows in one write."""

@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from stratum.operators.sketches import heavy_hitters, misra_gries_counts
+from stratum.operators.sketches import heavy_hitters
 from stratum.plans import approx
 from stratum.plans.layers import silver_tables
 
@@ -28,12 +28,6 @@ def test_heavy_hitters_bounds_on_skewed_keys(spark):
         assert abs(est - exact[k]) <= 0.001 * n
 
 
-def test_misra_gries_total_is_exact(spark):
-    df = spark.range(5000).select((F.col("id") % 37).cast("string").alias("k")).repartition(5)
-    rows = misra_gries_counts(df, "k", 10).collect()
-    assert [r.estimate for r in rows if r.is_total] == [5000]
-
-
 def test_approx_reports_against_exact(spark, sf01):
     sales = silver_tables(spark, sf01)["crm_sales_details"]
     exact_months = {r.month: r.c for r in sales.where("sls_order_dt IS NOT NULL AND sls_cust_id IS NOT NULL")

@@ -228,3 +228,43 @@ def test_snapshot_from_landing_folder(spark, warehouse, tmp_path):
     _write(landing / "crm/s1/cust_info.csv", HEADER + "\n4,CU4,A,B,S,F,2025-01-02\n")
     B.snapshot_load_files(warehouse, str(landing))
     assert sorted(r.cst_id for r in warehouse.read_bronze(CUSTOMERS.table).collect()) == [4]
+
+
+def test_a_space_in_a_path_loses_no_rows(spark, warehouse, tmp_path):
+    _write(tmp_path / "landing/crm/shop 1/cust_info.csv", HEADER + "\n1,CU1,A,B,S,F,2025-01-02\n")
+    warehouse.setup()
+    loads = [B.load_csv_feed(warehouse, str(tmp_path / "landing"), CUSTOMERS) for _ in range(2)]
+    assert [load.rows_appended for load in loads] == [1, 0]
+    assert warehouse.read_bronze(CUSTOMERS.table).count() == 1
+
+
+def test_rows_appended_after_a_snapshot_are_in_the_table(spark, warehouse, tmp_path):
+    _write(tmp_path / "first/crm/s1/cust_info.csv", HEADER + "\n1,CU1,A,B,S,F,2025-01-02\n")
+    _write(tmp_path / "second/crm/s2/cust_info.csv", HEADER + "\n2,CU2,A,B,S,F,2025-01-02\n3,CU3,A,B,S,F,2025-01-02\n")
+    warehouse.setup()
+    B.snapshot_load_files(warehouse, str(tmp_path / "first"))
+    assert B.load_csv_feed(warehouse, str(tmp_path / "second"), CUSTOMERS).rows_appended == 2
+    assert sorted(r.cst_id for r in warehouse.read_bronze(CUSTOMERS.table).collect()) == [1, 2, 3]
+
+
+def test_replacing_one_table_keeps_the_base_of_the_others(spark, warehouse, odd):
+    wh = Warehouse(spark, warehouse.root + "-3", prefix=warehouse.prefix + "r_", bronze_base=odd)
+    wh.setup()
+    products = wh.read_bronze("crm_prd_info").count()
+    one = spark.createDataFrame([(1, "CU1", "A", "B", "S", "F", None, 5)], ", ".join(
+        f"{f.name} {f.dataType.simpleString()}" for f in CUSTOMERS.schema()) + ", _version long")
+    wh.replace_bronze(CUSTOMERS, one)
+    assert wh.read_bronze(CUSTOMERS.table).count() == 1 and wh.read_bronze("crm_prd_info").count() == products > 0
+
+
+def test_a_version_with_only_a_header_is_registered(spark, warehouse):
+    warehouse.setup()
+    lines = lines_frame(spark, feed_rows("crm/s1/cust_info.csv", T0, [HEADER]))
+    assert len(B.load_feed(warehouse, lines, CUSTOMERS).loaded_versions) == 1
+    assert B.load_feed(warehouse, lines, CUSTOMERS).loaded_versions == []
+
+
+def test_only_one_carriage_return_is_dropped(spark):
+    lines = ["h", "SO1,X,1,0,20230101,1,10,1,10\r", "SO1,X,1,0,20230101,1,10,1,10\r\r"]
+    checked = FD.checked_lines(lines_frame(spark, feed_rows("crm/s1/sales_details.csv", T0, lines)), SALES).orderBy("line_no")
+    assert [r.reason for r in checked.collect()] == [None, "not_integer"]

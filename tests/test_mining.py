@@ -20,10 +20,10 @@ def test_frequent_pairs_match_brute_force(spark):
         if i % 50 == 0:
             items = [f"P{j}" for j in range(30)]  # a large basket, frequent as a whole
         baskets.append((f"O{i}", items))
-    df = spark.createDataFrame(baskets, "order string, items array<string>")
+    df = spark.createDataFrame([(order, item) for order, items in baskets for item in items + items[:1]], "order string, item string")
     min_count = 4
     got = {(r.item_a, r.item_b): (r.baskets, r.baskets_a)
-           for r in frequent_pairs(df, "order", "items", min_count).collect()}
+           for r in frequent_pairs(df, "order", "item", min_count).collect()}
     pairs, singles = {}, {}
     for _, items in baskets:
         for a in items:
