@@ -1,6 +1,6 @@
 """Streaming jobs over a folder of delivered tables: ``job(spark, root)``.
 
-Each job streams one delivered table from the folder (selected by file name),
+Each job streams one delivered table from the folder (a file, or a folder of part files),
 drains it with an available-now trigger and returns what it wrote.
 """
 
@@ -27,7 +27,7 @@ def streaming_daily_sales(spark: SparkSession, root: str) -> DataFrame:
     arrived.
     """
     wh = Warehouse.fresh(spark, "stream_daily")
-    query = run_daily_sales(wh, sales_stream(spark, root, glob=f"{CRM_SALES}.parquet"))
+    query = run_daily_sales(wh, sales_stream(spark, f"{root}/{CRM_SALES}.parquet*"))
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

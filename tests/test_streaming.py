@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stratum.plans.silver import silver_sales
 from stratum.sources.warehouse import Warehouse
+from stratum.streaming import jobs
 from stratum.streaming.daily_sales import daily_sales_table, run_daily_sales, sales_stream
 from stratum.streaming.sales_ingest import ingest_sales, ingested_rows, landing_stream
 
@@ -58,3 +59,9 @@ def test_daily_sales_counts_late_lines_once(spark, tmp_path, odd):
               .groupBy(F.col("sls_order_dt").alias("d"))
               .agg(F.count("*").alias("n"), F.coalesce(F.sum("sls_sales"), F.lit(0)).alias("s")).collect()}
     assert got == expect
+
+
+def test_daily_sales_of_a_table_stored_as_a_folder(spark, odd, tmp_path):
+    spark.read.parquet(f"{odd}/crm_sales_details.parquet").repartition(3).write.parquet(f"{tmp_path}/crm_sales_details.parquet")
+    one, parts = (sorted(map(tuple, jobs.streaming_daily_sales(spark, folder).collect())) for folder in (odd, str(tmp_path)))
+    assert one == parts and one
