@@ -93,12 +93,13 @@ def scan(query: np.ndarray, vectors: np.ndarray, k: int) -> np.ndarray:
     return left
 
 
-def nearest_neighbours(vectors: DataFrame, is_query, k: int = 5, probes: int = 16) -> DataFrame:
+def nearest_neighbours(vectors: DataFrame, is_query, k: int = 5, probed: float = 0.75) -> DataFrame:
     """The k nearest other vectors of each query: query_id, rank (from 1), vec_id and score (cosine).
 
     ``vectors`` comes from ``usable_vectors``; ``is_query`` is a condition on its
     rows.  All vectors must have the same number of components.  The centres are
-    fitted on at most 20,000 vectors, but every vector is in a list.  Ties go to
+    fitted on at most 20,000 vectors, but every vector is in a list.  A query looks
+    into the share ``probed`` of all lists; vectors in clear clusters need far less.  Ties go to
     the smaller vec_id; a repeated vec_id counts once.  No vectors give no rows.
     """
     vectors = vectors.dropDuplicates(["vec_id"])
@@ -106,6 +107,7 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 5, probes: int = 1
     sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).toArrow()["vector"].combine_chunks()
     directions = unit(matrix(sample)) if total else np.ones((1, 1))
     centres = fit_centres(directions, min(MOST_LISTS, total // LIST_ROWS + 1))
+    probes = int(np.ceil(probed * len(centres)))
     turn = rotation(directions.shape[1])
 
     def placed(count: int):
