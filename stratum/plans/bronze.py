@@ -81,24 +81,17 @@ class FeedLoad:
     feed: Feed
     status: str
     rows_appended: int
-    loaded_versions: list[tuple] | None = None   # (file_path, file_size, modified_at) written
+    versions: DataFrame   # file_path, file_size, modified_at of every version written
 
     def appended_rows(self, wh: Warehouse) -> DataFrame:
         """The typed rows this load appended (empty when nothing loaded)."""
-        if not self.loaded_versions:
-            return wh.spark.createDataFrame([], self.feed.schema())
-        ids = _versions_frame(wh, self.loaded_versions).select(FD.version_id().alias("_version"))
-        appended = wh.bronze_appended(self.feed.table)
-        return appended.join(F.broadcast(ids), "_version", "left_semi").select(*self.feed.names)
+        ids = self.versions.select(FD.version_id().alias("_version"))
+        return wh.bronze_appended(self.feed.table).join(ids, "_version", "left_semi").select(*self.feed.names)
 
 
 _VERSION_SCHEMA = "file_path string, file_size bigint, modified_at timestamp_ntz"
 
 
-def _versions_frame(wh: Warehouse, versions: list[tuple]) -> DataFrame:
-    return wh.spark.createDataFrame(versions, _VERSION_SCHEMA)
-
-
 def stage_checked_lines(wh: Warehouse, feed_files: DataFrame) -> DataFrame:
     """Check every delivered line of the six feeds once and stage the result.
 
@@ -117,54 +110,44 @@ def all_versions(feed_files: DataFrame) -> DataFrame:
     return feed_files.select(FD.feed_of_path("file_path").alias("feed"), *FD.VERSION_COLUMNS).where("feed is not null").distinct()
 
 
-def due_versions(wh: Warehouse, feed_files: DataFrame, checked: DataFrame) -> dict[str, list]:
-    """Every feed's versions not yet completed, with data and bad line counts.
+def due_versions(wh: Warehouse, feed_files: DataFrame, checked: DataFrame) -> DataFrame:
+    """Every feed's versions not yet completed, with their numbers of data and bad lines.
 
-    ``checked`` holds the checked lines of all feeds (see
-    :func:`stage_checked_lines`); one small row per file version reaches the
-    driver.
+    ``checked`` holds the checked lines with their ``feed`` (see
+    :func:`stage_checked_lines`).  The result is stored, so later register rows
+    don't change it.
     """
     status = (all_versions(feed_files).join(FD.version_status(checked, ("feed",)), ["feed", *FD.VERSION_COLUMNS], "left")
               .fillna(0, ["data_lines", "bad_lines"]))
-    due = status.join(completed_versions(wh.register()), list(FD.VERSION_COLUMNS), "left_anti").collect()
-    out: dict[str, list] = {f.table: [] for f in BRONZE_ORDER}
-    for r in due:
-        out[r["feed"]].append(r)
-    return out
+    path = stage_path(wh.spark, "due-versions")
+    status.join(completed_versions(wh.register()), list(FD.VERSION_COLUMNS), "left_anti").write.parquet(path)
+    return wh.spark.read.parquet(path)
 
 
 def load_feed(wh: Warehouse, feed_files: DataFrame, feed: Feed, step: int | None = None,
-              due: list | None = None, checked: DataFrame | None = None) -> FeedLoad:
+              due: DataFrame | None = None, checked: DataFrame | None = None) -> FeedLoad:
     """Append every new good version of ``feed``; record register and audit rows.
 
     The feed fails when any new version has a bad line; its good versions are
-    still appended.  One job finds the due versions with their line counts
-    (one small row per file version reaches the driver); one job writes the
-    good versions' rows, each into its own partition.
+    still appended, each into its own partition.  ``due`` and ``checked`` may
+    come from a run over several feeds.
     """
     if checked is None:
-        checked = FD.checked_lines(feed_files, feed)
-    else:
-        checked = checked.where(F.col("feed") == F.lit(feed.table))
+        checked = FD.checked_lines(feed_files, feed).withColumn("feed", F.lit(feed.table))
     if due is None:
-        listed = all_versions(feed_files).where(F.col("feed") == feed.table).drop("feed")
-        status = (listed.join(FD.version_status(checked), list(FD.VERSION_COLUMNS), "left")
-                  .fillna(0, ["data_lines", "bad_lines"]))
-        due = status.join(completed_versions(wh.register()), list(FD.VERSION_COLUMNS), "left_anti").collect()
-    good = [(r["file_path"], r["file_size"], r["modified_at"]) for r in due if r["bad_lines"] == 0]
+        due = due_versions(wh, feed_files.where(FD.path_matches(feed)), checked)
+    due = due.where(F.col("feed") == feed.table)
+    good = due.where("bad_lines = 0").select(*FD.VERSION_COLUMNS)
+    total, failed = due.agg(F.count("*"), F.count_if(F.col("bad_lines") > 0)).first()
     rows = 0
-    if good:
-        versions = _versions_frame(wh, good)
-        wh.record_versions(versions, completed=False)
-        rows = wh.write_bronze_versions(feed, FD.parse_good_versions(checked, feed, F.broadcast(versions)))
-        wh.record_versions(versions, completed=True)
-    for r in due:
-        ok = r["bad_lines"] == 0
-        wh.audit("bronze", feed.table, LOADED if ok else FAILED, r["data_lines"] if ok else 0,
-                 f"{r['file_path']} @ {r['modified_at']}" + ("" if ok else f": {r['bad_lines']} bad lines"),
-                 step)
-    state = FAILED if any(r["bad_lines"] for r in due) else LOADED
-    return FeedLoad(feed, state, rows, good)
+    if total > failed:
+        wh.record_versions(good, completed=False)
+        mine = checked.where(F.col("feed") == feed.table)
+        rows = wh.write_bronze_versions(feed, FD.parse_good_versions(mine, feed, good))
+        wh.record_versions(good, completed=True)
+    if total:
+        wh.audit_versions(due, feed.table, step)
+    return FeedLoad(feed, FAILED if failed else LOADED, rows, good)
 
 
 def load_bronze(wh: Warehouse, feed_files: DataFrame, raise_on_failure: bool = False) -> DataFrame:
@@ -184,7 +167,7 @@ def load_bronze(wh: Warehouse, feed_files: DataFrame, raise_on_failure: bool = F
                 report.append((step, feed.table, SKIPPED, 0))
                 wh.audit("bronze", feed.table, SKIPPED, 0, f"after failed feed {failed}", step)
                 continue
-            result = load_feed(wh, feed_files, feed, step, due[feed.table], checked)
+            result = load_feed(wh, feed_files, feed, step, due, checked)
             report.append((step, feed.table, result.status, result.rows_appended))
             wh.audit("bronze", feed.table, result.status, result.rows_appended, None, step)
             if result.status == FAILED:
@@ -207,7 +190,7 @@ def load_csv_feed(wh: Warehouse, root: str, feed: Feed, step: int | None = None)
     listing = FL.list_files(wh.spark, root).where(FD.path_matches(feed))
     due = listing.join(completed_versions(wh.register()), list(FD.VERSION_COLUMNS), "left_anti").collect()
     if not due:
-        return FeedLoad(feed, LOADED, 0, [])
+        return FeedLoad(feed, LOADED, 0, wh.spark.createDataFrame([], _VERSION_SCHEMA))
     meta = wh.spark.createDataFrame([(r["escaped"], r["file_path"], r["file_size"], r["modified_at"]) for r in due],
                                     "_uri string, file_path string, file_size bigint, modified_at timestamp_ntz")
     rows = FL.read_feed_csv(wh.spark, [r["uri"] for r in due], feed)
@@ -231,7 +214,7 @@ def load_csv_feed(wh: Warehouse, root: str, feed: Feed, step: int | None = None)
                  f"{r['file_path']} @ {r['modified_at']}" + (f": {bad} bad lines" if bad else ""), step)
     failed = any(status.get(r["escaped"], (0, 0))[1] for r in due)
     return FeedLoad(feed, FAILED if failed else LOADED, appended,
-                    [(r["file_path"], r["file_size"], r["modified_at"]) for r in good])
+                    wh.spark.createDataFrame([(r["file_path"], r["file_size"], r["modified_at"]) for r in good], _VERSION_SCHEMA))
 
 
 def load_bronze_files(wh: Warehouse, root: str, raise_on_failure: bool = False) -> DataFrame:
@@ -345,9 +328,9 @@ def _path_sql(feed: Feed) -> str:
     return cond
 
 
-def _checked_cte_sql(feed: Feed) -> str:
+def _checked_cte_sql(feed: Feed, lines: str = "feed_files") -> str:
     return f"""
-lines AS (SELECT DISTINCT file_path, file_size, modified_at, line_no, line FROM feed_files
+lines AS (SELECT DISTINCT file_path, file_size, modified_at, line_no, line FROM {lines}
           WHERE {_path_sql(feed)} AND line_no > 1),
 parsed AS (SELECT *, string_split(regexp_replace(line, '\\r$', ''), ',') AS f FROM lines),
 checked AS (SELECT *, ({_bad_line_sql(feed)}) AS bad FROM parsed),
@@ -359,9 +342,9 @@ due AS (SELECT file_path, file_size, modified_at, count(*) AS data_lines, sum(CA
         GROUP BY ALL)"""
 
 
-def bronze_load_sql(feed: Feed) -> str:
-    """The rows a bronze load of ``feed`` appends."""
-    return (f"WITH {_checked_cte_sql(feed)}\n"
+def bronze_load_sql(feed: Feed, lines: str = "feed_files") -> str:
+    """The rows a bronze load of ``feed`` appends from a table of delivered lines."""
+    return (f"WITH {_checked_cte_sql(feed, lines)}\n"
             f"SELECT {_typed_sql(feed)} FROM checked JOIN due USING (file_path, file_size, modified_at) "
             f"WHERE due.bad_lines = 0")
 

@@ -5,8 +5,9 @@ Each run records one audit row per step in the warehouse's load audit table.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ..sources.schemas import BRONZE_ORDER, SILVER_ORDER
 from ..sources.warehouse import Warehouse
@@ -18,6 +19,7 @@ from .layers import silver_from_raw
 
 SILVER_STEP_ORDER = tuple(f.table for f in SILVER_ORDER)
 GOLD_TABLES = ("dim_customers", "dim_products", "fact_sales")
+GOLD_VERSIONS = "gold_versions"
 
 
 class LayerRunError(RuntimeError):
@@ -67,47 +69,61 @@ def load_silver(wh: Warehouse, as_of: str | None = S.DEFAULT_AS_OF) -> DataFrame
 
 def publish_gold(wh: Warehouse, silver: dict[str, DataFrame] | None = None,
                  tables: tuple[str, ...] = GOLD_TABLES) -> list[tuple[str, int]]:
-    """Store the dimensions, then the fact over the stored dimensions, so every
-    table uses the same surrogate keys; publish them as session views too.
+    """Publish the star schema as lasting views in the gold layer; returns their names and row counts.
+
+    The dimensions are stored first, then the fact over the stored dimensions,
+    so all use the same surrogate keys.  The views switch to the new tables only
+    when all are complete, so a failed run leaves the previous publication.
 
     ``silver`` defaults to the warehouse's silver tables; ``tables`` limits
     which gold tables are published (the fact needs both dimensions).
     """
     if silver is None:
         silver = {t: wh.read("silver", t) for t in SILVER_STEP_ORDER}
-    needed = set(tables) | ({"dim_customers", "dim_products"} if "fact_sales" in tables else set())
-    counts = []
-    if "dim_customers" in needed:
-        customers = G.dim_customers(silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"])
-        counts.append(("dim_customers", wh.replace("gold", "dim_customers", customers)))
-    if "dim_products" in needed:
-        products = G.dim_products(silver["crm_prd_info"], silver["erp_cat_g1v2"])
-        counts.append(("dim_products", wh.replace("gold", "dim_products", products)))
-    if "fact_sales" in needed:
-        fact = G.fact_sales(silver["crm_sales_details"], wh.read("gold", "dim_products"),
-                            wh.read("gold", "dim_customers"))
-        stored = fact.withColumn(G.SHIP_MONTH, G.ship_month())
-        counts.append(("fact_sales", wh.replace("gold", "fact_sales", stored, (G.SHIP_MONTH,))))
+    version = uuid.uuid4().hex
+    views, counts = {}, []
+
+    def store(name: str, columns: tuple[str, ...], build, partition_by: tuple[str, ...] = ()) -> None:
+        try:
+            n = wh.replace(GOLD_VERSIONS, f"{name}_{version}", build(), partition_by)
+        except Exception as exc:
+            wh.audit("gold", name, FAILED, None, str(exc))
+            wh.flush_audit()
+            raise LayerRunError(f"publishing {name} failed: {exc}") from exc
+        views[name] = (wh.qualified(GOLD_VERSIONS, f"{name}_{version}"), columns)
+        counts.append((name, n))
+
+    def stored(name: str) -> DataFrame:
+        return wh.read(GOLD_VERSIONS, f"{name}_{version}")
+
+    if "dim_customers" in tables or "fact_sales" in tables:
+        store("dim_customers", G.DIM_CUSTOMER_COLUMNS,
+              lambda: G.dim_customers(silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"]))
+    if "dim_products" in tables or "fact_sales" in tables:
+        store("dim_products", G.DIM_PRODUCT_COLUMNS, lambda: G.dim_products(silver["crm_prd_info"], silver["erp_cat_g1v2"]))
+    if "fact_sales" in tables:
+        store("fact_sales", G.FACT_COLUMNS,
+              lambda: G.fact_sales(silver["crm_sales_details"], stored("dim_products"), stored("dim_customers"))
+              .withColumn(G.SHIP_MONTH, G.ship_month()), (G.SHIP_MONTH,))
+    wh.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{wh.database('gold')}` LOCATION '{wh.root}/gold.db'")
+    wh.publish_views("gold", views)
     for name, n in counts:
-        wh.publish_view(f"{wh.prefix}{name}", read_gold(wh, name))
         wh.audit("gold", name, LOADED, n)
     wh.flush_audit()
     return counts
 
 
-def read_gold(wh: Warehouse, name: str) -> DataFrame:
-    """A published gold table with its published columns (storage columns hidden)."""
-    columns = {"dim_customers": G.DIM_CUSTOMER_COLUMNS, "dim_products": G.DIM_PRODUCT_COLUMNS,
-               "fact_sales": G.FACT_COLUMNS}[name]
-    return wh.read("gold", name).select(*columns)
+def load_gold(wh: Warehouse) -> DataFrame:
+    """Publish the star schema from the silver tables; returns each view's name, columns and rows as readers find them."""
+    published = [(name, wh.read("gold", name)) for name, _ in publish_gold(wh)]
+    return wh.spark.createDataFrame([(name, [c.lower() for c in view.columns], view.count()) for name, view in published],
+                                    "view_name string, columns array<string>, row_count bigint")
 
 
 def shipped_since(wh: Warehouse, cutoff: str) -> DataFrame:
-    """The documented analysis query over the stored fact: the month folders
-    before the cutoff's month are skipped, then the exact date filter applies."""
-    fact = wh.read("gold", "fact_sales")
-    pruned = fact.where(F.col(G.SHIP_MONTH) >= F.trunc(F.to_date(F.lit(cutoff)), "month"))
-    return G.rows_since(pruned, "shipping_date", cutoff).select(*G.FACT_COLUMNS)
+    """Published sales shipped on or after a date.  The fact is stored by shipping month, so the scan
+    skips older files by their smallest and largest shipping dates."""
+    return G.rows_since(wh.read("gold", "fact_sales"), "shipping_date", cutoff)
 
 
 def load_warehouse(wh: Warehouse, feed_files: DataFrame | None = None, as_of: str | None = S.DEFAULT_AS_OF,
@@ -132,7 +148,7 @@ def load_warehouse(wh: Warehouse, feed_files: DataFrame | None = None, as_of: st
         rows, "layer string, table_name string, status string, row_count bigint")
 
 
-__all__ = ["setup_warehouse", "load_silver", "publish_gold", "load_warehouse",
+__all__ = ["setup_warehouse", "load_silver", "load_gold", "publish_gold", "load_warehouse",
            "LayerRunError", "FAILED", "LOADED", "SKIPPED"]
 
 

@@ -23,18 +23,19 @@ from .layers import raw_tables, silver_from_raw, silver_tables
 AS_OF = S.DEFAULT_AS_OF
 
 
-def warehouse_over(spark: SparkSession, root: str, name: str) -> Warehouse:
+def warehouse_over(spark: SparkSession, root: str, name: str, prefix: str | None = None) -> Warehouse:
     """A fresh warehouse on top of the delivered bronze tables and register."""
-    return Warehouse.fresh(spark, name, bronze_base=root,
+    return Warehouse.fresh(spark, name, prefix, bronze_base=root,
                            register_base=table_path(root, LOADED_FILES))
 
 
 # -- setup and bronze ---------------------------------------------------------
 
-def setup_warehouse(spark: SparkSession, root: str) -> DataFrame:
+def setup_warehouse(spark: SparkSession, root: str, prefix: str | None = None) -> DataFrame:
     """Create the layers and the twelve typed tables twice (the second run
-    must change nothing) and return the declared columns."""
-    wh = warehouse_over(spark, root, "setup")
+    must change nothing) and return the declared columns.  The layers' names
+    start with ``prefix``, or with one made for the run."""
+    wh = warehouse_over(spark, root, "setup", prefix)
     sources = {f.table: read_table(spark, root, f.table) for f in BRONZE_ORDER}
     P.setup_warehouse(wh, sources)
     return P.setup_warehouse(wh, sources)
@@ -59,7 +60,7 @@ def incremental_file_load(spark: SparkSession, root: str) -> DataFrame:
     checked = B.stage_checked_lines(wh, feed_files)
     due = B.due_versions(wh, feed_files, checked)
     for feed in BRONZE_ORDER:  # every feed, a failed one does not stop the others
-        B.load_feed(wh, feed_files, feed, due=due[feed.table], checked=checked)
+        B.load_feed(wh, feed_files, feed, due=due, checked=checked)
     wh.flush_audit()
     return wh.read("ops", "pending_versions")
 
@@ -131,9 +132,9 @@ def feed_line_validation(spark: SparkSession, root: str) -> DataFrame:
 
 # -- silver ---------------------------------------------------------------------
 
-def _silver_refresh(spark: SparkSession, root: str, table: str) -> DataFrame:
+def _silver_refresh(spark: SparkSession, root: str, table: str, as_of: str = AS_OF) -> DataFrame:
     wh = warehouse_over(spark, root, f"silver_{table}")
-    df = silver_tables(spark, root, AS_OF)[table]
+    df = silver_tables(spark, root, as_of)[table]
     P.refresh_silver_table(wh, table, df)
     wh.flush_audit()
     return wh.read("silver", table)
@@ -158,11 +159,11 @@ def silver_sales(spark: SparkSession, root: str) -> DataFrame:
     return _silver_refresh(spark, root, SALES.table)
 
 
-def silver_demographics(spark: SparkSession, root: str) -> DataFrame:
-    """Replace silver demographics (stripped ids, no future birth dates, standard genders); returns the
+def silver_demographics(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    """Replace silver demographics (stripped ids, no birth dates after ``as_of``, standard genders); returns the
     table written.
     """
-    return _silver_refresh(spark, root, DEMOGRAPHICS.table)
+    return _silver_refresh(spark, root, DEMOGRAPHICS.table, as_of)
 
 
 def silver_locations(spark: SparkSession, root: str) -> DataFrame:
@@ -188,7 +189,7 @@ def _published(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Publish one gold table (and the dimensions it needs) from the cleansed feeds."""
     wh = warehouse_over(spark, root, f"gold_{name}")
     P.publish_gold(wh, silver_tables(spark, root, AS_OF), (name,))
-    return P.read_gold(wh, name)
+    return wh.read("gold", name)
 
 
 def dim_customers(spark: SparkSession, root: str) -> DataFrame:
@@ -206,6 +207,14 @@ def fact_sales(spark: SparkSession, root: str) -> DataFrame:
     return _published(spark, root, "fact_sales")
 
 
+def load_gold(spark: SparkSession, root: str) -> DataFrame:
+    """Refresh silver and publish the star schema as lasting gold views; returns each view's columns and rows."""
+    wh = warehouse_over(spark, root, "load_gold")
+    wh.setup()
+    P.load_silver(wh, AS_OF)
+    return P.load_gold(wh)
+
+
 def load_warehouse(spark: SparkSession, root: str) -> DataFrame:
     """The end-to-end daily run: bronze append, silver refresh, gold publish; returns one audit row per
     table reached.

@@ -16,6 +16,7 @@ ERP_LOCATIONS = "erp_loc_a101"
 ERP_CATEGORIES = "erp_cat_g1v2"
 FEED_FILES = "feed_files"
 LOADED_FILES = "loaded_files"
+LANDED_LINES = "landed_lines"
 
 FEED_TABLES = (CRM_CUSTOMERS, CRM_PRODUCTS, CRM_SALES,
                ERP_DEMOGRAPHICS, ERP_LOCATIONS, ERP_CATEGORIES)

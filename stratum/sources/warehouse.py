@@ -6,9 +6,11 @@ Layout under one root folder (a shared file system or object store):
   version, so reloading a version overwrites its partition instead of adding
   its rows twice.  An existing bronze snapshot can be attached as the base the
   appended versions add to (``bronze_base``), without copying it.
-* ``silver/<table>/v-<stamp>/`` and ``gold/<table>/v-<stamp>/`` -- every
-  refresh writes a new folder and only then re-points the catalog table, so a
-  failed refresh leaves the previous version readable.
+* ``silver/<table>/v-<stamp>/`` -- every refresh writes a new folder and only
+  then re-points the catalog table, so a failed refresh leaves the previous
+  version readable.
+* ``gold_versions/`` -- every publication is a new table; the views in ``gold``
+  switch to it once it is complete.
 * ``ops/load_register`` -- file versions whose load started (``loaded_at``
   NULL) or completed; ``ops/load_audit`` -- one row per load step.
 
@@ -20,6 +22,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -51,6 +54,7 @@ AUDIT_SCHEMA = T.StructType([
 
 
 def _stamp() -> str:
+    """The time in UTC, for names of new folders and tables."""
     return _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
 
 
@@ -78,13 +82,15 @@ class Warehouse:
         self.register_base = register_base
         self.run_id = run_id or uuid.uuid4().hex
         self._pending_audit: list[tuple] = []
+        self._pending_version_audit: list[DataFrame] = []
 
     @classmethod
-    def fresh(cls, spark: SparkSession, name: str = "run", **kwargs) -> Warehouse:
-        """A new, empty warehouse under the session's warehouse folder."""
+    def fresh(cls, spark: SparkSession, name: str = "run", prefix: str | None = None, **kwargs) -> Warehouse:
+        """A new, empty warehouse under the session's warehouse folder; its layers get a prefix of their own
+        unless one is given."""
         tag = uuid.uuid4().hex[:12]
         return cls(spark, f"{warehouse_dir(spark)}/stratum-{name}-{tag}",
-                   prefix=f"{name}_{tag}_", **kwargs)
+                   prefix=f"{name}_{tag}_" if prefix is None else prefix, **kwargs)
 
     # -- names and locations -------------------------------------------------
     def database(self, layer: str) -> str:
@@ -260,9 +266,32 @@ class Warehouse:
         self.spark.catalog.refreshTable(f"{self.database(layer)}.{table}")
         return self.spark.table(self.qualified(layer, table))
 
-    def publish_view(self, name: str, df: DataFrame) -> None:
-        """Expose a DataFrame under a session-wide name."""
-        df.createOrReplaceTempView(name)
+    def publish_views(self, layer: str, views: dict[str, tuple[str, tuple[str, ...]]]) -> None:
+        """Point lasting views at new tables, all of them or none.
+
+        ``views`` maps a view's name to its table (as in :meth:`qualified`) and
+        the columns that readers see.  If one view can't be switched, those
+        already switched get their previous definition back.
+        """
+        switched = []
+        try:
+            for name, (table, columns) in views.items():
+                before = None
+                if self._table_exists(layer, name):
+                    described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(layer, name)}")
+                    before = described.where("col_name = 'View Text'").first()["data_type"]
+                self._define_view(layer, name, f"SELECT {', '.join(f'`{c}`' for c in columns)} FROM {table}")
+                switched.append((name, before))
+        except Exception:
+            for name, before in switched:
+                if before is None:
+                    self.spark.sql(f"DROP VIEW {self.qualified(layer, name)}")
+                else:
+                    self._define_view(layer, name, before)
+            raise
+
+    def _define_view(self, layer: str, name: str, query: str) -> None:
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(layer, name)} AS {query}")
 
     # -- load register --------------------------------------------------------
     def _register_path(self) -> str:
@@ -303,12 +332,25 @@ class Warehouse:
         self._pending_audit.append((self.run_id, step, layer, table, status, row_count,
                                     error or None, _dt.datetime.now()))
 
+    def audit_versions(self, versions: DataFrame, table: str, step: int | None = None) -> None:
+        """Queue one audit row per file version (with ``data_lines`` and ``bad_lines``) of a bronze load."""
+        bad = F.col("bad_lines") > 0
+        text = F.concat_ws("", "file_path", F.lit(" @ "), F.col("modified_at").cast("string"),
+                           F.when(bad, F.concat(F.lit(": "), "bad_lines", F.lit(" bad lines"))))
+        values = (F.lit(self.run_id), F.lit(step), F.lit("bronze"), F.lit(table),
+                  F.when(bad, "failed").otherwise("loaded"), F.when(bad, 0).otherwise(F.col("data_lines")), text,
+                  F.lit(_dt.datetime.now()))
+        self._pending_version_audit.append(versions.select(
+            *[value.cast(f.dataType).alias(f.name) for value, f in zip(values, AUDIT_SCHEMA.fields)]))
+
     def flush_audit(self) -> None:
         """Append the queued audit rows in one write."""
-        if not self._pending_audit:
-            return
+        frames, self._pending_version_audit = self._pending_version_audit, []
         rows, self._pending_audit = self._pending_audit, []
-        self.spark.createDataFrame(rows, AUDIT_SCHEMA).write.mode("append").parquet(self._audit_path())
+        if rows:
+            frames.append(self.spark.createDataFrame(rows, AUDIT_SCHEMA))
+        if frames:
+            reduce(DataFrame.unionByName, frames).write.mode("append").parquet(self._audit_path())
 
     def audit_log(self) -> DataFrame:
         """Every audit row written by this warehouse's runs."""

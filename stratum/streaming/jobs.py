@@ -8,16 +8,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..sources.tables import CRM_SALES, FEED_FILES, LOADED_FILES, table_path
+from ..plans.bronze import bronze_load_sql
+from ..sources.schemas import SALES
+from ..sources.tables import CRM_SALES, LANDED_LINES, LOADED_FILES, table_path
 from ..sources.warehouse import Warehouse
 from .daily_sales import daily_sales_table, run_daily_sales, sales_stream
 from .sales_ingest import ingest_sales, ingested_rows, landing_stream
 
 
+STREAMING_SALES_INGEST_SQL = bronze_load_sql(SALES, LANDED_LINES)
+
+
 def streaming_sales_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Stream the delivered sales file versions into bronze exactly once; returns the appended rows."""
+    """Stream landed sales lines into bronze, each new file version once and whole; returns the appended rows."""
     wh = Warehouse.fresh(spark, "stream_ingest", register_base=table_path(root, LOADED_FILES))
-    query = ingest_sales(wh, landing_stream(spark, root, glob=f"{FEED_FILES}.parquet"))
+    query = ingest_sales(wh, landing_stream(spark, f"{table_path(root, LANDED_LINES)}*"))
     query.awaitTermination()
     return ingested_rows(wh)
 

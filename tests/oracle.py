@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ("crm_cust_info", "crm_prd_info", "crm_sales_details", "erp_cust_az12",
-          "erp_loc_a101", "erp_cat_g1v2", "feed_files", "loaded_files")
+          "erp_loc_a101", "erp_cat_g1v2", "feed_files", "loaded_files", "landed_lines")
 
 
 def duck_rows(root: str, sql: str, layers: str | None = None) -> tuple[list[str], list[tuple]]:

@@ -260,8 +260,8 @@ def test_replacing_one_table_keeps_the_base_of_the_others(spark, warehouse, odd)
 def test_a_version_with_only_a_header_is_registered(spark, warehouse):
     warehouse.setup()
     lines = lines_frame(spark, feed_rows("crm/s1/cust_info.csv", T0, [HEADER]))
-    assert len(B.load_feed(warehouse, lines, CUSTOMERS).loaded_versions) == 1
-    assert B.load_feed(warehouse, lines, CUSTOMERS).loaded_versions == []
+    assert B.load_feed(warehouse, lines, CUSTOMERS).versions.count() == 1
+    assert B.load_feed(warehouse, lines, CUSTOMERS).versions.count() == 0
 
 
 def test_only_one_carriage_return_is_dropped(spark):

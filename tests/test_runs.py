@@ -2,7 +2,11 @@
 
 from collections import Counter
 
+import pytest
+from pyspark.sql import functions as F
+
 from stratum.plans import bronze, checks, runs
+from stratum.plans.gold import FACT_COLUMNS
 
 from .oracle import duck_rows
 
@@ -39,7 +43,7 @@ def test_audit_log_covers_every_step(spark, odd):
     assert len(feeds) == 6
 
 
-def test_stored_fact_prunes_months(spark, odd, capsys):
+def test_published_fact_skips_older_sales(spark, odd, capsys):
     from stratum.plans import pipeline as P
     from stratum.plans.layers import silver_tables
 
@@ -49,7 +53,7 @@ def test_stored_fact_prunes_months(spark, odd, capsys):
     capsys.readouterr()
     shipped.explain()
     plan = capsys.readouterr().out
-    assert "PartitionFilters: [isnotnull(ship_month" in plan
+    assert "GreaterThanOrEqual(shipping_date,2024-03-15)" in plan
     lazy = runs.sales_shipped_since(spark, odd, cutoff="2024-03-15")
     assert sorted(map(tuple, shipped.collect()), key=str) == sorted(map(tuple, lazy.collect()), key=str)
 
@@ -61,6 +65,12 @@ def test_second_publish_replaces_the_partitioned_fact(spark, odd):
     wh = runs.warehouse_over(spark, odd, "republish")
     silver = silver_tables(spark, odd)
     first = dict(P.publish_gold(wh, silver))
+    keys = wh.read("gold", "dim_products").select("product_key").collect()
+    with pytest.raises(P.LayerRunError):
+        P.publish_gold(wh, silver | {"crm_sales_details": silver["crm_sales_details"].withColumn("sls_ord_num", F.raise_error(F.lit("no")))})
+    assert wh.read("gold", "fact_sales").columns == list(FACT_COLUMNS)
+    assert wh.read("gold", "fact_sales").count() == first["fact_sales"]
+    assert wh.read("gold", "dim_products").select("product_key").collect() == keys
     second = dict(P.publish_gold(wh, silver))
     assert first == second
-    assert P.read_gold(wh, "fact_sales").count() == first["fact_sales"]
+    assert wh.read("gold", "fact_sales").count() == first["fact_sales"]

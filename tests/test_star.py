@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from stratum.plans import checks
+from stratum.plans import checks, customers
 from stratum.plans.gold import build_star
 from stratum.plans.layers import silver_from_raw, star_schema
 from stratum.sources.schemas import FEEDS
@@ -84,6 +84,35 @@ def test_previews_and_measure_check(spark, raw, tmp_path):
     assert checks.sales_preview(spark, root, n=2).count() == 2
 
 
+def test_profile_and_catalog_checks(spark, raw, tmp_path):
+    for name, table in raw.items():
+        (table.limit(0) if name == "erp_loc_a101" else table).write.parquet(f"{tmp_path}/{name}.parquet")
+    profile = {(r[0], r[1]): tuple(r)[2:] for r in checks.column_profile(spark, str(tmp_path)).collect()}
+    assert len(profile) == 32
+    assert profile["crm_cust_info", "cst_id"] == (4, 1, None, 2, "1", "2", None)
+    assert profile["crm_cust_info", "cst_firstname"] == (4, 0, 0, 4, " Ann ", "No", 5)
+    assert profile["crm_sales_details", "sls_order_dt"] == (3, 0, None, 3, "0", "20240105", None)
+    assert profile["erp_cust_az12", "bdate"] == (2, 0, None, 2, "1980-05-05", "2050-01-01", None)
+    assert profile["erp_loc_a101", "cntry"] == (0, 0, 0, 0, None, None, None)
+    found = {r.check_name: (r.failing_rows, r.total_rows, r.passed) for r in checks.gold_catalog_checks(spark, str(tmp_path)).collect()}
+    assert found == {
+        "repeated_customer_id": (0, 2, True), "repeated_product_number": (0, 2, True), "missing_category": (1, 2, False),
+        "missing_product_key": (1, 3, False), "missing_customer_key": (1, 3, False), "missing_order_date": (2, 3, False),
+        "shipped_before_ordered": (0, 3, True), "amount_mismatch": (1, 3, False), "multiplied_lines": (0, 3, True)}
+
+
+def test_repurchase_scores(spark, sf01):
+    scores = customers.repurchase_scores(spark, sf01).toPandas()
+    again = scores["ordered_again"]
+
+    def right_pairs(column):
+        ranks = scores[column].rank()
+        return (ranks[again].sum() - again.sum() * (again.sum() + 1) / 2) / (again.sum() * (~again).sum())
+
+    assert right_pairs("score") >= right_pairs("orders_before") - 0.03
+    assert abs(scores["score"].mean() - again.mean()) < 0.1
+
+
 def test_dense_keys_are_one_to_n(spark, sf01):
     star = star_schema(spark, sf01, AS_OF)
     for df, key in ((star.dim_customers, "customer_key"), (star.dim_products, "product_key")):

@@ -21,26 +21,34 @@ def _land(spark, folder, name, rows):
                                 "line string").coalesce(1).write.parquet(os.path.join(folder, name))
 
 
-def test_ingest_restart_loads_each_version_once(spark, tmp_path):
-    landing = str(tmp_path / "landing")
+def _version(path, modified, *lines):
+    size = sum(len(line.encode()) + 1 for line in (HEADER, *lines)) - 1  # the last newline is missing
+    return [(path, size, modified, i + 1, line) for i, line in enumerate((HEADER, *lines))]
+
+
+def test_versions_in_pieces_load_once_and_whole(spark, tmp_path):
+    landing, checkpoint = str(tmp_path / "landing"), str(tmp_path / "ckpt")
     os.makedirs(landing)
     wh = Warehouse(spark, str(tmp_path / "wh"), prefix="si_")
-    checkpoint = str(tmp_path / "ckpt")
-    # Made-up sales file versions for the test: one good, one repeated, one bad.
-    v1 = [("crm/s1/sales_details.csv", 10, T0, 1, HEADER),
-          ("crm/s1/sales_details.csv", 10, T0, 2, "SO1,P1,7,20251101,20251103,20251110,20,2,10\r"),
-          ("crm/s1/sales_details.csv", 10, T0, 3, "SO1,P2,7,20251101,20251103,20251110,5,1,5\r")]
-    _land(spark, landing, "batch1", v1)
-    ingest_sales(wh, landing_stream(spark, landing, glob="*.parquet"), checkpoint).awaitTermination()
-    assert ingested_rows(wh).count() == 2
-    # The same version listed again plus a bad one arrive after a restart.
-    bad = [("crm/s2/sales_details.csv", 11, T1, 1, HEADER),
-           ("crm/s2/sales_details.csv", 11, T1, 2, "SO2,P1,x,20251101,20251103,20251110,20,2,10")]
-    _land(spark, landing, "batch2", v1 + bad)
-    ingest_sales(wh, landing_stream(spark, landing, glob="*.parquet"), checkpoint).awaitTermination()
-    assert ingested_rows(wh).count() == 2
+    # Made-up sales files for the test: a good one with a repeated line, a bad one, one with only a header.
+    line = "SO1,P1,7,20251101,20251103,20251110,20,2,10"
+    good = _version("crm/s1/sales_details.csv", T0, line + "\r", line, line)
+    bad = _version("crm/s2/sales_details.csv", T1, line, "SO2,Pé,x,20251101,20251103,20251110,20,2,10", line)
+    header = _version("crm/s3/sales_details.csv", T1)
+    other = _version("crm/s3/open_sales_details.csv", T1, line)
+
+    def arrive(name, rows):
+        _land(spark, landing, name, rows)
+        ingest_sales(wh, landing_stream(spark, landing), checkpoint).awaitTermination()
+        return ingested_rows(wh).count(), wh.register().where("loaded_at is not null").count()
+
+    assert arrive("a", other) == (0, 0)
+    assert arrive("b", good[2:] + bad[:2]) == (0, 0)
+    assert arrive("c", good[2:3] + good[:2] + header) == (3, 2)
+    assert arrive("d", good + bad[2:]) == (3, 2)
+    assert arrive("e", bad) == (3, 2)
     quarantined = spark.read.parquet(f"{wh.root}/ops/quarantine_stream").collect()
-    assert [r.reason for r in quarantined] == ["not_integer"]
+    assert [(r.line_no, r.reason) for r in quarantined] == [(3, "not_integer")]
 
 
 def test_daily_sales_counts_late_lines_once(spark, tmp_path, odd):
