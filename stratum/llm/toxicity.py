@@ -5,8 +5,9 @@ target (who is addressed), negation and reported speech.  Together they turn the
 clause into one pattern, and the pattern has a weight.  A text's score combines
 the weights of all its matched clauses.
 
-Insults are learnt from labelled texts, as whole words or as stems with any
-ending.  The pattern weights are learnt from the same texts, starting from the
+Insults are learnt from labelled texts: as whole words, as stems with any
+ending, or as stems that count once a text has them with two different endings.
+The pattern weights are learnt from the same texts, starting from the
 priors below.
 """
 
@@ -43,19 +44,22 @@ PRIOR_CLAUSES = 2
 
 @dataclass
 class Grammar:
-    """Learnt insults (``stem*`` stands for any ending) and the chance of toxicity per clause pattern."""
+    """Learnt insults and the chance of toxicity per clause pattern.
+
+    ``stem*`` stands for any ending, ``stem**`` for two or more different endings in one text.
+    """
 
     insults: tuple[str, ...]
     weights: dict[str, float]
 
 
 def automaton(insults: tuple[str, ...]) -> ahocorasick.Automaton:
-    """Finds where an insult or a threat may begin."""
+    """Finds where an insult or a threat may begin; each entry knows how many endings it takes."""
     found = ahocorasick.Automaton()
     for kind, stems in (("threat", THREATS), ("insult", insults)):
-        for stem in stems:
+        for stem in sorted(stems, key=len, reverse=True):
             plain = stem.rstrip("*")
-            found.add_word(plain, (kind, len(plain), stem.endswith("*")))
+            found.add_word(plain, (kind, plain, len(stem) - len(plain)))
     found.make_automaton()
     return found
 
@@ -76,10 +80,17 @@ def clause_pattern(words: list[str], core: str) -> str:
 def matched_clauses(text: str, found: ahocorasick.Automaton) -> list[str]:
     """The pattern of every clause with an insult or a threat, in order."""
     text = text.lower()
+    hits, endings = [], defaultdict(set)
+    for last, (kind, stem, least) in found.iter(text):
+        start, end = last - len(stem) + 1, last + 1
+        if start and text[start - 1].isalpha() or not least and text[end:end + 1].isalpha():
+            continue
+        hits.append((start, end, kind, stem, least))
+        if least > 1:
+            endings[stem].add(WORD.match(text, start).group())
     patterns, clause_end = [], -1
-    for last, (kind, length, open_end) in found.iter(text):
-        start, end = last - length + 1, last + 1
-        if start < clause_end or start and text[start - 1].isalpha() or not open_end and text[end:end + 1].isalpha():
+    for start, end, kind, stem, least in hits:
+        if start < clause_end or least > 1 and len(endings[stem]) < least:
             continue
         breaks = (text.rfind(mark, 0, start) for mark in ".!?;:,\n")
         stop = CLAUSE_END.search(text, end)
@@ -101,11 +112,17 @@ def text_score(patterns: list[str], weights: dict[str, float]) -> float:
 
 
 def word_forms(word: str) -> list[str]:
-    """The word itself, and its stems of four to seven letters."""
-    return [word, *(f"{word[:n]}*" for n in range(4, min(len(word), 8)))]
+    """The word itself, and its stems of four to seven letters with any ending and with several endings."""
+    return [word, *(f"{word[:n]}{mark}" for n in range(4, min(len(word), 8)) for mark in ("*", "**"))]
 
 
-def learn_insults(texts: list[str], y: np.ndarray, precision: float = 0.97) -> tuple[str, ...]:
+def text_forms(words: set[str]) -> set[str]:
+    """All forms of a text's words; a stem with several endings must have two of them there."""
+    counts = Counter(form for word in words for form in word_forms(word))
+    return {form for form, count in counts.items() if count > 1 or not form.endswith("**")}
+
+
+def learn_insults(texts: list[str], y: np.ndarray, precision: float = 0.9) -> tuple[str, ...]:
     """The words and stems that mark toxic texts.
 
     Of all texts with such a form the share ``precision`` or more is toxic, and
@@ -114,18 +131,18 @@ def learn_insults(texts: list[str], y: np.ndarray, precision: float = 0.97) -> t
     frequent forms are picked first.  A longer or shorter form of a picked one
     must reach the number with the places that the picked one doesn't explain.
     """
-    bags = [set(WORD.findall(text.lower())) for text in texts]
-    toxic = Counter(form for bag, label in zip(bags, y) if label for word in bag for form in word_forms(word))
-    clean = Counter(form for bag, label in zip(bags, y) if not label
-                    for form in {form for word in bag for form in word_forms(word) if form in toxic})
+    toxic, clean = Counter(), Counter()
+    for text, label in zip(texts, y):
+        (toxic if label else clean).update(text_forms(set(WORD.findall(text.lower()))))
     rate = (np.sum(y) + 1) / (len(y) + 2)
     least = max(3, int(np.ceil(np.log(len(toxic) + 1) / -np.log(rate))))
     candidates = {form for form, count in toxic.items() if count >= least and count >= precision * (count + clean[form])}
     places = defaultdict(set)
     for text, label in zip(texts, y):
         words = WORD.findall(text.lower()) if label else []
+        there = candidates & text_forms(set(words))
         for before, word in zip(["", *words], words):
-            for form in candidates.intersection(word_forms(word)):
+            for form in there.intersection(word_forms(word)):
                 places[form].add((before, word))
     left = {form: found for form, found in places.items() if len({before for before, _ in found}) >= least}
     picked = []

@@ -92,3 +92,15 @@ def test_trees_keep_their_monotonic_constraints():
     steps = np.column_stack([np.repeat([0.2, 0.8], 200), np.tile(np.linspace(0, 1, 200), 2)])
     scores = trees.predict(steps).reshape(2, 200)
     assert (np.diff(scores, axis=1) <= 1e-12).all() and scores[1].min() > scores[0].max()
+
+
+def test_a_stem_can_need_two_endings():
+    # Made-up words for the test: "grumf" with several endings marks toxic texts, with one ending it is harmless.
+    endings = "ak el im or us yn ev ib".split()
+    toxic = [f"w{a}x grumf{a} and v{b}x grumf{b} here" for a in endings for b in endings if a < b]
+    clean = [f"the grumf{a} of {b}{b} is plain" for a in endings for b in endings] * 3
+    grammar = toxicity.fit(toxic + clean, np.array([1] * len(toxic) + [0] * len(clean)))
+    assert any(insult.endswith("**") for insult in grammar.insults)
+    found = toxicity.automaton(grammar.insults)
+    assert toxicity.matched_clauses("A grumfak, then grumfus.", found) == ["insult", "insult"]
+    assert toxicity.matched_clauses("A grumfak, then grumfak.", found) == []
