@@ -19,46 +19,35 @@ ship_by_value(__name__)
 SEASON = 12
 
 
-def fit_forecast(months: pd.Series, values: pd.Series, horizon: int) -> tuple[list, list, str]:
-    """Forecast ``horizon`` months after the last month of a monthly series.
+def fit_forecast(months: pd.Series, values: pd.Series, horizon: int, last=None) -> tuple[list, list, str]:
+    """Forecast ``horizon`` months after ``last``, or after the last month of a monthly series.
 
-    Least squares on a linear trend plus month-of-year effects when two full
-    seasons are present, a linear trend with three or more points, else the
-    last value.  Missing months inside the range count as zero revenue.
+    Least squares on a linear trend plus month-of-year effects.  A short series
+    leaves several solutions; the one with the smallest effects around the mean
+    is taken, so a single month forecasts itself.  Missing months count as zero.
     """
     idx = pd.PeriodIndex(pd.to_datetime(months), freq="M")
     series = pd.Series(values.to_numpy(dtype=float), index=idx).groupby(level=0).sum()
-    full = pd.period_range(series.index.min(), series.index.max(), freq="M")
-    y = series.reindex(full, fill_value=0.0).to_numpy()
-    t = np.arange(len(y), dtype=float)
-    future_t = np.arange(len(y), len(y) + horizon, dtype=float)
+    full = pd.period_range(series.index.min(), series.index.max() if last is None else pd.Period(last, freq="M"), freq="M")
     future = pd.period_range(full[-1] + 1, periods=horizon, freq="M")
-    if len(y) >= 2 * SEASON:
-        def design(tt, periods):
-            cols = [np.ones_like(tt), tt]
-            for m in range(1, SEASON):
-                cols.append(np.array([1.0 if p.month == m + 1 else 0.0 for p in periods]))
-            return np.column_stack(cols)
-        coef, *_ = np.linalg.lstsq(design(t, full), y, rcond=None)
-        pred = design(future_t, future) @ coef
-        method = "trend_seasonal"
-    elif len(y) >= 3:
-        coef = np.polyfit(t, y, 1)
-        pred = np.polyval(coef, future_t)
-        method = "trend"
-    else:
-        pred = np.repeat(y[-1], horizon)
-        method = "last_value"
-    return [p.to_timestamp().date() for p in future], [float(v) for v in pred], method
-
-
-def forecast_by_group(history: DataFrame, group: str, month: str, value: str, horizon: int) -> DataFrame:
-    """(group, month, forecast, method, history_months) for ``horizon`` future months per group."""
+    y = series.reindex(full, fill_value=0.0).to_numpy()
+
+    def design(periods: pd.PeriodIndex) -> np.ndarray:
+        steps = np.array([(p - full[0]).n for p in periods], dtype=float)
+        return np.column_stack([np.ones(len(periods)), steps, *(periods.month == m for m in range(2, SEASON + 1))])
+
+    effects, *_ = np.linalg.lstsq(design(full), y - y.mean(), rcond=None)
+    predicted = y.mean() + design(future) @ effects
+    return [p.to_timestamp().date() for p in future], [float(v) for v in predicted], "trend_seasonal"
+
+
+def forecast_by_group(history: DataFrame, group: str, month: str, value: str, horizon: int, last=None) -> DataFrame:
+    """(group, month, forecast, method, history_months) for ``horizon`` months per group after ``last``, a
+    date in the last month of all histories, or after each group's own last month."""
     def per_group(pdf: pd.DataFrame) -> pd.DataFrame:
-        months, preds, method = fit_forecast(pdf[month], pdf[value], horizon)
-        n = len(pd.period_range(pd.to_datetime(pdf[month]).min(), pd.to_datetime(pdf[month]).max(), freq="M"))
-        return pd.DataFrame({group: pdf[group].iloc[0], "month": months, "forecast_sales": preds,
-                             "method": method, "history_months": n})
+        months, preds, method = fit_forecast(pdf[month], pdf[value], horizon, last)
+        return pd.DataFrame({group: pdf[group].iloc[0], "month": months, "forecast_sales": preds, "method": method,
+                             "history_months": (pd.Period(months[0], freq="M") - pd.Period(pdf[month].min(), freq="M")).n})
 
     schema = f"{group} string, month date, forecast_sales double, method string, history_months int"
     return history.select(group, month, value).groupBy(group).applyInPandas(per_group, schema)

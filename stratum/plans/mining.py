@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from ..functions.calendar import as_date, month_start
 from ..operators.baskets import frequent_pairs
 from ..operators.clustering import kmeans_segments
 from ..operators.forecast import forecast_by_group
+from ..session import stage_path
 from ..sources.tables import CRM_SALES, read_table
 from . import gold as G
 from . import silver as S
@@ -46,11 +49,14 @@ def customer_behaviour(spark: SparkSession, root: str, as_of: str = AS_OF) -> Da
                       F.col("frequency").cast("bigint"), F.col("monetary").cast("bigint"))
 
 
-def customer_kmeans_segments(spark: SparkSession, root: str, k: int = 4, seed: int = 7) -> DataFrame:
-    """k behaviour segments by recency, log frequency and log spend (standardized)."""
-    behaviour = customer_behaviour(spark, root)
-    return kmeans_segments(behaviour, ["recency_days", "frequency", "monetary"], k=k, seed=seed,
-                           log_columns=["frequency", "monetary"])
+def customer_kmeans_segments(spark: SparkSession, root: str, k: int = 4, seed: int = 7, max_iter: int = 40) -> DataFrame:
+    """k behaviour segments by recency, log frequency and log spend (standardized).  The clustering stops
+    when no centre moves, or after ``max_iter`` steps."""
+    # Scaling and every step of the clustering read the customers again, so they are stored once.
+    path = stage_path(spark, "customer-behaviour")
+    customer_behaviour(spark, root).write.parquet(path)
+    return kmeans_segments(spark.read.parquet(path), ["recency_days", "frequency", "monetary"], k=k, seed=seed,
+                           log_columns=["frequency", "monetary"], max_iter=max_iter)
 
 
 def monthly_category_revenue(spark: SparkSession, root: str) -> DataFrame:
@@ -65,10 +71,12 @@ def monthly_category_revenue(spark: SparkSession, root: str) -> DataFrame:
                   .agg(F.coalesce(F.sum("sls_sales"), F.lit(0)).cast("double").alias("revenue")))
 
 
-def monthly_sales_forecast(spark: SparkSession, root: str, horizon: int = 3) -> DataFrame:
-    """Next ``horizon`` months of revenue per category (trend plus month-of-year season)."""
-    history = monthly_category_revenue(spark, root)
-    return forecast_by_group(history, "category", "month", "revenue", horizon)
+def monthly_sales_forecast(spark: SparkSession, root: str, horizon: int = 3, as_of: str = AS_OF) -> DataFrame:
+    """Revenue per category in the ``horizon`` months from that of ``as_of`` on (trend plus month-of-year
+    season), learnt from the months before it."""
+    start = dt.date.fromisoformat(as_of).replace(day=1)
+    history = monthly_category_revenue(spark, root).where(F.col("month") < F.lit(start))
+    return forecast_by_group(history, "category", "month", "revenue", horizon, last=start - dt.timedelta(days=1))
 
 
 # Reference SQL (DuckDB): pairs by a self-join of distinct (order, product) rows.

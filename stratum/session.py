@@ -64,7 +64,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
     Uses the cluster's ``spark.checkpoint.dir`` (or a directory already set on
     the context).  Only when neither is set, as in local tests, a folder under
-    the warehouse directory is set on the context.
+    the warehouse directory is set on the context; executors on other machines
+    couldn't read it if it were on a local disk, so a cluster must name one then.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -72,6 +73,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return _strip_slash(current)
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local") and warehouse_dir(spark).startswith("file:"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         configured = f"{warehouse_dir(spark)}/_stratum_checkpoints"
     sc.setCheckpointDir(configured)
     return _strip_slash(sc.getCheckpointDir() or configured)

@@ -9,6 +9,7 @@ import pandas as pd
 from stratum.operators.baskets import frequent_pairs
 from stratum.operators.clustering import kmeans_segments
 from stratum.operators.forecast import fit_forecast, forecast_by_group
+from stratum.plans import mining
 
 
 def test_frequent_pairs_match_brute_force(spark):
@@ -70,3 +71,20 @@ def test_forecast_held_out_beats_flat_mean(spark):
     assert model_err < naive_err / 5
     assert [r.month for r in out] == list(months[57:].date)
     assert {r.history_months for r in out} == {57}
+
+
+def test_short_histories_use_the_same_method():
+    one = fit_forecast(pd.Series([dt.date(2025, 3, 1)]), pd.Series([70.0]), 2)
+    assert one[0] == [dt.date(2025, 4, 1), dt.date(2025, 5, 1)] and np.allclose(one[1], 70)
+    months = pd.Series(pd.date_range("2025-01-01", periods=6, freq="MS"))
+    assert np.allclose(fit_forecast(months, pd.Series(np.full(6, 5.0)), 3)[1], 5)
+    assert fit_forecast(months, pd.Series(np.full(6, 5.0)), 1, last=dt.date(2025, 8, 31))[0] == [dt.date(2025, 9, 1)]
+
+
+def test_forecast_and_segments_of_a_folder(spark, odd):
+    forecast = mining.monthly_sales_forecast(spark, odd).collect()
+    assert {r.month for r in forecast} == {dt.date(2026, m, 1) for m in (1, 2, 3)}
+    assert len(forecast) == 3 * len({r.category for r in forecast})
+    segments = mining.customer_kmeans_segments(spark, odd).collect()
+    assert {r.segment for r in segments} == {0, 1, 2, 3}
+    assert len(segments) == len({r.customer_id for r in segments}) == mining.customer_behaviour(spark, odd).count()
