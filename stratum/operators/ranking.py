@@ -65,17 +65,3 @@ def global_positions(df: DataFrame, order: Sequence[Column], weight: str | None
         out = out.withColumn(total or "total", F.col("_w_total"))
     drop = [_POS, _PART, "_row_base"] + (["_w_base", "_w_total"] if weight is not None else [])
     return out.drop(*drop)
-
-
-def count_strictly_before(df: DataFrame, value: str, descending: bool = False,
-                          name: str = "worse") -> DataFrame:
-    """For every distinct ``value``: how many rows of ``df`` come strictly before it.
-
-    Returns (value, name, total).  Rows are first counted per value, so the
-    ordered pass sees one row per distinct value.
-    """
-    counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
-    order = [F.col(value).desc()] if descending else [F.col(value).asc()]
-    ranked = global_positions(counts, order, weight="_n", position="_p", before=name, total="_total")
-    return ranked.select(value, F.col(name).cast("bigint").alias(name),
-                         F.col("_total").cast("bigint").alias("total"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stratum.operators.history import close_validity, latest_per_key
 from stratum.operators.keys import dense_key, row_number_key
-from stratum.operators.ranking import count_strictly_before, global_positions
+from stratum.operators.ranking import global_positions
 from stratum.plans.silver import newest_customer_rows
 
 
@@ -63,10 +63,9 @@ def test_global_positions_running_sums(spark):
     assert {r.total for r in out} == {acc}
 
 
-def test_count_strictly_before(spark):
+def test_rows_strictly_before_a_value(spark):
     vals = [5, 3, 3, 9, 1, 5, 5]
-    df = spark.createDataFrame([(v,) for v in vals], "v int")
-    got = {r.v: (r.worse, r.total) for r in count_strictly_before(df, "v").collect()}
-    assert got == {v: (sum(1 for x in vals if x < v), len(vals)) for v in set(vals)}
-    got_desc = {r.v: r.worse for r in count_strictly_before(df, "v", descending=True).collect()}
-    assert got_desc == {v: sum(1 for x in vals if x > v) for v in set(vals)}
+    counts = spark.createDataFrame([(v,) for v in vals], "v int").groupBy("v").agg(F.count("*").alias("n"))
+    for order, earlier in ((F.col("v").asc(), lambda x, v: x < v), (F.col("v").desc(), lambda x, v: x > v)):
+        got = {r.v: (r.worse, r.total) for r in global_positions(counts, [order], weight="n", before="worse", total="total").collect()}
+        assert got == {v: (sum(earlier(x, v) for x in vals), len(vals)) for v in set(vals)}
