@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from stratum.llm import packing
 from stratum.llm.packing import WINDOW, pack, pack_documents
 from stratum.llm.token_counts import cached_counts, count_tokens
 from stratum.llm.tokens import load_tokenizer, tokenizer_folder, tokenizer_version
@@ -60,3 +61,19 @@ def test_neighbours_share_sequences():
     for document, _, _, sequence, _ in pack(ids, np.arange(len(ids))):
         together.setdefault(sequence, []).append(document % 5)
     assert np.mean([len(set(topics)) == 1 for topics in together.values()]) > 0.7
+
+
+def test_related_documents_meet_in_one_of_many_shards(documents, monkeypatch):
+    # Made up: 16 topics with words of their own beside common ones, and 200 copies of one text.
+    rng = np.random.default_rng(5)
+    tokenizer = load_tokenizer(tokenizer_folder())
+    words = [word for word in (tokenizer.decode([i]) for i in range(5000, 20000)) if word[0] == " " and word[1:].isalpha()][:17 * 40]
+    rows = [(i, "".join(words[w + (i % 16 * 40 if w < 40 else 600)] for w in rng.integers(0, 80, size=100))) for i in range(800)]
+    rows += [(i, "the same text " * 80) for i in range(800, 1000)]
+    monkeypatch.setattr(packing, "SHARD_BYTES", sum(len(text) for _, text in rows) // 16)
+    pieces = pack_documents(documents(rows), tokenizer_folder()).toPandas()
+    assert sorted(pieces.doc_id.unique()) == list(range(1000)) and pieces.length.sum() == pieces.drop_duplicates("doc_id").doc_tokens.sum()
+    shard = (pieces.sequence_id // 2**32).groupby(pieces.doc_id).first().to_numpy()
+    assert len(set(shard)) > 8 and np.bincount(shard).max() < 200
+    same = [np.mean(shard[topic:800:16, None] == shard[None, topic:800:16]) for topic in range(16)]
+    assert np.mean(same) > 0.7
