@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from stratum.session import stage_path
 
-from .tokens import load_tokenizer, tokenizer_folder, tokenizer_version
+from .tokens import encode, tokenizer_folder, tokenizer_version
 
 CACHE = "digest string, n_tokens long, tokenizer string"
 LIMIT = 512
@@ -44,9 +44,8 @@ def count_tokens(documents: DataFrame, cache: str, folder: str) -> DataFrame:
               .join(cached_counts(spark, cache, version), "digest", "left_anti").withColumnRenamed("digest", "missing"))
 
     def encoded(batches):
-        tokenizer = load_tokenizer(folder)
         for batch in batches:
-            counts = [len(tokenizer.encode_to_numpy(text.as_py(), allowed_special="all")) for text in batch.column("text")]
+            counts = [len(encode(text.as_py(), folder)) for text in batch.column("text")]
             yield pa.RecordBatch.from_arrays([batch.column("digest"), pa.array(counts, pa.int64())], names=["digest", "n_tokens"])
 
     (texts.join(misses, F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.col("digest") == F.col("missing")))

@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import base64
 import os
+from functools import cache
 from hashlib import sha256
 
+import numpy as np
 import tiktoken
+from tokenizers import Tokenizer
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
+FULL_TOKENIZER = "byte_bpe_50k.json"
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 
@@ -37,3 +41,21 @@ def load_tokenizer(folder: str) -> tiktoken.Encoding:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
         known[path] = tiktoken.Encoding(path, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL_TOKENS)
     return known[path]
+
+
+@cache
+def full_tokenizer(folder: str) -> Tokenizer:
+    """The same vocabulary in its own library, which is slower but takes every text."""
+    return Tokenizer.from_file(os.path.join(folder, FULL_TOKENIZER))
+
+
+def encode(text: str, folder: str) -> np.ndarray:
+    """The tokens of a whole text.
+
+    The fast library fails on very long runs of white space, about a million
+    characters; such texts go to the vocabulary's own library.
+    """
+    try:
+        return load_tokenizer(folder).encode_to_numpy(text, allowed_special="all")
+    except ValueError:
+        return np.array(full_tokenizer(folder).encode(text, add_special_tokens=False).ids, dtype=np.uint32)

@@ -77,3 +77,14 @@ def test_related_documents_meet_in_one_of_many_shards(documents, monkeypatch):
     assert len(set(shard)) > 8 and np.bincount(shard).max() < 200
     same = [np.mean(shard[topic:800:16, None] == shard[None, topic:800:16]) for topic in range(16)]
     assert np.mean(same) > 0.7
+
+
+def test_a_run_of_over_a_million_spaces(documents, reference):
+    # Made up: too long a run for the fast library.
+    text = "a" + " " * 1_000_001 + "b"
+    expected = len(reference.encode(text, add_special_tokens=False).ids)
+    docs = documents([(1, text), (2, "short")])
+    counted = count_tokens(docs, stage_path(docs.sparkSession, "cache"), tokenizer_folder())
+    assert {r.doc_id: r.n_tokens for r in counted.collect()}[1] == expected
+    pieces = pack_documents(docs, tokenizer_folder(), with_ids=False).where("doc_id = 1").collect()
+    assert sum(p.length for p in pieces) == expected + 1
