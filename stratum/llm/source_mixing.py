@@ -48,9 +48,11 @@ def source_targets(sized: DataFrame) -> DataFrame:
     # If all sources before this one give their most, each unit of weight from here on gets this share.
     left = F.sum("source_size").over(everything) - F.coalesce(F.sum(most).over(before), F.lit(0))
     shared = weighted.withColumn("share", left / F.sum("weight").over(rest))
-    open_share = F.min(F.when(F.col("share") * F.col("weight") <= most, F.struct(most / F.col("weight"), "share"))).over(everything)
+    # Of sources with equal size for their weight, the first in order has the largest share.
+    below = F.col("share") * F.col("weight") <= most
+    open_share = F.min(F.when(below, F.struct(most / F.col("weight"), (-F.col("share")).alias("minus_share")))).over(everything)
     return shared.select("source", "source_size",
-                         F.least(most.cast("double"), open_share["share"] * F.col("weight")).alias("target"))
+                         F.least(most.cast("double"), -open_share["minus_share"] * F.col("weight")).alias("target"))
 
 
 def finish_times(sized: DataFrame) -> DataFrame:

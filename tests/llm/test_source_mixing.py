@@ -19,7 +19,8 @@ def expected_targets(sizes):
     return target
 
 
-@pytest.mark.parametrize("counts", [{"a": 900, "b": 300, "c": 30, "d": 300, None: 20}, {"a": 50}, {"é": 400, "z": 1, "B": 2}])
+@pytest.mark.parametrize("counts", [{"a": 900, "b": 300, "c": 30, "d": 300, None: 20}, {"a": 50}, {"é": 400, "z": 1, "B": 2},
+                                    dict.fromkeys("abcdef", 100), {"a": 100, "b": 200, "c": 300}])
 def test_sources_come_near_their_targets(documents, counts):
     rows = [(k * 10000 + i, " ".join(["w"] * (i % 5 + 1)), name) for k, (name, n) in enumerate(counts.items()) for i in range(n)]
     sizes = {name: sum(i % 5 + 1 for i in range(n)) for name, n in counts.items()}
