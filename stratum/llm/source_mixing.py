@@ -72,7 +72,7 @@ def finish_times(sized: DataFrame) -> DataFrame:
     return (placed.withColumn("reached", F.sum("size").over(within))
             .join(starts, F.col("source").eqNullSafe(F.col("of_source")) & (F.col("bin") == F.col("of_bin")))
             .join(targets, F.col("source").eqNullSafe(F.col("target_source")))
-            .select("doc_id", "source", "size", "source_size", "target",
+            .select(*sized.columns, "source_size", "target",
                     F.try_divide(F.col("start") + F.col("reached"), "target").alias("finish")))
 
 
@@ -102,15 +102,15 @@ def last_finish_time(timed: DataFrame) -> float:
     return last if last is not None else float(ends[0]) / TIME_BINS * (1 - 1e-15)
 
 
-def mix_sources(documents: DataFrame) -> DataFrame:
+def mix_sources(documents: DataFrame, *keys: str) -> DataFrame:
     """For every document its size in words, its source's size and target, and its passes in the mix.
 
     ``times`` holds the finish time of each pass that the mix takes; sorting by
     it gives the order of the mix.  Null and empty texts have size 0 and are
-    never taken.  A null source is a source of its own.  Other columns are
-    ignored.  Repeated rows are separate documents.
+    never taken.  A null source is a source of its own.  Of other columns only
+    ``keys`` are kept.  Repeated rows are separate documents.
     """
-    sized = staged(documents.select("doc_id", "source", word_count("text").alias("size")), "mix-sizes")
+    sized = staged(documents.select("doc_id", "source", word_count("text").alias("size"), *keys), "mix-sizes")
     timed = staged(finish_times(sized), "mix-times")
     last = last_finish_time(timed)
     times = F.filter(pass_times(), lambda time: (time <= last) & (F.col("size") > 0))
@@ -118,11 +118,14 @@ def mix_sources(documents: DataFrame) -> DataFrame:
 
 
 def mixed_documents(documents: DataFrame) -> DataFrame:
-    """The mix itself: all columns of ``documents``, one row per pass, in the order of finish times."""
-    passes = (mix_sources(documents).where(F.size("times") > 0)
-              .select(F.col("doc_id").alias("mixed_id"), F.explode("times").alias("finish_time")))
-    return (documents.join(passes, F.col("doc_id").eqNullSafe(F.col("mixed_id")))
-            .orderBy("finish_time", "mixed_id").select(documents.columns))
+    """The mix itself: all columns of ``documents``, one row per pass, in the order of finish times.
+
+    Rows are stored with a number each, as a doc_id may be null or stand on several rows.
+    """
+    stored = staged(documents.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")), "mix-rows")
+    passes = (mix_sources(stored.select("row", "document.doc_id", "document.source", "document.text"), "row").where(F.size("times") > 0)
+              .select("row", F.explode("times").alias("finish_time")))
+    return stored.join(passes, "row").orderBy("finish_time", "document.doc_id", "row").select("document.*")
 
 
 def source_mixing(spark: SparkSession, folder: str) -> DataFrame:

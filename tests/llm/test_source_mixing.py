@@ -40,3 +40,10 @@ def test_reruns_agree_and_odd_rows_stay(documents, odd_rows):
     assert mix_sources(docs.limit(0)).count() == 0
     assert mix_sources(documents([(1, None), (2, "")])).collect()[0].times == []
     assert mixed_documents(docs).schema == docs.schema
+
+
+def test_each_row_is_mixed_on_its_own(documents):
+    # One id on many rows, and many rows without an id.
+    docs = documents([(7, f"a{i} b c") for i in range(30)] + [(None, f"d{i} e f") for i in range(30)])
+    mixed = [r.text for r in mixed_documents(docs).collect()]
+    assert len(mixed) == len(set(mixed)) == 60
