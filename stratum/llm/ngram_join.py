@@ -278,13 +278,23 @@ def join_similar(documents: DataFrame) -> DataFrame:
 
 
 def drop_similar(documents: DataFrame) -> DataFrame:
-    """All rows and columns but those of documents that are linked with one of a smaller doc_id.
+    """One row of each group of similar documents, with all columns: that of the smallest doc_id, null last.
 
-    A repeated row stays as often as it is there; a row without a doc_id stays.
+    Rows are told apart by id and text together, as an id may be null or stand on
+    several texts.  Of rows equal in both, any one stays.  Documents without words
+    all stay.
     """
-    joined = join_similar(documents)
-    dropped = joined.where("doc_id != component_id").select("doc_id").distinct()
-    return documents.join(dropped, "doc_id", "left_anti").select(documents.columns)
+    row = F.xxhash64("doc_id", "text")
+    components = join_similar(documents.select(row.alias("doc_id"), "text")).where("n_shingles > 0")
+    components = components.select(F.col("doc_id").alias("row"), "component_id").distinct()
+    rows = documents.select(row.alias("row"), "doc_id").groupBy("row").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+    members = staged(rows.join(components, "row"), "similar-rows")
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row", "copies")).alias("first"))
+    first = staged(first.select("first.row", "first.copies"), "first-rows")
+    others = members.join(first.where("copies = 1"), "row", "left_anti").select(F.col("row").alias("other_row"))
+    repeated = first.where("copies > 1").select(F.col("row").alias("repeated_row"))
+    single = documents.join(others, row == F.col("other_row"), "left_anti")
+    return single.union(documents.join(repeated, row == F.col("repeated_row"), "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def ngram_join(spark: SparkSession, folder: str) -> DataFrame:

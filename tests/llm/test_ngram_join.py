@@ -67,6 +67,14 @@ def test_one_of_each_group_stays_with_all_columns(documents):
     assert kept.schema == docs.schema and sorted(r.doc_id for r in kept.collect()) == [1, 3, 4]
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(documents):
+    # An id on two texts, copies that share an id, and copies without one.
+    first, second, third, fourth = "a b c d e f", "g h i j k l", "m n o p q r", "s t u v w x"
+    rows = [(1, first), (2, first), (2, second), (3, third), (3, third), (None, third), (None, fourth), (None, fourth), (None, ""), (None, "")]
+    kept = [(r.doc_id, r.text) for r in drop_similar(documents(rows)).collect()]
+    assert sorted(kept, key=str) == sorted([(1, first), (2, second), (3, third), (None, fourth), (None, ""), (None, "")], key=str)
+
+
 def test_components_of_a_path_and_a_star(spark):
     edges = [(i + 1, i) for i in range(40)] + [(100, i) for i in range(101, 120)] + [(7, 7)]
     roots = {r.node: r.root for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
