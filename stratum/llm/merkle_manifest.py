@@ -172,7 +172,7 @@ def build_manifest(documents: DataFrame, received: Column | None = None) -> Mani
     """
     leaves = documents.select("source", F.col("doc_id").cast("long").alias("doc_id"), leaf_digest().alias("digest"),
                               (F.lit(None).cast("string") if received is None else received).alias("received"))
-    leaves = global_positions(leaves, [F.asc_nulls_first("source"), F.asc_nulls_first("doc_id"), F.asc("digest"), F.asc("received")])
+    leaves = global_positions(staged(leaves, "leaves"), [F.asc_nulls_first("source"), F.asc_nulls_first("doc_id"), F.asc("digest"), F.asc("received")])
     sources = leaves.groupBy("source").agg(F.min("position").alias("first"), F.count("*").alias("leaves"))
     sources = staged(global_positions(sources, [F.asc("first")], position="tree"), "sources")
     most, count = sources.agg(F.coalesce(F.max("leaves"), F.lit(0)), F.count("*")).first()
