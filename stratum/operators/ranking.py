@@ -28,10 +28,9 @@ _PART = "_stratum_part"
 def _staged_order(df: DataFrame, order: Sequence[Column]) -> DataFrame:
     spark = df.sparkSession
     path = stage_path(spark, "order")
-    (df.orderBy(*order)
-       .withColumn(_POS, F.monotonically_increasing_id())
-       .write.parquet(path))
-    staged = spark.read.parquet(path)
+    ordered = df.orderBy(*order).withColumn(_POS, F.monotonically_increasing_id())
+    ordered.write.parquet(path)
+    staged = spark.read.schema(ordered.schema).parquet(path)  # a result without rows may have no files
     return staged.withColumn(_PART, F.shiftright(F.col(_POS), _ROW_BITS))
 
 

@@ -101,8 +101,9 @@ def stage_checked_lines(wh: Warehouse, feed_files: DataFrame) -> DataFrame:
     folder.
     """
     path = stage_path(wh.spark, "feed-lines")
-    FD.all_checked_lines(feed_files).write.partitionBy("feed").parquet(path)
-    return wh.spark.read.parquet(path)
+    checked = FD.all_checked_lines(feed_files)
+    checked.write.partitionBy("feed").parquet(path)
+    return wh.spark.read.schema(checked.schema).parquet(path)
 
 
 def all_versions(feed_files: DataFrame) -> DataFrame:
@@ -110,70 +111,76 @@ def all_versions(feed_files: DataFrame) -> DataFrame:
     return feed_files.select(FD.feed_of_path("file_path").alias("feed"), *FD.VERSION_COLUMNS).where("feed is not null").distinct()
 
 
-def due_versions(wh: Warehouse, feed_files: DataFrame, checked: DataFrame) -> DataFrame:
-    """Every feed's versions not yet completed, with their numbers of data and bad lines.
+def due_versions(wh: Warehouse, versions: DataFrame, checked: DataFrame) -> DataFrame:
+    """Of ``versions`` (with their ``feed``) those not yet completed, with their numbers of data and bad lines.
 
     ``checked`` holds the checked lines with their ``feed`` (see
     :func:`stage_checked_lines`).  The result is stored, so later register rows
     don't change it.
     """
-    status = (all_versions(feed_files).join(FD.version_status(checked, ("feed",)), ["feed", *FD.VERSION_COLUMNS], "left")
+    status = (versions.join(FD.version_status(checked, ("feed",)), ["feed", *FD.VERSION_COLUMNS], "left")
               .fillna(0, ["data_lines", "bad_lines"]))
     path = stage_path(wh.spark, "due-versions")
-    status.join(completed_versions(wh.register()), list(FD.VERSION_COLUMNS), "left_anti").write.parquet(path)
-    return wh.spark.read.parquet(path)
+    due = status.join(completed_versions(wh.register()), list(FD.VERSION_COLUMNS), "left_anti")
+    due.write.parquet(path)
+    return wh.spark.read.schema(due.schema).parquet(path)
 
 
 def load_feed(wh: Warehouse, feed_files: DataFrame, feed: Feed, step: int | None = None,
-              due: DataFrame | None = None, checked: DataFrame | None = None) -> FeedLoad:
+              due: DataFrame | None = None, checked: DataFrame | None = None, versions: DataFrame | None = None) -> FeedLoad:
     """Append every new good version of ``feed``; record register and audit rows.
 
     The feed fails when any new version has a bad line; its good versions are
     still appended, each into its own partition.  ``due`` and ``checked`` may
-    come from a run over several feeds.
+    come from a run over several feeds; ``versions`` lists the delivered versions,
+    if some may have no lines at all.
     """
-    if checked is None:
-        checked = FD.checked_lines(feed_files, feed).withColumn("feed", F.lit(feed.table))
-    if due is None:
-        due = due_versions(wh, feed_files.where(FD.path_matches(feed)), checked)
-    due = due.where(F.col("feed") == feed.table)
-    good = due.where("bad_lines = 0").select(*FD.VERSION_COLUMNS)
-    total, failed = due.agg(F.count("*"), F.count_if(F.col("bad_lines") > 0)).first()
-    rows = 0
-    if total > failed:
-        wh.record_versions(good, completed=False)
-        mine = checked.where(F.col("feed") == feed.table)
-        rows = wh.write_bronze_versions(feed, FD.parse_good_versions(mine, feed, good))
-        wh.record_versions(good, completed=True)
-    if total:
-        wh.audit_versions(due, feed.table, step)
+    with wh.lease("bronze"):
+        if checked is None:
+            checked = FD.checked_lines(feed_files, feed).withColumn("feed", F.lit(feed.table))
+        if due is None:
+            due = due_versions(wh, all_versions(feed_files.where(FD.path_matches(feed))) if versions is None else versions, checked)
+        due = due.where(F.col("feed") == feed.table)
+        good = due.where("bad_lines = 0").select(*FD.VERSION_COLUMNS)
+        total, failed = due.agg(F.count("*"), F.count_if(F.col("bad_lines") > 0)).first()
+        rows = 0
+        if total > failed:
+            wh.record_versions(good, completed=False)
+            mine = checked.where(F.col("feed") == feed.table)
+            rows = wh.write_bronze_versions(feed, FD.parse_good_versions(mine, feed, good))
+            wh.record_versions(good, completed=True)
+        if total:
+            wh.audit_versions(due, feed.table, step)
     return FeedLoad(feed, FAILED if failed else LOADED, rows, good)
 
 
-def load_bronze(wh: Warehouse, feed_files: DataFrame, raise_on_failure: bool = False) -> DataFrame:
+def load_bronze(wh: Warehouse, feed_files: DataFrame, raise_on_failure: bool = False, versions: DataFrame | None = None) -> DataFrame:
     """Load the six feeds in their fixed order, stopping at the first failed feed.
 
     Returns one row per feed (step, table_name, status, rows_appended).  With
     ``raise_on_failure`` a failed feed raises :class:`FeedLoadError` after the
-    report and audit rows are written.
+    report and audit rows are written.  Of several runs at once, each waits for
+    the one before it and then loads what is still due.
     """
     report = []
     failed = None
-    checked = stage_checked_lines(wh, feed_files)
-    due = due_versions(wh, feed_files, checked)
-    try:
-        for step, feed in enumerate(BRONZE_ORDER, start=1):
-            if failed is not None:
-                report.append((step, feed.table, SKIPPED, 0))
-                wh.audit("bronze", feed.table, SKIPPED, 0, f"after failed feed {failed}", step)
-                continue
-            result = load_feed(wh, feed_files, feed, step, due, checked)
-            report.append((step, feed.table, result.status, result.rows_appended))
-            wh.audit("bronze", feed.table, result.status, result.rows_appended, None, step)
-            if result.status == FAILED:
-                failed = feed.table
-    finally:
-        wh.flush_audit()
+    with wh.lease("bronze"):
+        checked = stage_checked_lines(wh, feed_files)
+        due = due_versions(wh, all_versions(feed_files) if versions is None else versions, checked)
+        try:
+            for step, feed in enumerate(BRONZE_ORDER, start=1):
+                if failed is not None:
+                    report.append((step, feed.table, SKIPPED, 0))
+                    wh.audit("bronze", feed.table, SKIPPED, 0, f"after failed feed {failed}", step)
+                    continue
+                wh.started("bronze", feed.table, step)
+                result = load_feed(wh, feed_files, feed, step, due, checked)
+                report.append((step, feed.table, result.status, result.rows_appended))
+                wh.audit("bronze", feed.table, result.status, result.rows_appended, None, step)
+                if result.status == FAILED:
+                    failed = feed.table
+        finally:
+            wh.flush_audit()
     out = wh.spark.createDataFrame(
         report, "step int, table_name string, status string, rows_appended bigint")
     if failed is not None and raise_on_failure:
@@ -181,65 +188,29 @@ def load_bronze(wh: Warehouse, feed_files: DataFrame, raise_on_failure: bool = F
     return out
 
 
+def due_files(wh: Warehouse, root: str) -> DataFrame:
+    """The files below ``root`` that belong to a feed and whose version isn't loaded, with their ``feed``."""
+    files = FL.list_files(wh.spark, root).withColumn("feed", FD.feed_of_path("file_path")).where("feed is not null")
+    return files.join(completed_versions(wh.register()), list(FD.VERSION_COLUMNS), "left_anti")
+
+
 def load_csv_feed(wh: Warehouse, root: str, feed: Feed, step: int | None = None) -> FeedLoad:
     """Append every new good CSV file version of ``feed`` found under ``root``.
 
-    File versions come from file metadata; only the due files are read, in
-    parallel splits.  A file with a bad line loads nothing and fails the feed.
+    File versions come from file metadata; only the due files are read.  A file with
+    a bad line loads nothing and fails the feed.
     """
-    listing = FL.list_files(wh.spark, root).where(FD.path_matches(feed))
-    due = listing.join(completed_versions(wh.register()), list(FD.VERSION_COLUMNS), "left_anti").collect()
-    if not due:
-        return FeedLoad(feed, LOADED, 0, wh.spark.createDataFrame([], _VERSION_SCHEMA))
-    meta = wh.spark.createDataFrame([(r["escaped"], r["file_path"], r["file_size"], r["modified_at"]) for r in due],
-                                    "_uri string, file_path string, file_size bigint, modified_at timestamp_ntz")
-    rows = FL.read_feed_csv(wh.spark, [r["uri"] for r in due], feed)
-    status = {r["_uri"]: (r["lines"], r["bad"]) for r in
-              rows.groupBy("_uri").agg(F.count(F.lit(1)).alias("lines"), F.count("reason").alias("bad")).collect()}
-    if unknown := set(status) - {r["escaped"] for r in due}:
-        raise ValueError(f"lines were read from files that are not listed: {sorted(unknown)}")
-    good = [r for r in due if status.get(r["escaped"], (0, 0))[1] == 0]
-    appended = 0
-    if good:
-        good_meta = meta.join(wh.spark.createDataFrame([(r["escaped"],) for r in good], "_uri string"), "_uri",
-                              "left_semi")
-        versions = good_meta.select(*FD.VERSION_COLUMNS)
-        wh.record_versions(versions, completed=False)
-        typed = rows.join(F.broadcast(good_meta), "_uri").select(*feed.names, FD.version_id().alias("_version"))
-        appended = wh.write_bronze_versions(feed, typed)
-        wh.record_versions(versions, completed=True)
-    for r in due:
-        lines, bad = status.get(r["escaped"], (0, 0))
-        wh.audit("bronze", feed.table, LOADED if bad == 0 else FAILED, lines if bad == 0 else 0,
-                 f"{r['file_path']} @ {r['modified_at']}" + (f": {bad} bad lines" if bad else ""), step)
-    failed = any(status.get(r["escaped"], (0, 0))[1] for r in due)
-    return FeedLoad(feed, FAILED if failed else LOADED, appended,
-                    wh.spark.createDataFrame([(r["file_path"], r["file_size"], r["modified_at"]) for r in good], _VERSION_SCHEMA))
+    with wh.lease("bronze"):
+        files = FL.manifest(due_files(wh, root).where(F.col("feed") == feed.table))
+        return load_feed(wh, FL.read_lines(files), feed, step, versions=files.select("feed", *FD.VERSION_COLUMNS))
 
 
 def load_bronze_files(wh: Warehouse, root: str, raise_on_failure: bool = False) -> DataFrame:
     """The daily bronze run over CSV files in a landing folder (same rules as
     :func:`load_bronze`)."""
-    report = []
-    failed = None
-    try:
-        for step, feed in enumerate(BRONZE_ORDER, start=1):
-            if failed is not None:
-                report.append((step, feed.table, SKIPPED, 0))
-                wh.audit("bronze", feed.table, SKIPPED, 0, f"after failed feed {failed}", step)
-                continue
-            result = load_csv_feed(wh, root, feed, step)
-            report.append((step, feed.table, result.status, result.rows_appended))
-            wh.audit("bronze", feed.table, result.status, result.rows_appended, None, step)
-            if result.status == FAILED:
-                failed = feed.table
-    finally:
-        wh.flush_audit()
-    out = wh.spark.createDataFrame(
-        report, "step int, table_name string, status string, rows_appended bigint")
-    if failed is not None and raise_on_failure:
-        raise FeedLoadError(f"bronze feed {failed} has a bad file", out)
-    return out
+    with wh.lease("bronze"):
+        files = FL.manifest(due_files(wh, root))
+        return load_bronze(wh, FL.read_lines(files), raise_on_failure, files.select("feed", *FD.VERSION_COLUMNS))
 
 
 def newest_versions(feed_files: DataFrame) -> DataFrame:
@@ -283,6 +254,15 @@ def snapshot_load(wh: Warehouse, feed_files: DataFrame) -> DataFrame:
         report, "step int, table_name string, status string, rows_appended bigint")
 
 
+def snapshot_load_files(wh: Warehouse, root: str) -> DataFrame:
+    """Replace each bronze table with the CSV files now in the landing folder.
+
+    A folder holds one version of every path, so it is the latest snapshot; a
+    file with a bad line contributes no rows, and a feed whose write fails
+    keeps its previous table.
+    """
+    return snapshot_load(wh, FL.read_lines(FL.manifest(FL.list_files(wh.spark, root))))
+
 
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) over feed_files and loaded_files.
@@ -436,36 +416,3 @@ checked AS (SELECT *, (""" + _bad_line_sql(BRONZE_ORDER[0]) + """) AS bad FROM p
 good AS (SELECT file_path, modified_at FROM checked GROUP BY ALL HAVING NOT bool_or(bad))
 SELECT """ + _typed_sql(BRONZE_ORDER[0]) + """ FROM checked JOIN good USING (file_path, modified_at)
 """
-
-
-def snapshot_load_files(wh: Warehouse, root: str) -> DataFrame:
-    """Replace each bronze table with the CSV files now in the landing folder.
-
-    A folder holds one version of every path, so it is the latest snapshot; a
-    file with a bad line contributes no rows, and a feed whose write fails
-    keeps its previous table.
-    """
-    listing = FL.list_files(wh.spark, root)
-    report = []
-    for step, feed in enumerate(BRONZE_ORDER, start=1):
-        try:
-            files = listing.where(FD.path_matches(feed)).collect()
-            if files:
-                rows = FL.read_feed_csv(wh.spark, [r["uri"] for r in files], feed)
-                bad = rows.where(F.col("reason").isNotNull()).select("_uri").distinct()
-                meta = wh.spark.createDataFrame(
-                    [(r["uri"], r["file_path"], r["modified_at"]) for r in files],
-                    "_uri string, file_path string, modified_at timestamp_ntz")
-                good = (rows.join(bad, "_uri", "left_anti").join(F.broadcast(meta), "_uri")
-                            .select(*feed.names, FD.version_id().alias("_version")))
-            else:
-                good = wh.spark.createDataFrame([], feed.schema()).withColumn("_version", F.lit(0).cast("bigint"))
-            n = wh.replace_bronze(feed, good)
-            report.append((step, feed.table, LOADED, n))
-            wh.audit("bronze", feed.table, LOADED, n, "snapshot", step)
-        except Exception as exc:  # the previous table stays readable
-            report.append((step, feed.table, FAILED, 0))
-            wh.audit("bronze", feed.table, FAILED, 0, str(exc), step)
-    wh.flush_audit()
-    return wh.spark.createDataFrame(
-        report, "step int, table_name string, status string, rows_appended bigint")

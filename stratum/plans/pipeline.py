@@ -5,10 +5,10 @@ Each run records one audit row per step in the warehouse's load audit table.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from ..functions.calendar import as_date
 from ..sources.schemas import BRONZE_ORDER, SILVER_ORDER
 from ..sources.warehouse import Warehouse
 from . import bronze as B
@@ -19,7 +19,8 @@ from .layers import silver_from_raw
 
 SILVER_STEP_ORDER = tuple(f.table for f in SILVER_ORDER)
 GOLD_TABLES = ("dim_customers", "dim_products", "fact_sales")
-GOLD_VERSIONS = "gold_versions"
+PUBLICATION = "star"
+COLUMNS = {"dim_customers": G.DIM_CUSTOMER_COLUMNS, "dim_products": G.DIM_PRODUCT_COLUMNS, "fact_sales": G.FACT_COLUMNS}
 
 
 class LayerRunError(RuntimeError):
@@ -41,6 +42,7 @@ def setup_warehouse(wh: Warehouse, source_schemas: dict[str, DataFrame] | None =
 
 def refresh_silver_table(wh: Warehouse, table: str, df: DataFrame, step: int | None = None) -> int:
     """Replace one silver table and audit it; errors are audited and raised."""
+    wh.started("silver", table, step)
     try:
         n = wh.replace("silver", table, df)
     except Exception as exc:
@@ -72,41 +74,34 @@ def publish_gold(wh: Warehouse, silver: dict[str, DataFrame] | None = None,
     """Publish the star schema as lasting views in the gold layer; returns their names and row counts.
 
     The dimensions are stored first, then the fact over the stored dimensions,
-    so all use the same surrogate keys.  The views switch to the new tables only
+    so all use the same surrogate keys.  The views switch to the new rows together
     when all are complete, so a failed run leaves the previous publication.
 
     ``silver`` defaults to the warehouse's silver tables; ``tables`` limits
-    which gold tables are published (the fact needs both dimensions).
+    which gold tables a first publication holds (the fact needs both dimensions).
     """
     if silver is None:
         silver = {t: wh.read("silver", t) for t in SILVER_STEP_ORDER}
-    version = uuid.uuid4().hex
-    views, counts = {}, []
-
-    def store(name: str, columns: tuple[str, ...], build, partition_by: tuple[str, ...] = ()) -> None:
+    needed = GOLD_TABLES if "fact_sales" in tables else tables
+    slot = wh.next_publication("gold", PUBLICATION)
+    if slot and set(needed) != set(GOLD_TABLES):
+        raise ValueError("publish all gold tables, as their keys belong together")
+    build = {
+        "dim_customers": lambda: G.dim_customers(silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"]),
+        "dim_products": lambda: G.dim_products(silver["crm_prd_info"], silver["erp_cat_g1v2"]),
+        "fact_sales": lambda: G.fact_sales(silver["crm_sales_details"], wh.slot_rows("gold", "dim_products", slot),
+                                           wh.slot_rows("gold", "dim_customers", slot)).withColumn(G.SHIP_MONTH, G.ship_month()),
+    }
+    counts = []
+    for name in needed:
+        wh.started("gold", name)
         try:
-            n = wh.replace(GOLD_VERSIONS, f"{name}_{version}", build(), partition_by)
+            counts.append((name, wh.write_slot("gold", name, slot, build[name](), (G.SHIP_MONTH,) if name == "fact_sales" else ())))
         except Exception as exc:
             wh.audit("gold", name, FAILED, None, str(exc))
             wh.flush_audit()
             raise LayerRunError(f"publishing {name} failed: {exc}") from exc
-        views[name] = (wh.qualified(GOLD_VERSIONS, f"{name}_{version}"), columns)
-        counts.append((name, n))
-
-    def stored(name: str) -> DataFrame:
-        return wh.read(GOLD_VERSIONS, f"{name}_{version}")
-
-    if "dim_customers" in tables or "fact_sales" in tables:
-        store("dim_customers", G.DIM_CUSTOMER_COLUMNS,
-              lambda: G.dim_customers(silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"]))
-    if "dim_products" in tables or "fact_sales" in tables:
-        store("dim_products", G.DIM_PRODUCT_COLUMNS, lambda: G.dim_products(silver["crm_prd_info"], silver["erp_cat_g1v2"]))
-    if "fact_sales" in tables:
-        store("fact_sales", G.FACT_COLUMNS,
-              lambda: G.fact_sales(silver["crm_sales_details"], stored("dim_products"), stored("dim_customers"))
-              .withColumn(G.SHIP_MONTH, G.ship_month()), (G.SHIP_MONTH,))
-    wh.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{wh.database('gold')}` LOCATION '{wh.root}/gold.db'")
-    wh.publish_views("gold", views)
+    wh.publish("gold", PUBLICATION, slot, {name: COLUMNS[name] for name in needed})
     for name, n in counts:
         wh.audit("gold", name, LOADED, n)
     wh.flush_audit()
@@ -121,9 +116,10 @@ def load_gold(wh: Warehouse) -> DataFrame:
 
 
 def shipped_since(wh: Warehouse, cutoff: str) -> DataFrame:
-    """Published sales shipped on or after a date.  The fact is stored by shipping month, so the scan
-    skips older files by their smallest and largest shipping dates."""
-    return G.rows_since(wh.read("gold", "fact_sales"), "shipping_date", cutoff)
+    """Published sales shipped on or after a date; the scan leaves out the folders of earlier shipping months."""
+    stored = wh.published_rows("gold", PUBLICATION, "fact_sales")
+    recent = stored.where(F.col(G.SHIP_MONTH) >= F.trunc(as_date(cutoff), "month"))
+    return G.rows_since(recent, "shipping_date", cutoff).select(*G.FACT_COLUMNS)
 
 
 def load_warehouse(wh: Warehouse, feed_files: DataFrame | None = None, as_of: str | None = S.DEFAULT_AS_OF,

@@ -58,7 +58,7 @@ def incremental_file_load(spark: SparkSession, root: str) -> DataFrame:
     wh.replace("ops", "pending_versions", B.pending_versions(feed_files, wh.register()))
     wh.setup()
     checked = B.stage_checked_lines(wh, feed_files)
-    due = B.due_versions(wh, feed_files, checked)
+    due = B.due_versions(wh, B.all_versions(feed_files), checked)
     for feed in BRONZE_ORDER:  # every feed, a failed one does not stop the others
         B.load_feed(wh, feed_files, feed, due=due, checked=checked)
     wh.flush_audit()

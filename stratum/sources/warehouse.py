@@ -1,38 +1,53 @@
-"""The layered warehouse: three namespaces of Parquet tables plus operations tables.
-
-Layout under one root folder (a shared file system or object store):
-
-* ``bronze/<table>/_version=<id>/`` -- raw rows, one partition per loaded file
-  version, so reloading a version overwrites its partition instead of adding
-  its rows twice.  An existing bronze snapshot can be attached as the base the
-  appended versions add to (``bronze_base``), without copying it.
-* ``silver/<table>/v-<stamp>/`` -- every refresh writes a new folder and only
-  then re-points the catalog table, so a failed refresh leaves the previous
-  version readable.
-* ``gold_versions/`` -- every publication is a new table; the views in ``gold``
-  switch to it once it is complete.
+"""The layered warehouse: three namespaces that readers query by name, plus operations tables.
+
+What readers see are views.  The rows lie in tables of their own, in one
+``<layer>_store`` namespace per layer, and every change ends with a single
+statement that defines a view anew.  So readers find the old rows or the new
+ones, also after a stop at any point.
+
+* **bronze**: a view adds up parts: an attached snapshot (``bronze_base``, read
+  where it lies), merged parts, and an open part with one partition per loaded file
+  version, so that loading a version again replaces its rows.  A clean-up merges
+  the open part and small merged ones into a new part.
+* **silver** and other replaced tables: a refresh writes a slot that no view reads, and
+  the view switches to it.  Slots are used again once their rows were replaced more
+  than ``keep_hours`` ago, so there are few copies however often a table is refreshed.
+* **gold**: all tables of a publication have the same slot number, and all views read
+  that number from one more view, so they switch together.
 * ``ops/load_register`` -- file versions whose load started (``loaded_at``
-  NULL) or completed; ``ops/load_audit`` -- one row per load step.
+  NULL) or completed; ``ops/load_audit`` -- what each load step did, or that it has started.
 
-Tables are registered in the session catalog as ``<prefix>bronze.<table>``
-and so on, so they can be queried with SQL.
+No folder is ever deleted.  Rows are freed by overwriting the warehouse's own tables.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import json
+import time
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.errors import AnalysisException
 
 from ..session import warehouse_dir
 from .schemas import BRONZE_ORDER, FEEDS, SILVER_COLUMNS, Feed
 from .tables import table_path
 
 LAYERS = ("bronze", "silver", "gold")
+STATE = "stratum.state"
+VERSION = "_version"
+# Tables without partitions of their own get a single one, as an overwrite without rows then leaves no file behind.
+WHOLE = "_whole"
+STARTED = "started"
+EMPTIED = "1970-01-01T00:00:00+00:00"
+# A part is merged with older ones while these aren't much larger, so each row is rewritten only a few times.
+MERGE_FACTOR = 2
 
 REGISTER_SCHEMA = T.StructType([
     T.StructField("file_path", T.StringType()),
@@ -53,9 +68,13 @@ AUDIT_SCHEMA = T.StructType([
 ])
 
 
-def _stamp() -> str:
-    """The time in UTC, for names of new folders and tables."""
-    return _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+def _now() -> _dt.datetime:
+    return _dt.datetime.now(_dt.timezone.utc)
+
+
+def _text(value: str) -> str:
+    """A SQL text literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def counted_write(df: DataFrame, write) -> int:
@@ -73,16 +92,17 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str, prefix: str = "",
                  bronze_base: str | None = None, register_base: str | None = None,
-                 run_id: str | None = None):
+                 run_id: str | None = None, keep_hours: float = 24):
         self.spark = spark
         self.root = root[:-1] if root.endswith("/") else root
         self.prefix = prefix
         self.bronze_base = bronze_base
-        self._replaced: set[str] = set()
+        self.keep_hours = keep_hours
         self.register_base = register_base
         self.run_id = run_id or uuid.uuid4().hex
         self._pending_audit: list[tuple] = []
         self._pending_version_audit: list[DataFrame] = []
+        self._leases: set[str] = set()
 
     @classmethod
     def fresh(cls, spark: SparkSession, name: str = "run", prefix: str | None = None, **kwargs) -> Warehouse:
@@ -92,19 +112,69 @@ class Warehouse:
         return cls(spark, f"{warehouse_dir(spark)}/stratum-{name}-{tag}",
                    prefix=f"{name}_{tag}_" if prefix is None else prefix, **kwargs)
 
-    # -- names and locations -------------------------------------------------
+    # -- names and views ------------------------------------------------------
     def database(self, layer: str) -> str:
         return f"{self.prefix}{layer}"
 
     def qualified(self, layer: str, table: str) -> str:
         return f"`{self.database(layer)}`.`{table}`"
 
+    def store(self, layer: str) -> str:
+        """The namespace of the tables behind a layer's views."""
+        return f"{layer}_store"
+
     def location(self, layer: str, table: str) -> str:
-        return f"{self.root}/{layer}/{table}"
+        return f"{self.root}/{layer}.db/{table}"
 
-    def _table_exists(self, layer: str, table: str) -> bool:
+    def _exists(self, layer: str, table: str) -> bool:
         return self.spark.catalog.tableExists(f"{self.database(layer)}.{table}")
 
+    def _create_database(self, layer: str) -> None:
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database(layer)}` LOCATION {_text(f'{self.root}/{layer}.db')}")
+
+    def _create_table(self, layer: str, table: str, schema: T.StructType, partition_by: tuple[str, ...] = (),
+                      overwrite: str = "static") -> None:
+        """Declare a stored table if it isn't there.  ``overwrite`` tells whether an overwrite replaces all
+        partitions (static) or those being written (dynamic)."""
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        columns += "" if partition_by else f", `{WHOLE}` int"
+        parts = ", ".join(f"`{name}`" for name in partition_by or (WHOLE,))
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.qualified(layer, table)} ({columns}) USING parquet "
+                       f"OPTIONS ('partitionOverwriteMode' = '{overwrite}') PARTITIONED BY ({parts}) LOCATION {_text(self.location(layer, table))}")
+
+    def _define_view(self, layer: str, name: str, query: str, state: dict | None = None) -> None:
+        """Define a view, with what the warehouse must know about it, in one statement."""
+        properties = f"TBLPROPERTIES ('{STATE}' = {_text(json.dumps(state))}) " if state is not None else ""
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(layer, name)} {properties}AS {query}")
+
+    def _state(self, layer: str, name: str) -> dict:
+        if not self._exists(layer, name):
+            return {}
+        found = self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(layer, name)}").where(F.col("key") == STATE).first()
+        return json.loads(found["value"]) if found else {}
+
+    def _set_state(self, layer: str, name: str, state: dict) -> None:
+        self.spark.sql(f"ALTER VIEW {self.qualified(layer, name)} SET TBLPROPERTIES ('{STATE}' = {_text(json.dumps(state))})")
+
+    def _insert(self, layer: str, table: str, rows: DataFrame, partition_by: tuple[str, ...] = ()) -> int:
+        """Overwrite a stored table, or its partitions, and return the number of rows written."""
+        if partition_by:
+            # Rows of a partition meet in few tasks, which then write files of a good size.
+            rows = rows.hint("rebalance", *partition_by)
+        else:
+            rows = rows.withColumn(WHOLE, F.lit(0))
+        name = f"{self.database(layer)}.{table}"
+        written = counted_write(rows, lambda observed: observed.write.insertInto(name, overwrite=True))
+        self.spark.catalog.refreshTable(name)
+        return written
+
+    def _empty(self, layer: str, table: str) -> None:
+        """Free all rows of a stored table by overwriting them with none."""
+        if self._exists(layer, table):
+            name = self.qualified(layer, table)
+            self.spark.sql(f"ALTER TABLE {name} SET SERDEPROPERTIES ('partitionOverwriteMode' = 'static')")
+            self.spark.createDataFrame([], self.spark.table(name).schema).write.insertInto(name, overwrite=True)
+
     # -- setup ---------------------------------------------------------------
     def setup(self, bronze_types: dict[str, list[tuple[str, str]]] | None = None) -> DataFrame:
         """Create the three layers and declare the six bronze and six silver tables.
@@ -113,24 +183,15 @@ class Warehouse:
         Returns one row per declared column (layer, table_name, column_name,
         ordinal, data_type).
         """
-        for layer in LAYERS + ("ops",):
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database(layer)}` "
-                           f"LOCATION '{self.root}/{layer}.db'")
-        listing = []
-        for feed in BRONZE_ORDER:
-            cols = (bronze_types or {}).get(feed.table) or [(c.name, c.type) for c in feed.columns]
-            ddl = ", ".join(f"`{n}` {t}" for n, t in cols)
-            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.qualified('bronze', feed.table)} "
-                           f"({ddl}, `_version` bigint) USING parquet PARTITIONED BY (`_version`) "
-                           f"LOCATION '{self.location('bronze', feed.table)}'")
-            listing += [("bronze", feed.table, n, i + 1, t) for i, (n, t) in enumerate(cols)]
+        for layer in LAYERS:
+            self._create_database(layer)
+            self._create_database(self.store(layer))
+        self._create_database("ops")
         for feed in BRONZE_ORDER:
-            cols = [(c.name, c.type) for c in SILVER_COLUMNS[feed.table]]
-            ddl = ", ".join(f"`{n}` {t}" for n, t in cols)
-            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.qualified('silver', feed.table)} "
-                           f"({ddl}) USING parquet "
-                           f"LOCATION '{self.location('silver', feed.table)}/initial'")
-            listing += [("silver", feed.table, n, i + 1, t) for i, (n, t) in enumerate(cols)]
+            self._declare_bronze(feed, (bronze_types or {}).get(feed.table))
+            if not self._exists("silver", feed.table):
+                columns = ", ".join(f"`{c.name}` {c.type}" for c in SILVER_COLUMNS[feed.table])
+                self.replace("silver", feed.table, self.spark.createDataFrame([], columns))
         return self.declared_columns()
 
     def declared_columns(self) -> DataFrame:
@@ -138,127 +199,145 @@ class Warehouse:
         rows = []
         for layer in ("bronze", "silver"):
             for feed in BRONZE_ORDER:
-                if not self._table_exists(layer, feed.table):
-                    continue
-                fields = [f for f in self.spark.table(self.qualified(layer, feed.table)).schema.fields
-                          if not f.name.startswith("_")]
-                rows += [(layer, feed.table, f.name.lower(), i + 1, f.dataType.simpleString().lower())
-                         for i, f in enumerate(fields)]
+                if self._exists(layer, feed.table):
+                    fields = self.spark.table(self.qualified(layer, feed.table)).schema.fields
+                    rows += [(layer, feed.table, f.name.lower(), i, f.dataType.simpleString().lower()) for i, f in enumerate(fields, start=1)]
         schema = "layer string, table_name string, column_name string, ordinal int, data_type string"
         return self.spark.createDataFrame(rows, schema)
 
     # -- bronze --------------------------------------------------------------
-    def bronze_appended(self, table: str) -> DataFrame | None:
-        """Rows appended by this warehouse's loads (with ``_version``), if any."""
-        if not self._table_exists("bronze", table):
-            return None
-        self.spark.catalog.refreshTable(f"{self.database('bronze')}.{table}")
-        return self.spark.table(self.qualified("bronze", table))
+    def _declare_bronze(self, feed: Feed, types: list[tuple[str, str]] | None = None) -> None:
+        if self._exists("bronze", feed.table):
+            return
+        self._create_database("bronze")
+        self._create_database(self.store("bronze"))
+        columns = ", ".join(f"`{name}` {kind}" for name, kind in types or [(c.name, c.type) for c in feed.columns])
+        schema = self.spark.createDataFrame([], columns).schema
+        base = None if self.bronze_base is None else table_path(self.bronze_base, feed.table)
+        self._define_bronze(feed, {"base": base, "merged": [], "open": self._new_open_part(feed, 0, schema), "next": 1, "replaced": {}})
+
+    def _new_open_part(self, feed: Feed, number: int, schema: T.StructType) -> str:
+        name = f"{feed.table}_{number}"
+        schema = T.StructType([*schema.fields, T.StructField(VERSION, T.LongType())])
+        self._create_table(self.store("bronze"), name, schema, (VERSION,), "dynamic")
+        return name
+
+    def _define_bronze(self, feed: Feed, state: dict) -> None:
+        columns = ", ".join(f"`{name}`" for name in feed.names)
+        sources = [f"parquet.`{state['base']}`"] if state["base"] else []
+        sources += [self.qualified(self.store("bronze"), part) for part in [*state["merged"], state["open"]]]
+        self._define_view("bronze", feed.table, " UNION ALL ".join(f"SELECT {columns} FROM {source}" for source in sources), state)
 
     def read_bronze(self, table: str) -> DataFrame:
         """The bronze table: the attached base snapshot plus every appended version."""
-        feed = FEEDS[table]
-        parts = []
-        if self.bronze_base is not None and table not in self._replaced:
-            parts.append(self.spark.read.parquet(table_path(self.bronze_base, table)).select(*feed.names))
-        appended = self.bronze_appended(table)
-        if appended is not None:
-            parts.append(appended.select(*feed.names))
-        if not parts:
-            return self.spark.createDataFrame([], feed.schema())
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
-
-    def stored_at(self, layer: str, table: str) -> str:
-        """The folder that the catalog table reads now, which a replacement may have changed."""
-        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(layer, table)}")
-        return described.where("col_name = 'Location'").first()["data_type"]
+        self._declare_bronze(FEEDS[table])
+        self.spark.catalog.refreshTable(f"{self.database('bronze')}.{table}")
+        return self.spark.table(self.qualified("bronze", table))
+
+    def bronze_appended(self, table: str) -> DataFrame:
+        """Rows of file versions loaded since the last clean-up, with ``_version``."""
+        self._declare_bronze(FEEDS[table])
+        name = self._state("bronze", table)["open"]
+        self.spark.catalog.refreshTable(f"{self.database(self.store('bronze'))}.{name}")
+        return self.spark.table(self.qualified(self.store("bronze"), name))
 
     def write_bronze_versions(self, feed: Feed, rows: DataFrame) -> int:
         """Write typed rows carrying ``_version`` into their version partitions.
 
-        Dynamic partition overwrite replaces exactly the partitions being
-        written, so a retried or restarted version is not added twice.
+        Exactly the partitions being written are replaced, so a retried or
+        restarted version is not added twice.
         """
-        if not self._table_exists("bronze", feed.table):
-            self.setup()
-        target = self.stored_at("bronze", feed.table)
-        # All rows of a version meet in few tasks, so its folder gets few files.
-        n = counted_write(rows.select(*feed.names, "_version").hint("rebalance", "_version"),
-                          lambda d: d.write.mode("overwrite")
-                                     .option("partitionOverwriteMode", "dynamic")
-                                     .partitionBy("_version").parquet(target))
-        qualified = f"{self.database('bronze')}.{feed.table}"
-        self.spark.sql(f"ALTER TABLE {self.qualified('bronze', feed.table)} RECOVER PARTITIONS")
-        self.spark.catalog.refreshTable(qualified)
-        return n
+        self._declare_bronze(feed)
+        return self._insert(self.store("bronze"), self._state("bronze", feed.table)["open"], rows.select(*feed.names, VERSION), (VERSION,))
 
     def replace_bronze(self, feed: Feed, rows: DataFrame) -> int:
-        """Replace a bronze table wholesale with ``rows`` (carrying ``_version``).
+        """Replace a bronze table, its attached base included, with ``rows``.
 
-        The rows go to a new folder and the catalog table is re-pointed only
-        after the write succeeded, so a failed feed leaves the previous
-        table readable.
+        Rows with a ``_version`` keep it, so that the version can be loaded again.  The
+        view switches after the write, so a failed one leaves the previous table.
         """
-        if not self._table_exists("bronze", feed.table):
-            self.setup()
-        target = f"{self.location('bronze', feed.table)}-snapshot/v-{_stamp()}-{uuid.uuid4().hex[:6]}"
-        n = counted_write(rows.select(*feed.names, "_version"),
-                          lambda d: d.write.partitionBy("_version").parquet(target))
-        schema = T.StructType(list(feed.schema().fields) + [T.StructField("_version", T.LongType())])
-        self._point_table("bronze", feed.table, target, schema, ("_version",))
-        self._replaced.add(feed.table)
-        return n
-
-    # -- silver and gold: safe replace ----------------------------------------
+        self._declare_bronze(feed)
+        state = self._state("bronze", feed.table)
+        store, number = self.store("bronze"), state["next"]
+        versioned = VERSION in rows.columns
+        merged, schema = [], rows.select(*feed.names).schema
+        open_part = self._new_open_part(feed, number, schema)
+        if versioned:
+            written = self._insert(store, open_part, rows.select(*feed.names, VERSION), (VERSION,))
+        else:
+            merged = [f"{feed.table}_{number + 1}"]
+            self._create_table(store, merged[0], schema)
+            written = self._insert(store, merged[0], rows.select(*feed.names).hint("rebalance"))
+        old = [*state["merged"], state["open"]]
+        self._define_bronze(feed, {"base": None, "merged": merged, "open": open_part, "next": number + 2,
+                                   "replaced": state["replaced"] | {part: _now().isoformat() for part in old}})
+        return written
+
+    def merge_bronze(self, feed: Feed) -> None:
+        """Merge the open part and small merged parts into one with files of a good size."""
+        self._declare_bronze(feed)
+        state, store = self._state("bronze", feed.table), self.store("bronze")
+        size = self.part_bytes("bronze")
+        joined, kept = [state["open"]], list(state["merged"])
+        total = size.get(state["open"], 0)
+        if not total:
+            return
+        while kept and size.get(kept[-1], 0) <= MERGE_FACTOR * total:
+            joined.append(kept.pop())
+            total += size.get(joined[-1], 0)
+        parts = [self.spark.table(self.qualified(store, part)).select(*feed.names) for part in joined]
+        name, number = f"{feed.table}_{state['next']}", state["next"] + 1
+        self._create_table(store, name, parts[0].schema)
+        self._insert(store, name, reduce(DataFrame.unionByName, parts).hint("rebalance"))
+        self._define_bronze(feed, state | {"merged": [*kept, name], "open": self._new_open_part(feed, number, parts[0].schema), "next": number + 1,
+                                           "replaced": state["replaced"] | {part: _now().isoformat() for part in joined}})
+
+    # -- replaced tables -------------------------------------------------------
+    def _free_slot(self, state: dict) -> int:
+        """A slot that nobody reads: one replaced long enough ago, or a new one."""
+        used = [int(slot) for slot in state.get("replaced", {})]
+        old = [slot for slot in used if self._is_old(state["replaced"][str(slot)], self.keep_hours)]
+        return min(old, default=max([*used, state.get("slot", -1)]) + 1)
+
+    @staticmethod
+    def _is_old(replaced: str, keep_hours: float) -> bool:
+        return _dt.datetime.fromisoformat(replaced) <= _now() - _dt.timedelta(hours=keep_hours)
+
+    @staticmethod
+    def _switched(state: dict, slot: int) -> dict:
+        replaced = {key: at for key, at in state.get("replaced", {}).items() if key != str(slot)}
+        if "slot" in state:
+            replaced[str(state["slot"])] = _now().isoformat()
+        return {"slot": slot, "replaced": replaced}
+
+    def write_slot(self, layer: str, table: str, slot: int, rows: DataFrame, partition_by: tuple[str, ...] = ()) -> int:
+        """Overwrite a slot of a table with ``rows``; ``partition_by`` stores them in one folder per value."""
+        self._create_database(self.store(layer))
+        rows = rows.select(*[c for c in rows.columns if c not in partition_by], *partition_by)
+        name = f"{table}_{slot}"
+        if self._exists(self.store(layer), name) and self.slot_rows(layer, table, slot).schema.simpleString() != rows.schema.simpleString():
+            # The delivered types have changed.
+            self._empty(self.store(layer), name)
+            self.spark.sql(f"DROP TABLE {self.qualified(self.store(layer), name)}")
+        self._create_table(self.store(layer), name, rows.schema, partition_by)
+        return self._insert(self.store(layer), name, rows, partition_by)
+
+    def slot_rows(self, layer: str, table: str, slot: int) -> DataFrame:
+        return self.spark.table(self.qualified(self.store(layer), f"{table}_{slot}")).drop(WHOLE)
+
     def replace(self, layer: str, table: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> int:
-        """Write ``df`` as a new version of ``layer.table`` and switch to it.
+        """Write ``df`` as the new rows of ``layer.table`` and switch its view to them.
 
-        The catalog table points at the new folder only after the write
-        succeeded, so readers never see an empty or partial table.
-        ``partition_by`` stores the rows in one folder per value, so filters
-        on those columns skip the other folders.
+        The view switches only after the write succeeded, so readers never see
+        an empty or partial table.
         """
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database(layer)}` "
-                       f"LOCATION '{self.root}/{layer}.db'")
-        target = f"{self.location(layer, table)}/v-{_stamp()}-{uuid.uuid4().hex[:6]}"
-        if partition_by:
-            # Rebalance on the partition columns: adaptive execution then sizes the
-            # files of each folder (splitting large months) instead of every task
-            # writing one small file per folder it touches.
-            balanced = df.hint("rebalance", *partition_by)
-            n = counted_write(balanced, lambda d: d.write.partitionBy(*partition_by).parquet(target))
-        else:
-            n = counted_write(df, lambda d: d.write.parquet(target))
-        self._point_table(layer, table, target, df.schema, partition_by)
-        return n
-
-    def _point_table(self, layer: str, table: str, target: str, schema: T.StructType,
-                     partition_by: tuple[str, ...] = ()) -> None:
-        """Make the catalog table ``layer.table`` read the folder ``target``.
-
-        An unpartitioned table is re-pointed in place.  A partitioned table's
-        catalog also lists its partition folders, which a new location does not
-        replace, so its entry is declared again over the new folder (the
-        tables are external: no data is removed).
-        """
-        name = self.qualified(layer, table)
-        exists = self._table_exists(layer, table)
-        if exists and not partition_by:
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{target}'")
-        else:
-            if exists:
-                self.spark.sql(f"DROP TABLE {name}")
-            data = [f for f in schema.fields if f.name not in partition_by]
-            parts = [f for f in schema.fields if f.name in partition_by]
-            cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in data + parts)
-            clause = (f" PARTITIONED BY ({', '.join(f'`{f.name}`' for f in parts)})" if parts else "")
-            self.spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet{clause} LOCATION '{target}'")
-            if parts:
-                self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
-        self.spark.catalog.refreshTable(f"{self.database(layer)}.{table}")
+        self._create_database(layer)
+        state = self._state(layer, table)
+        slot = self._free_slot(state)
+        written = self.write_slot(layer, table, slot, df, partition_by)
+        columns = ", ".join(f"`{name}`" for name in self.slot_rows(layer, table, slot).columns)
+        self._define_view(layer, table, f"SELECT {columns} FROM {self.qualified(self.store(layer), f'{table}_{slot}')}", self._switched(state, slot))
+        return written
 
     def read(self, layer: str, table: str) -> DataFrame:
         if layer == "bronze":
@@ -266,32 +345,123 @@ class Warehouse:
         self.spark.catalog.refreshTable(f"{self.database(layer)}.{table}")
         return self.spark.table(self.qualified(layer, table))
 
-    def publish_views(self, layer: str, views: dict[str, tuple[str, tuple[str, ...]]]) -> None:
-        """Point lasting views at new tables, all of them or none.
+    # -- tables published together -----------------------------------------------
+    def next_publication(self, layer: str, group: str) -> int:
+        """The slot number to write the next publication of a group of tables to."""
+        self._create_database(layer)
+        self._create_database(self.store(layer))
+        return self._free_slot(self._state(self.store(layer), group))
+
+    def publish(self, layer: str, group: str, slot: int, views: dict[str, tuple[str, ...]]) -> None:
+        """Switch all views of a group to the rows written to ``slot``, with one statement.
+
+        ``views`` maps each table to the columns that readers see.  Every view reads the
+        number of the current slot from the view ``group``, so none runs ahead of the
+        others.  First the views learn about the new slot, which changes no rows.
+        """
+        state = self._state(self.store(layer), group)
+        pointer = self.qualified(self.store(layer), group)
+        if not state:
+            self._define_view(self.store(layer), group, f"SELECT {slot} AS slot", {"replaced": {}})
+        for name, columns in views.items():
+            known = {slot, state.get("slot", slot)} if self._exists(layer, name) else {slot}
+            listed = ", ".join(f"`{c}`" for c in columns)
+            self._define_view(layer, name, " UNION ALL ".join(
+                f"SELECT {listed} FROM {self.qualified(self.store(layer), f'{name}_{number}')} WHERE (SELECT slot FROM {pointer}) = {number}"
+                for number in sorted(known)))
+        self._define_view(self.store(layer), group, f"SELECT {slot} AS slot", self._switched(state, slot))
+
+    def published_rows(self, layer: str, group: str, table: str) -> DataFrame:
+        """The current publication's stored rows of a table, with the columns they are partitioned by."""
+        return self.slot_rows(layer, table, self._state(self.store(layer), group)["slot"])
+
+    # -- storage -----------------------------------------------------------------
+    def _folder_bytes(self, path: str) -> DataFrame:
+        """path and length of all data files below a folder, from the listing alone."""
+        return self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select("path", "length")
+
+    def part_bytes(self, layer: str) -> dict[str, int]:
+        """Bytes stored per part or slot of a layer's tables."""
+        files = self._folder_bytes(f"{self.root}/{self.store(layer)}.db")
+        part = F.regexp_extract("path", rf"/{self.store(layer)}\.db/([^/]+)/", 1)
+        return {row.part: row.length for row in files.groupBy(part.alias("part")).agg(F.sum("length").alias("length")).collect()}
+
+    def stored_bytes(self, layer: str) -> dict[str, int]:
+        """Bytes stored per table of a layer, replaced copies and attached snapshots included."""
+        total: dict[str, int] = {}
+        for part, length in self.part_bytes(layer).items():
+            table = part.rpartition("_")[0]
+            total[table] = total.get(table, 0) + length
+        if layer == "bronze":
+            for feed in BRONZE_ORDER:
+                if base := self._state("bronze", feed.table).get("base"):
+                    total[feed.table] = total.get(feed.table, 0) + (self._folder_bytes(base).agg(F.sum("length")).first()[0] or 0)
+        return total
+
+    def free_replaced(self, keep_hours: float, groups: dict[str, tuple[str, tuple[str, ...]]]) -> None:
+        """Empty the parts and slots whose rows were replaced more than ``keep_hours`` ago.
 
-        ``views`` maps a view's name to its table (as in :meth:`qualified`) and
-        the columns that readers see.  If one view can't be switched, those
-        already switched get their previous definition back.
+        ``groups`` maps a group of tables published together to its layer and tables.
         """
-        switched = []
+        for feed in BRONZE_ORDER:
+            state = self._state("bronze", feed.table)
+            for part in [part for part, at in state.get("replaced", {}).items() if self._is_old(at, keep_hours)]:
+                self._empty(self.store("bronze"), part)
+                self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(self.store('bronze'), part)}")
+                del state["replaced"][part]
+                self._set_state("bronze", feed.table, state)
+        holders = [("silver", feed.table, "silver", (feed.table,)) for feed in BRONZE_ORDER]
+        holders += [(self.store(layer), group, layer, tables) for group, (layer, tables) in groups.items()]
+        for holder_layer, holder, layer, tables in holders:
+            state = self._state(holder_layer, holder)
+            for slot in [slot for slot, at in state.get("replaced", {}).items() if at != EMPTIED and self._is_old(at, keep_hours)]:
+                for table in tables:
+                    self._empty(self.store(layer), f"{table}_{slot}")
+                state["replaced"][slot] = EMPTIED
+                self._set_state(holder_layer, holder, state)
+
+    # -- leases --------------------------------------------------------------------
+    @contextmanager
+    def lease(self, name: str, minutes: float = 240, poll_seconds: float = 1) -> Iterator[None]:
+        """Hold the only lease on ``name``, waiting until others have given theirs back or let it expire.
+
+        A lease is an empty table, as the catalog lets only one of several runs create
+        it.  The lease after an expired one has the next number, so only one run takes over.
+        """
+        if name in self._leases:
+            yield
+            return
+        self._create_database("ops")
+        mine = None
+        while mine is None:
+            number = self._next_lease(name)
+            if number is not None:
+                until = (_now() + _dt.timedelta(minutes=minutes)).isoformat()
+                lease = self.qualified("ops", f"lease_{name}_{number}")
+                try:
+                    self.spark.sql(f"CREATE TABLE {lease} (held int) USING parquet TBLPROPERTIES ('{STATE}' = '\"{until}\"')")
+                    mine = lease
+                except AnalysisException as error:
+                    if error.getCondition() != "TABLE_OR_VIEW_ALREADY_EXISTS":
+                        raise
+            if mine is None:
+                time.sleep(poll_seconds)
+        self._leases.add(name)
         try:
-            for name, (table, columns) in views.items():
-                before = None
-                if self._table_exists(layer, name):
-                    described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(layer, name)}")
-                    before = described.where("col_name = 'View Text'").first()["data_type"]
-                self._define_view(layer, name, f"SELECT {', '.join(f'`{c}`' for c in columns)} FROM {table}")
-                switched.append((name, before))
-        except Exception:
-            for name, before in switched:
-                if before is None:
-                    self.spark.sql(f"DROP VIEW {self.qualified(layer, name)}")
-                else:
-                    self._define_view(layer, name, before)
-            raise
-
-    def _define_view(self, layer: str, name: str, query: str) -> None:
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(layer, name)} AS {query}")
+            yield
+        finally:
+            self._leases.remove(name)
+            self.spark.sql(f"DROP TABLE {mine}")
+
+    def _next_lease(self, name: str) -> int | None:
+        """The number for a new lease, or None while another is held."""
+        numbers = [0]
+        for row in self.spark.sql(f"SHOW TABLES IN `{self.database('ops')}` LIKE 'lease_{name}_*'").collect():
+            until = self._state("ops", row.tableName)
+            if until and _dt.datetime.fromisoformat(until) > _now():
+                return None
+            numbers.append(int(row.tableName.rpartition("_")[2]))
+        return max(numbers) + 1
 
     # -- load register --------------------------------------------------------
     def _register_path(self) -> str:
@@ -299,8 +469,7 @@ class Warehouse:
 
     def _ops_table(self, name: str, schema: T.StructType, path: str) -> str:
         """Declare an operations table (idempotent) so it reads as empty before any write."""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database('ops')}` "
-                       f"LOCATION '{self.root}/ops.db'")
+        self._create_database("ops")
         ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
         qualified = self.qualified("ops", name)
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified} ({ddl}) USING parquet LOCATION '{path}'")
@@ -328,10 +497,15 @@ class Warehouse:
 
     def audit(self, layer: str, table: str, status: str, row_count: int | None,
               error: str | None = None, step: int | None = None) -> None:
-        """Queue one audit row for a load step of this run (see :meth:`flush_audit`)."""
+        """Queue one audit row for a load step of this run; the next step's start or :meth:`flush_audit` writes it."""
         self._pending_audit.append((self.run_id, step, layer, table, status, row_count,
                                     error or None, _dt.datetime.now()))
 
+    def started(self, layer: str, table: str, step: int | None = None) -> None:
+        """Write that a step starts, with the outcomes of earlier ones, so that the log tells where a run stopped."""
+        self.audit(layer, table, STARTED, None, None, step)
+        self.flush_audit()
+
     def audit_versions(self, versions: DataFrame, table: str, step: int | None = None) -> None:
         """Queue one audit row per file version (with ``data_lines`` and ``bad_lines``) of a bronze load."""
         bad = F.col("bad_lines") > 0
@@ -348,10 +522,13 @@ class Warehouse:
         frames, self._pending_version_audit = self._pending_version_audit, []
         rows, self._pending_audit = self._pending_audit, []
         if rows:
-            frames.append(self.spark.createDataFrame(rows, AUDIT_SCHEMA))
+            frames.append(self.spark.createDataFrame(rows, AUDIT_SCHEMA).coalesce(1))
         if frames:
             reduce(DataFrame.unionByName, frames).write.mode("append").parquet(self._audit_path())
 
     def audit_log(self) -> DataFrame:
-        """Every audit row written by this warehouse's runs."""
-        return self.spark.table(self._ops_table("load_audit", AUDIT_SCHEMA, self._audit_path()))
+        """Every audit row written by this warehouse's runs; a start is listed only while its step has no outcome."""
+        log = self.spark.table(self._ops_table("load_audit", AUDIT_SCHEMA, self._audit_path()))
+        step = ["run_id", "layer", "table_name"]
+        ended = log.where(F.col("status") != STARTED).select(*step).distinct()
+        return log.where(F.col("status") != STARTED).unionByName(log.where(F.col("status") == STARTED).join(ended, step, "left_anti").select(*log.columns))

@@ -46,13 +46,14 @@ def run_daily_sales(wh: Warehouse, raw_lines: DataFrame, checkpoint: str | None
         updates = updates.select(
             "order_date", F.col("lines").cast("bigint").alias("lines"),
             F.coalesce("total_sales", F.lit(0)).cast("bigint").alias("total_sales"),
-            F.coalesce("total_quantity", F.lit(0)).cast("bigint").alias("total_quantity"))
+            F.coalesce("total_quantity", F.lit(0)).cast("bigint").alias("total_quantity")).persist()
         if spark.catalog.tableExists(f"{wh.database('gold')}.{DAILY_TABLE}"):
             current = wh.read("gold", DAILY_TABLE)
             merged = current.join(updates.select("order_date"), "order_date", "left_anti").unionByName(updates)
         else:
             merged = updates
         wh.replace("gold", DAILY_TABLE, merged)
+        updates.unpersist()
 
     writer = (daily_totals(raw_lines).writeStream.outputMode("update").foreachBatch(merge)
               .option("checkpointLocation", checkpoint))
