@@ -20,7 +20,7 @@ CUSTOMER_ATTRIBUTES = ("country", "gender", "marital_status", "birthdate")
 
 
 def sales_lines_from(silver: dict[str, DataFrame], product_keys: bool = False) -> DataFrame:
-    """fact_sales rows with customer_id, ``customer_matched``, ``product_matched``
+    """fact_sales rows with customer_id, product_number, ``customer_matched``, ``product_matched``
     and product / customer attributes.
 
     Unnumbered dimension rows give the fact exactly the same rows as the
@@ -48,6 +48,7 @@ def sales_lines_from(silver: dict[str, DataFrame], product_keys: bool = False) -
         F.coalesce(F.col("_p_hit"), F.lit(False)).alias("product_matched"),
         customer_matched.alias("customer_matched"),
         F.when(customer_matched, F.col("sls_cust_id")).alias("customer_id"),
+        F.when(F.col("_p_hit"), F.col("sls_prd_key")).alias("product_number"),
         *PRODUCT_ATTRIBUTES, *CUSTOMER_ATTRIBUTES)
 
 

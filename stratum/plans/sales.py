@@ -103,6 +103,27 @@ def late_arrival_report(spark: SparkSession, root: str, lag_days: int = 7) -> Da
                             "max_lag_days"))
 
 
+CUBE_COLUMNS = ("year", "category", "country")
+
+
+def sales_cube(spark: SparkSession, root: str) -> DataFrame:
+    """Sales, quantity, orders and customers for every combination of year, category and country, with
+    all subtotals and the grand total.
+
+    ``grouped_by`` tells which of the columns a row is grouped by, as a category or
+    country may itself be NULL.
+    """
+    lines = sales_lines(spark, root).where(F.col("order_date").isNotNull()).withColumn("year", F.year("order_date"))
+    # Each line counts in eight groups, so the lines of an order and customer are added up first.
+    orders = lines.groupBy(*CUBE_COLUMNS, "order_number", "customer_id").agg(
+        F.sum("sales_amount").alias("sales_amount"), F.sum("quantity").alias("quantity"))
+    grouped_by = F.concat_ws(",", *[F.when(F.grouping(name) == 0, name) for name in CUBE_COLUMNS])
+    return (orders.cube(*CUBE_COLUMNS)
+            .agg(grouped_by.alias("grouped_by"), _sum0("sales_amount").alias("total_sales"), _sum0("quantity").alias("total_quantity"),
+                 F.count_distinct("order_number").alias("orders"), F.count_distinct("customer_id").alias("customers"))
+            .select("grouped_by", *CUBE_COLUMNS, "total_sales", "total_quantity", "orders", "customers"))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB).
 # ---------------------------------------------------------------------------
@@ -163,3 +184,12 @@ SELECT v.file_path, v.modified_at, coalesce(per.lines, 0) AS lines, coalesce(per
 FROM (SELECT DISTINCT file_path, modified_at FROM feed_files WHERE ends_with(file_path, '/sales_details.csv')) v
 LEFT JOIN per USING (file_path, modified_at)
 """
+
+SALES_CUBE_SQL = f"""WITH {SALES_LINES_CTES_SQL},
+dated AS (SELECT *, year(order_date)::INTEGER AS year FROM sales_lines WHERE order_date IS NOT NULL)
+SELECT concat_ws(',', CASE WHEN grouping(year) = 0 THEN 'year' END, CASE WHEN grouping(category) = 0 THEN 'category' END,
+                 CASE WHEN grouping(country) = 0 THEN 'country' END) AS grouped_by,
+       year, category, country, coalesce(sum(sales_amount), 0)::BIGINT AS total_sales, coalesce(sum(quantity), 0)::BIGINT AS total_quantity,
+       count(DISTINCT order_number) AS orders, count(DISTINCT customer_id) AS customers
+FROM dated GROUP BY CUBE (year, category, country)
+"""
