@@ -10,9 +10,10 @@ from ..sources.schemas import BRONZE_ORDER, CUSTOMERS, DEMOGRAPHICS, LOCATIONS
 from ..sources.tables import FEED_FILES, read_table
 from ..sources.warehouse import LAYERS, Warehouse
 from . import pipeline as P
+from .marts import BY_CUSTOMER
 from .runs import AS_OF, warehouse_over
 
-GROUPS = {P.PUBLICATION: ("gold", P.GOLD_TABLES)}
+GROUPS = {P.PUBLICATION: ("gold", P.GOLD_TABLES), BY_CUSTOMER: ("silver", ("sales_by_customer", "customers_by_sales"))}
 
 
 def reported_tables() -> list[tuple[str, str]]:
@@ -29,6 +30,7 @@ def clean_up(wh: Warehouse, keep_hours: float = 24) -> DataFrame:
     next run frees what is left.  Returns layer, table_name, row_count and the bytes
     stored before and after, replaced copies included.
     """
+    wh.setup()
     with wh.lease("bronze"):
         before = {layer: wh.stored_bytes(layer) for layer in LAYERS}
         for feed in BRONZE_ORDER:
@@ -36,7 +38,7 @@ def clean_up(wh: Warehouse, keep_hours: float = 24) -> DataFrame:
         wh.free_replaced(keep_hours, GROUPS)
         after = {layer: wh.stored_bytes(layer) for layer in LAYERS}
     rows = [(layer, table, wh.read(layer, table).count(), before[layer].get(table, 0), after[layer].get(table, 0))
-            for layer, table in reported_tables()]
+            for layer, table in reported_tables() if wh.exists(layer, table)]
     return wh.spark.createDataFrame(rows, "layer string, table_name string, row_count bigint, bytes_before bigint, bytes_after bigint")
 
 

@@ -126,21 +126,22 @@ class Warehouse:
     def location(self, layer: str, table: str) -> str:
         return f"{self.root}/{layer}.db/{table}"
 
-    def _exists(self, layer: str, table: str) -> bool:
+    def exists(self, layer: str, table: str) -> bool:
         return self.spark.catalog.tableExists(f"{self.database(layer)}.{table}")
 
     def _create_database(self, layer: str) -> None:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database(layer)}` LOCATION {_text(f'{self.root}/{layer}.db')}")
 
     def _create_table(self, layer: str, table: str, schema: T.StructType, partition_by: tuple[str, ...] = (),
-                      overwrite: str = "static") -> None:
+                      overwrite: str = "static", buckets: tuple[int, tuple[str, ...]] | None = None) -> None:
         """Declare a stored table if it isn't there.  ``overwrite`` tells whether an overwrite replaces all
         partitions (static) or those being written (dynamic)."""
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
         columns += "" if partition_by else f", `{WHOLE}` int"
         parts = ", ".join(f"`{name}`" for name in partition_by or (WHOLE,))
+        dealt = f" CLUSTERED BY ({', '.join(f'`{name}`' for name in buckets[1])}) INTO {buckets[0]} BUCKETS" if buckets else ""
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.qualified(layer, table)} ({columns}) USING parquet "
-                       f"OPTIONS ('partitionOverwriteMode' = '{overwrite}') PARTITIONED BY ({parts}) LOCATION {_text(self.location(layer, table))}")
+                       f"OPTIONS ('partitionOverwriteMode' = '{overwrite}') PARTITIONED BY ({parts}){dealt} LOCATION {_text(self.location(layer, table))}")
 
     def _define_view(self, layer: str, name: str, query: str, state: dict | None = None) -> None:
         """Define a view, with what the warehouse must know about it, in one statement."""
@@ -148,7 +149,7 @@ class Warehouse:
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(layer, name)} {properties}AS {query}")
 
     def _state(self, layer: str, name: str) -> dict:
-        if not self._exists(layer, name):
+        if not self.exists(layer, name):
             return {}
         found = self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(layer, name)}").where(F.col("key") == STATE).first()
         return json.loads(found["value"]) if found else {}
@@ -170,7 +171,7 @@ class Warehouse:
 
     def _empty(self, layer: str, table: str) -> None:
         """Free all rows of a stored table by overwriting them with none."""
-        if self._exists(layer, table):
+        if self.exists(layer, table):
             name = self.qualified(layer, table)
             self.spark.sql(f"ALTER TABLE {name} SET SERDEPROPERTIES ('partitionOverwriteMode' = 'static')")
             self.spark.createDataFrame([], self.spark.table(name).schema).write.insertInto(name, overwrite=True)
@@ -189,7 +190,7 @@ class Warehouse:
         self._create_database("ops")
         for feed in BRONZE_ORDER:
             self._declare_bronze(feed, (bronze_types or {}).get(feed.table))
-            if not self._exists("silver", feed.table):
+            if not self.exists("silver", feed.table):
                 columns = ", ".join(f"`{c.name}` {c.type}" for c in SILVER_COLUMNS[feed.table])
                 self.replace("silver", feed.table, self.spark.createDataFrame([], columns))
         return self.declared_columns()
@@ -199,7 +200,7 @@ class Warehouse:
         rows = []
         for layer in ("bronze", "silver"):
             for feed in BRONZE_ORDER:
-                if self._exists(layer, feed.table):
+                if self.exists(layer, feed.table):
                     fields = self.spark.table(self.qualified(layer, feed.table)).schema.fields
                     rows += [(layer, feed.table, f.name.lower(), i, f.dataType.simpleString().lower()) for i, f in enumerate(fields, start=1)]
         schema = "layer string, table_name string, column_name string, ordinal int, data_type string"
@@ -207,7 +208,7 @@ class Warehouse:
 
     # -- bronze --------------------------------------------------------------
     def _declare_bronze(self, feed: Feed, types: list[tuple[str, str]] | None = None) -> None:
-        if self._exists("bronze", feed.table):
+        if self.exists("bronze", feed.table):
             return
         self._create_database("bronze")
         self._create_database(self.store("bronze"))
@@ -310,17 +311,23 @@ class Warehouse:
             replaced[str(state["slot"])] = _now().isoformat()
         return {"slot": slot, "replaced": replaced}
 
-    def write_slot(self, layer: str, table: str, slot: int, rows: DataFrame, partition_by: tuple[str, ...] = ()) -> int:
-        """Overwrite a slot of a table with ``rows``; ``partition_by`` stores them in one folder per value."""
+    def write_slot(self, layer: str, table: str, slot: int, rows: DataFrame, partition_by: tuple[str, ...] = (),
+                   buckets: tuple[int, tuple[str, ...]] | None = None) -> int:
+        """Overwrite a slot of a table with ``rows``.
+
+        ``partition_by`` stores them in one folder per value.  ``buckets``, a number and
+        columns, deals them into files by these columns, so that tables with equal buckets
+        are joined on them without a shuffle.
+        """
         self._create_database(self.store(layer))
         rows = rows.select(*[c for c in rows.columns if c not in partition_by], *partition_by)
         name = f"{table}_{slot}"
-        if self._exists(self.store(layer), name) and self.slot_rows(layer, table, slot).schema.simpleString() != rows.schema.simpleString():
+        if self.exists(self.store(layer), name) and self.slot_rows(layer, table, slot).schema.simpleString() != rows.schema.simpleString():
             # The delivered types have changed.
             self._empty(self.store(layer), name)
             self.spark.sql(f"DROP TABLE {self.qualified(self.store(layer), name)}")
-        self._create_table(self.store(layer), name, rows.schema, partition_by)
-        return self._insert(self.store(layer), name, rows, partition_by)
+        self._create_table(self.store(layer), name, rows.schema, partition_by, buckets=buckets)
+        return self._insert(self.store(layer), name, rows.repartition(buckets[0], *buckets[1]) if buckets else rows, partition_by)
 
     def slot_rows(self, layer: str, table: str, slot: int) -> DataFrame:
         return self.spark.table(self.qualified(self.store(layer), f"{table}_{slot}")).drop(WHOLE)
@@ -364,7 +371,7 @@ class Warehouse:
         if not state:
             self._define_view(self.store(layer), group, f"SELECT {slot} AS slot", {"replaced": {}})
         for name, columns in views.items():
-            known = {slot, state.get("slot", slot)} if self._exists(layer, name) else {slot}
+            known = {slot, state.get("slot", slot)} if self.exists(layer, name) else {slot}
             listed = ", ".join(f"`{c}`" for c in columns)
             self._define_view(layer, name, " UNION ALL ".join(
                 f"SELECT {listed} FROM {self.qualified(self.store(layer), f'{name}_{number}')} WHERE (SELECT slot FROM {pointer}) = {number}"
