@@ -1,9 +1,11 @@
 """Toxicity by a weighted finite-state grammar over clauses.
 
-Five small transducers read the words of a clause side by side: insult, threat,
-target (who is addressed), negation and reported speech.  Together they turn the
-clause into one pattern, and the pattern has a weight.  A text's score combines
-the weights of all its matched clauses.
+A clause is read as a row of symbols: insult, threat, target (who is addressed),
+negation, reporting verb, or any other word.  Three transducers, composed into one
+machine, read it in order and mark the insults and threats: those with a target in
+their clause, those within reach of a negation, and those that are reported.
+Each marked insult or threat is a pattern with a weight.  A clause counts with its
+heaviest pattern, and a text's score combines the weights of its clauses.
 
 Insults are learnt from labelled texts: as whole words, as stems with any
 ending, or as stems that count once a text has them with two different endings.
@@ -14,7 +16,9 @@ priors below.
 from __future__ import annotations
 
 import re
+from bisect import bisect
 from collections import Counter, defaultdict
+from collections.abc import Callable, Hashable
 from dataclasses import dataclass
 
 import ahocorasick
@@ -40,6 +44,8 @@ THREATS = ("kill", "murder", "strangle", "stab", "töten", "umbringen", "erschie
 # and how many clauses that prior counts for.  A threat needs a target: "kill" alone may be about a process.
 PRIORS = {"insult": 0.9, "threat": 0.2, "threat+target": 0.8, "negated": 0.5, "reported": 0.5}
 PRIOR_CLAUSES = 2
+# A negation reaches so many words after it.
+REACH = 3
 
 
 @dataclass
@@ -53,50 +59,114 @@ class Grammar:
     weights: dict[str, float]
 
 
+@dataclass(frozen=True)
+class Transducer:
+    """Reads symbols and writes one for each: ``arcs`` gives the next states with what is written there.
+
+    With several arcs it guesses, and a guess counts only if the last state is ``accepted``.
+    """
+
+    start: Hashable
+    arcs: Callable[[Hashable, str], list[tuple[Hashable, str]]]
+    accepted: Callable[[Hashable], bool] = lambda state: True
+
+
+def is_core(symbol: str) -> bool:
+    """Whether a symbol is an insult or a threat, with or without marks."""
+    return symbol.startswith(("insult", "threat"))
+
+
+def target_arcs(state: str, symbol: str) -> list[tuple[str, str]]:
+    """Mark insults and threats with a target anywhere in the clause.  Before any target, one is either
+    expected or ruled out."""
+    if symbol == "target":
+        return [] if state == "ruled out" else [("seen", symbol)]
+    if not is_core(symbol):
+        return [(state, symbol)]
+    marked = f"{symbol}+target"
+    return {"none": [("expected", marked), ("ruled out", symbol)], "ruled out": [(state, symbol)]}.get(state, [(state, marked)])
+
+
+def negation_arcs(state: int, symbol: str) -> list[tuple[int, str]]:
+    """Mark what a negation reaches; the state counts the words that it still reaches."""
+    if symbol == "negation":
+        return [(REACH, symbol)]
+    return [(max(state - 1, 0), f"{symbol}+negated" if state and is_core(symbol) else symbol)]
+
+
+def report_arcs(state: bool, symbol: str) -> list[tuple[bool, str]]:
+    """Mark what follows a reporting verb."""
+    return [(state or symbol == "report", f"{symbol}+reported" if state and is_core(symbol) else symbol)]
+
+
+def compose(first: Transducer, second: Transducer) -> Transducer:
+    """The machine in which the second transducer reads what the first one writes."""
+    def arcs(state, symbol):
+        return [((a, b), written) for a, between in first.arcs(state[0], symbol) for b, written in second.arcs(state[1], between)]
+    return Transducer((first.start, second.start), arcs, lambda state: first.accepted(state[0]) and second.accepted(state[1]))
+
+
+GRAMMAR = compose(compose(Transducer("none", target_arcs, lambda state: state != "expected"), Transducer(0, negation_arcs)),
+                  Transducer(False, report_arcs))
+
+
+def patterns(symbols: list[str], machine: Transducer = GRAMMAR) -> list[str]:
+    """The marked insults and threats of a clause.  All guesses are followed side by side, one per state."""
+    paths = {machine.start: None}
+    for symbol in symbols:
+        following = {}
+        for state, written in paths.items():
+            for state, output in machine.arcs(state, symbol):
+                following[state] = (written, output) if is_core(output) else written
+        paths = following
+    path = next(path for state, path in paths.items() if machine.accepted(state))
+    found = []
+    while path:
+        path, pattern = path
+        found.append(pattern)
+    return found[::-1]
+
+
 def automaton(insults: tuple[str, ...]) -> ahocorasick.Automaton:
-    """Finds where an insult or a threat may begin; each entry knows how many endings it takes."""
-    found = ahocorasick.Automaton()
+    """Finds where an insult or a threat may begin; an entry lists how many endings each of its forms takes."""
+    forms = defaultdict(list)
     for kind, stems in (("threat", THREATS), ("insult", insults)):
-        for stem in sorted(stems, key=len, reverse=True):
-            plain = stem.rstrip("*")
-            found.add_word(plain, (kind, plain, len(stem) - len(plain)))
+        for stem in stems:
+            forms[stem.rstrip("*")].append((kind, stem.count("*")))
+    found = ahocorasick.Automaton()
+    for plain, entries in forms.items():
+        found.add_word(plain, (plain, entries))
     found.make_automaton()
     return found
 
 
-def clause_pattern(words: list[str], core: str) -> str:
-    """Run the target, negation and reported-speech transducers over a clause with an insult or threat.
-
-    A negation holds for the rest of its clause; so does a reporting verb.
-    """
-    target = negated = reported = False
-    for word in words:
-        target |= word in TARGETS
-        negated |= word in NEGATIONS
-        reported |= word in REPORTS
-    return "+".join([core, *(name for name, on in (("target", target), ("negated", negated), ("reported", reported)) if on)])
+def word_symbol(word: str) -> str:
+    return "target" if word in TARGETS else "negation" if word in NEGATIONS else "report" if word in REPORTS else "other"
 
 
-def matched_clauses(text: str, found: ahocorasick.Automaton) -> list[str]:
-    """The pattern of every clause with an insult or a threat, in order."""
+def matched_clauses(text: str, found: ahocorasick.Automaton, weights: dict[str, float] | None = None) -> list[str]:
+    """The heaviest pattern of every clause with an insult or a threat, in order."""
     text = text.lower()
     hits, endings = [], defaultdict(set)
-    for last, (kind, stem, least) in found.iter(text):
+    for last, (stem, entries) in found.iter(text):
         start, end = last - len(stem) + 1, last + 1
-        if start and text[start - 1].isalpha() or not least and text[end:end + 1].isalpha():
+        if start and text[start - 1].isalpha():
             continue
-        hits.append((start, end, kind, stem, least))
-        if least > 1:
+        if any(least > 1 for _, least in entries):
             endings[stem].add(WORD.match(text, start).group())
-    patterns, clause_end = [], -1
-    for start, end, kind, stem, least in hits:
-        if start < clause_end or least > 1 and len(endings[stem]) < least:
-            continue
-        breaks = (text.rfind(mark, 0, start) for mark in ".!?;:,\n")
-        stop = CLAUSE_END.search(text, end)
-        clause_end = stop.start() if stop else len(text)
-        patterns.append(clause_pattern(WORD.findall(text, max(breaks) + 1, clause_end), kind))
-    return patterns
+        goes_on = text[end:end + 1].isalpha()
+        hits += [(start, kind, stem, least) for kind, least in entries if least or not goes_on]
+    # An insult outweighs a threat in the same word.
+    cores = {start: kind for start, kind, stem, least in sorted(hits, key=lambda hit: hit[1], reverse=True) if least < 2 or len(endings[stem]) >= least}
+    if not cores:
+        return []
+    ends = [end.start() for end in CLAUSE_END.finditer(text)]
+    result = []
+    for clause in sorted({bisect(ends, start) for start in cores}):
+        begin, stop = ends[clause - 1] if clause else 0, ends[clause] if clause < len(ends) else len(text)
+        symbols = [cores.get(word.start()) or word_symbol(word.group()) for word in WORD.finditer(text, begin, stop)]
+        result.append(max(patterns(symbols), key=lambda pattern: (weights or {}).get(pattern, prior(pattern))))
+    return result
 
 
 def prior(pattern: str) -> float:
@@ -106,9 +176,9 @@ def prior(pattern: str) -> float:
     return chance * float(np.prod([PRIORS.get(mark, 1.0) for mark in marks]))
 
 
-def text_score(patterns: list[str], weights: dict[str, float]) -> float:
+def text_score(clauses: list[str], weights: dict[str, float]) -> float:
     """The chance that at least one matched clause is toxic; 0 without any."""
-    return 1 - float(np.prod([1 - weights.get(pattern, prior(pattern)) for pattern in patterns]))
+    return 1 - float(np.prod([1 - weights.get(pattern, prior(pattern)) for pattern in clauses]))
 
 
 def word_forms(word: str) -> list[str]:
@@ -165,9 +235,9 @@ def fit(texts: list[str], y: np.ndarray) -> Grammar:
     found = automaton(insults)
     seen, toxic = Counter(), Counter()
     for text, label in zip(texts, y):
-        patterns = set(matched_clauses(text, found))
-        seen.update(patterns)
-        toxic.update(patterns if label else ())
+        matched = set(matched_clauses(text, found))
+        seen.update(matched)
+        toxic.update(matched if label else ())
     return Grammar(insults, {p: (toxic[p] + PRIOR_CLAUSES * prior(p)) / (seen[p] + PRIOR_CLAUSES) for p in seen})
 
 
@@ -187,8 +257,8 @@ def toxicity_scores(documents: DataFrame, grammar: Grammar) -> DataFrame:
     def scored(batches):
         found = automaton(grammar.insults)
         for batch in batches:
-            clauses = [matched_clauses(text.as_py() or "", found) for text in batch.column("text")]
-            scores = [text_score(patterns, grammar.weights) for patterns in clauses]
+            clauses = [matched_clauses(text.as_py() or "", found, grammar.weights) for text in batch.column("text")]
+            scores = [text_score(matched, grammar.weights) for matched in clauses]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(scores, pa.float64()), pa.array(map(len, clauses), pa.int64())],
                 names=["doc_id", "score", "n_clauses"])
