@@ -29,12 +29,12 @@ DOUBT = 2.1
 
 
 def usable_vectors(table: DataFrame, vec_id: str = "vec_id", vector: str = "embedding") -> DataFrame:
-    """vec_id and vector (doubles) of all rows with a vector that has a direction: not null, empty or
+    """vec_id and vector (doubles) of all rows with an id and a vector that has a direction: not null, empty or
     zero, and without null or non-finite components."""
     whole = F.col(vector).cast("array<double>")
     finite = F.forall(whole, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     return (table.select(F.col(vec_id).cast("long").alias("vec_id"), whole.alias("vector"), finite.alias("finite"))
-            .where(F.col("finite") & F.exists("vector", lambda x: x != 0)).drop("finite"))
+            .where(F.col("vec_id").isNotNull() & F.col("finite") & F.exists("vector", lambda x: x != 0)).drop("finite"))
 
 
 def matrix(vectors: pa.Array) -> np.ndarray:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from stratum.session import stage_path
 
+from .staging import staged
 from .tokens import encode, tokenizer_folder, tokenizer_version
 
 CACHE = "digest string, n_tokens long, tokenizer string"
@@ -51,7 +52,8 @@ def count_tokens(documents: DataFrame, cache: str, folder: str) -> DataFrame:
     (texts.join(misses, F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.col("digest") == F.col("missing")))
      .select("digest", "text").mapInArrow(encoded, "digest string, n_tokens long").dropDuplicates(["digest"])
      .withColumn("tokenizer", F.lit(version)).write.mode("append").partitionBy("tokenizer").parquet(cache))
-    return digests.join(cached_counts(spark, cache, version), "digest").select("doc_id", "n_bytes", "n_tokens")
+    # Stored counts let Spark split the join where one text has very many copies.
+    return digests.join(staged(cached_counts(spark, cache, version), "counts"), "digest").select("doc_id", "n_bytes", "n_tokens")
 
 
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,9 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-MASK = (1 << 64) - 1
 BASE = 0x9E3779B97F4A7C15
-BASE_INVERSE = pow(BASE, -1, 1 << 64)
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -75,16 +73,15 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bool = False) -> np.ndarray:
-    """A 64-bit hash of the bytes of each span, from running sums of one polynomial."""
-    powers = np.full(len(data) + 1, BASE, dtype=np.uint64)
-    powers[0] = 1
-    np.multiply.accumulate(powers, out=powers)
+    """A 64-bit hash of the bytes of each span (in order, without overlaps): the sum of a mixed value of each byte and its place."""
+    begin = np.zeros(len(data), dtype=np.uint64)
+    inside = starts[starts < ends]
+    begin[inside] = inside
+    np.maximum.accumulate(begin, out=begin)
+    place = np.arange(len(data), dtype=np.uint64) - begin
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(byte_codes(lower)[data] * powers[:-1], out=sums[1:])
-    inverse = np.full(len(data) + 1, BASE_INVERSE, dtype=np.uint64)
-    inverse[0] = 1
-    np.multiply.accumulate(inverse, out=inverse)
-    return mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
+    np.cumsum(mix(byte_codes(lower)[data] + place * np.uint64(BASE)), out=sums[1:])
+    return mix(sums[ends] - sums[starts] + (ends - starts).astype(np.uint64))
 
 
 def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:

@@ -31,7 +31,7 @@ def test_recall_over_several_lists_and_blocks(spark):
 def test_ties_odd_vectors_and_few_candidates(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(0, [1.0, 0.0]), (4, [2.0, 0.0]), (3, [1.0, 0.0]), (9, [0.0, 1.0]), (9, [0.0, 1.0]), (10, None), (11, [0.0, 0.0]),
-            (12, [nan, 1.0]), (13, [inf, 1.0]), (14, [None, 1.0]), (15, [])]
+            (12, [nan, 1.0]), (13, [inf, 1.0]), (14, [None, 1.0]), (15, []), (None, [1.0, 0.0])]
     found = nearest_neighbours(table(spark, rows), F.col("vec_id") % 50 == 0).orderBy("rank").collect()
     assert [(r.query_id, r["rank"], r.vec_id, r.score) for r in found] == [(0, 1, 3, 1.0), (0, 2, 4, 1.0), (0, 3, 9, 0.0)]
     assert nearest_neighbours(table(spark, rows[5:]).where("vec_id > 9"), F.lit(True)).count() == 0

@@ -43,6 +43,15 @@ def test_hashes_do_not_depend_on_the_place_of_a_word():
     assert hashes[0] == hashes[2] == hashes[5] and len(np.unique(hashes)) == 3
 
 
+def test_regular_long_words_differ():
+    # Made-up words whose letters follow one rule, with a and b exchanged.
+    one = "".join("ab"[bin(i).count("1") % 2] for i in range(4096))
+    other = one.translate(str.maketrans("ab", "ba"))
+    data, offsets = text_bytes(pa.array([f"{one} {other}  {one}"]))
+    hashes = span_hashes(data, *word_spans(data, offsets)[:2])
+    assert hashes[0] == hashes[2] != hashes[1]
+
+
 def test_slices_keep_all_rows_in_order():
     batch = pa.RecordBatch.from_arrays([pa.array(["a" * n for n in (5, 0, 30, 1, 1, 9)])], names=["text"])
     parts = list(slices(batch, limit=10))
