@@ -6,7 +6,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from stratum.llm import packing
-from stratum.llm.packing import WINDOW, pack, pack_documents
+from stratum.llm.packing import WINDOW, LexicalIndex, best_first, pack, pack_documents
 from stratum.llm.token_counts import cached_counts, count_tokens
 from stratum.llm.tokens import load_tokenizer, tokenizer_folder, tokenizer_version
 from stratum.session import stage_path
@@ -53,30 +53,58 @@ def test_every_token_lies_in_one_piece(documents, odd_rows, reference):
     assert pack_documents(documents(odd_rows).limit(0), tokenizer_folder()).count() == 0
 
 
+def test_scores_equal_plain_bm25():
+    rng = np.random.default_rng(4)
+    ids = [np.append(rng.zipf(1.3, size=n) % 300, 1).astype("<u4") for n in (0, 1, 7, 60, 60, 200, 900)] * 3
+    texts = [row[:-1].tolist() for row in ids]
+    mean = np.mean([len(text) for text in texts])
+    index = LexicalIndex(ids)
+    for seed, text in enumerate(texts):
+        expected = np.zeros(len(ids))
+        for term in set(text):
+            having = sum(term in other for other in texts)
+            rarity = np.log(1 + (len(ids) - having + 0.5) / (having + 0.5))
+            for number, other in enumerate(texts):
+                count = other.count(term)
+                expected[number] += rarity * count * 2.2 / (count + 1.2 * (0.25 + 0.75 * len(other) / mean))
+        assert np.allclose(index.scores(seed), expected, rtol=1e-5)
+        unused = rng.random(len(ids)) < 0.8
+        found = list(best_first(index.scores(seed), unused))
+        assert sorted(found) == np.flatnonzero(unused & (expected > 0)).tolist() and (np.diff(expected[found]) <= 1e-4).all()
+
+
 def test_neighbours_share_sequences():
     rng = np.random.default_rng(3)
     topics = [rng.integers(1000 * t, 1000 * t + 60, size=(20, 400)) for t in range(1, 6)]
     ids = [row.astype("<u4") for group in zip(*topics) for row in group]
     together = {}
-    for document, _, _, sequence, _ in pack(ids, np.arange(len(ids))):
+    for document, _, _, sequence, _ in pack(ids, list(range(len(ids)))):
         together.setdefault(sequence, []).append(document % 5)
     assert np.mean([len(set(topics)) == 1 for topics in together.values()]) > 0.7
 
 
-def test_related_documents_meet_in_one_of_many_shards(documents, monkeypatch):
+def test_related_documents_meet_over_many_shards(documents, monkeypatch):
     # Made up: 16 topics with words of their own beside common ones, and 200 copies of one text.
     rng = np.random.default_rng(5)
     tokenizer = load_tokenizer(tokenizer_folder())
     words = [word for word in (tokenizer.decode([i]) for i in range(5000, 20000)) if word[0] == " " and word[1:].isalpha()][:17 * 40]
     rows = [(i, "".join(words[w + (i % 16 * 40 if w < 40 else 600)] for w in rng.integers(0, 80, size=100))) for i in range(800)]
     rows += [(i, "the same text " * 80) for i in range(800, 1000)]
-    monkeypatch.setattr(packing, "SHARD_BYTES", sum(len(text) for _, text in rows) // 16)
+    monkeypatch.setattr(packing, "REGION_BYTES", sum(len(text) for _, text in rows) // 16)
+    monkeypatch.setattr(packing, "SHARD_TOKENS", 10_000)
     pieces = pack_documents(documents(rows), tokenizer_folder()).toPandas()
     assert sorted(pieces.doc_id.unique()) == list(range(1000)) and pieces.length.sum() == pieces.drop_duplicates("doc_id").doc_tokens.sum()
-    shard = (pieces.sequence_id // 2**32).groupby(pieces.doc_id).first().to_numpy()
-    assert len(set(shard)) > 8 and np.bincount(shard).max() < 200
-    same = [np.mean(shard[topic:800:16, None] == shard[None, topic:800:16]) for topic in range(16)]
-    assert np.mean(same) > 0.7
+    assert (pieces.groupby("sequence_id").offset.agg(lambda offsets: (offsets == 0).sum()) == 1).all()
+    topic = pieces.doc_id.where(pieces.doc_id >= 800, pieces.doc_id % 16)[pieces.doc_id < 800]
+    common = topic.groupby(pieces.sequence_id).agg(lambda own: own.value_counts().iloc[0])
+    assert common.sum() / len(topic) > 0.7
+
+
+def test_very_many_short_documents(spark):
+    docs = spark.range(150_000).selectExpr("nullif(id, 7) AS doc_id", "if(id % 3 = 0, 'a b', '') AS text")
+    pieces = pack_documents(docs, tokenizer_folder(), with_ids=False).toPandas()
+    assert pieces.length.sum() == 250_000 and pieces.doc_id.isna().sum() == 1 and pieces.doc_id.nunique() == 149_999
+    assert (pieces.groupby("sequence_id").length.sum() == WINDOW).mean() > 0.5
 
 
 def test_a_run_of_over_a_million_spaces(documents, reference):
