@@ -34,6 +34,8 @@ WORDS = 5
 FAMILY_ROWS = 1500
 FAMILY_SHINGLES = 2_000_000
 COLUMNS = 2048
+# Stands for two or more classes in a list of a shingle's classes.
+SEVERAL = np.int64(np.iinfo(np.int64).min)
 
 
 def spare(size: int) -> int:
@@ -86,15 +88,35 @@ def set_classes(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return mix(np.diff(sums) + np.diff(bounds).astype(np.uint64)).view(np.int64)
 
 
+def combined_postings(shingles: np.ndarray, classes: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each distinct shingle of some texts with its class, or SEVERAL, and how many of each class's shingles have several.
+
+    ``owner`` is the text of each shingle.  The count stands at the first text of a class.
+    """
+    order = np.argsort(shingles)
+    shingles, owner = shingles[order], owner[order]
+    cuts = group_bounds(shingles)
+    if not len(shingles):
+        return shingles, np.zeros(0, np.int64), np.zeros(len(classes), np.int64)
+    least = np.minimum.reduceat(classes[owner], cuts[:-1])
+    several = least != np.maximum.reduceat(classes[owner], cuts[:-1])
+    shared = np.zeros(len(classes), dtype=np.int64)
+    first = np.unique(classes, return_index=True)[1]
+    shared[first] = np.bincount(owner[np.repeat(several, np.diff(cuts))], minlength=len(classes))[first]
+    return shingles[cuts[:-1]], np.where(several, SEVERAL, least), shared
+
+
 def classes_with_shared_counts(documents: DataFrame) -> DataFrame:
-    """A row (doc_id, class, size, half) per document, and rows (class, shared) per class.
+    """A row (doc_id, class, size, half, shared) per document, and rows (class, shared) per class.
 
-    ``half`` counts a set's even shingles, ``shared`` those of them that another
-    class has too.  Even shingles travel to one of many parts by their hash, as
-    packed arrays, and each part sees all classes of its shingles.
+    ``half`` counts a set's even shingles.  The sum of ``shared`` over a class is
+    at least the number of them that another class has too; it is more if copies
+    of the class were read apart.  Even shingles travel to one of many parts by
+    their hash, as packed arrays.  Texts read together send each shingle once, so
+    one that very many texts share doesn't fill its part.
     """
     parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    names = ["part", "doc_id", "class", "size", "half", "shingles", "classes"]
+    names = ["part", "doc_id", "class", "size", "half", "shared", "shingles", "classes"]
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -103,21 +125,22 @@ def classes_with_shared_counts(documents: DataFrame) -> DataFrame:
                 classes, size = set_classes(shingles, bounds), np.diff(bounds)
                 even = shingles & np.uint64(1) == 0
                 half = np.diff(np.concatenate([[0], np.cumsum(even)])[bounds])
+                even, sent, shared = combined_postings(shingles[even], classes, np.repeat(np.arange(len(texts)), size)[even])
                 part = (classes.view(np.uint64) + np.arange(len(texts), dtype=np.uint64)) % np.uint64(parts)
                 none = pa.nulls(len(texts), pa.binary())
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(part.astype(np.int32)), texts.column("doc_id"), pa.array(classes), pa.array(size), pa.array(half), none, none], names=names)
-                owner = np.repeat(classes, size)[even]
-                part = (shingles[even] >> np.uint64(1) & np.uint64(0x7FFFFFFF)) % np.uint64(parts)
+                    [pa.array(part.astype(np.int32)), texts.column("doc_id"), pa.array(classes), pa.array(size), pa.array(half), pa.array(shared), none, none],
+                    names=names)
+                part = (even >> np.uint64(1) & np.uint64(0x7FFFFFFF)) % np.uint64(parts)
                 order = np.argsort(part.astype(np.int32), kind="stable")
-                high, owner, part = (shingles[even] >> np.uint64(32)).astype(np.uint32)[order], owner[order], part[order]
+                high, sent, part = (even >> np.uint64(32)).astype(np.uint32)[order], sent[order], part[order]
                 cuts = group_bounds(part)
                 ranges = list(zip(cuts[:-1], cuts[1:])) if len(part) else []
                 empty = pa.nulls(len(ranges), pa.int64())
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(part[cuts[:-1]].astype(np.int32) if ranges else [], pa.int32()), empty, empty, empty, empty,
+                    [pa.array(part[cuts[:-1]].astype(np.int32) if ranges else [], pa.int32()), empty, empty, empty, empty, empty,
                      pa.array([high[a:b].tobytes() for a, b in ranges], pa.binary()),
-                     pa.array([owner[a:b].tobytes() for a, b in ranges], pa.binary())], names=names)
+                     pa.array([sent[a:b].tobytes() for a, b in ranges], pa.binary())], names=names)
 
     def counted(table: pa.Table) -> pa.Table:
         lists = table.filter(table["shingles"].is_valid())
@@ -129,13 +152,12 @@ def classes_with_shared_counts(documents: DataFrame) -> DataFrame:
         several = owner[cuts[:-1]] != owner[cuts[1:] - 1] if len(shingles) else np.zeros(0, bool)
         first = np.ones(len(shingles), dtype=bool)
         first[1:] = (shingles[1:] != shingles[:-1]) | (owner[1:] != owner[:-1])
-        classes, shared = np.unique(owner[np.repeat(several, np.diff(cuts)) & first], return_counts=True)
-        rows = table.filter(table["class"].is_valid()).select(["doc_id", "class", "size", "half"])
-        rows = rows.append_column("shared", pa.nulls(len(rows), pa.int64()))
+        classes, shared = np.unique(owner[np.repeat(several, np.diff(cuts)) & first & (owner != SEVERAL)], return_counts=True)
+        rows = table.filter(table["class"].is_valid()).select(["doc_id", "class", "size", "half", "shared"])
         none = pa.nulls(len(classes), pa.int64())
         return pa.concat_tables([rows, pa.table([none, pa.array(classes), none, none, pa.array(shared)], names=rows.column_names)])
 
-    schema = "part int, doc_id long, class long, size long, half long, shingles binary, classes binary"
+    schema = "part int, doc_id long, class long, size long, half long, shared long, shingles binary, classes binary"
     return (documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(packed, schema)
             .groupBy("part").applyInArrow(counted, "doc_id long, class long, size long, half long, shared long"))
 

@@ -1,8 +1,10 @@
 import random
 import re
 
+import numpy as np
+
 from stratum.llm.components import connected_components
-from stratum.llm.ngram_join import drop_similar, join_similar, light_limit
+from stratum.llm.ngram_join import SEVERAL, combined_postings, drop_similar, join_similar, light_limit
 
 
 def shingles(text):
@@ -52,6 +54,13 @@ def test_a_link_at_exactly_the_limit(documents):
     assert light_limit() == 9
 
 
+def test_texts_read_together_send_each_shingle_once():
+    # Texts 0 and 2 are copies; shingle 4 stands in all texts, 6 in the copies only.
+    shingles, owner = np.array([4, 6, 4, 8, 4, 6, 4], dtype=np.uint64), np.array([0, 0, 1, 1, 2, 2, 3])
+    sent, classes, shared = combined_postings(shingles, np.array([70, 50, 70, 90]), owner)
+    assert sent.tolist() == [4, 6, 8] and classes.tolist() == [SEVERAL, 70, 50] and shared.tolist() == [1, 1, 0, 1]
+
+
 def test_odd_rows(documents, odd_rows):
     got = sorted(((r.doc_id or 0, r.n_shingles, r.component_id) for r in join_similar(documents(odd_rows)).collect()))
     assert got == [(0, 1, 5), (1, 0, 1), (2, 0, 2), (3, 0, 3), (4, 59996, 4), (5, 1, 5), (5, 1, 5), (6, 1, 5), (7, 1, 7), (8, 1, 8)]
