@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .related_order import SAMPLED_PER_REGION, RelatedOrder, signatures
+from .related_order import DIMENSIONS, RelatedOrder, cells, distinct_tokens, signatures
 from .staging import staged
 from .tokens import encode, load_tokenizer, tokenizer_folder
 from .words import group_bounds, slices
@@ -29,7 +29,8 @@ SHARD_TOKENS = 2 << 20
 TOKENS_PER_ROW = 64
 REGION_BYTES = 8 << 20
 MOST_REGIONS = 1024
-RARITY_SAMPLE = 5000
+# Signatures are added up as whole numbers, so that the sums don't depend on the order of rows.
+SIGNATURE_UNIT = 1 << 12
 BEST_FIRST = 64
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")
 
@@ -133,35 +134,54 @@ def cut_last(pieces: list[tuple[int, int, int, int, int]], last: int, filled: in
     return out
 
 
-def token_rarity(texts: DataFrame, rows: int, folder: str) -> np.ndarray:
-    """How rare each token of the vocabulary is among documents, estimated from a bounded sample."""
+def token_rarity(tokens: DataFrame, rows: int, width: str, folder: str) -> np.ndarray:
+    """How rare each token of the vocabulary is among all documents."""
+    vocabulary = load_tokenizer(folder).max_token_value + 1
+
     def present(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequency = np.zeros(vocabulary, dtype=np.int64)
         for batch in batches:
-            for part in slices(batch):
-                terms = np.concatenate([np.unique(ids) for ids in document_tokens(part.column("text"), folder)])
-                terms, count = np.unique(terms, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(terms.astype(np.int32)), pa.array(count)], names=["term", "documents"])
+            for _, ids in stored_tokens(batch, width):
+                frequency += np.bincount(distinct_tokens(ids)[0], minlength=vocabulary)
+        terms = np.flatnonzero(frequency)
+        yield pa.RecordBatch.from_arrays([pa.array(terms), pa.array(frequency[terms])], names=["term", "documents"])
 
-    sample = texts.select("text").sample(min(1.0, RARITY_SAMPLE / rows), seed=1)
-    found = sample.mapInArrow(present, "term int, documents long").groupBy("term").agg(F.sum("documents").alias("documents")).toArrow()
-    frequency = np.zeros(load_tokenizer(folder).max_token_value + 1)
+    found = tokens.select("tokens").mapInArrow(present, "term long, documents long").groupBy("term").agg(F.sum("documents").alias("documents")).toArrow()
+    frequency = np.zeros(vocabulary)
     frequency[found["term"].to_numpy()] = found["documents"].to_numpy()
-    return np.log((min(rows, RARITY_SAMPLE) + 1) / (frequency + 1)).clip(0)
+    return np.log((rows + 1) / (frequency + 1)).clip(0)
 
 
-def related_order(texts: DataFrame, rows: int, regions: int, rarity: np.ndarray, folder: str) -> RelatedOrder:
-    """Learn from a sample of bounded size how to order all documents."""
-    def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def related_order(tokens: DataFrame, regions: int, rarity: np.ndarray, width: str) -> RelatedOrder:
+    """Learn from all documents how to order them.
+
+    Documents with near signatures are added up to one cell, so what is learnt from has a bounded size.
+    """
+    sums = [f"v{i}" for i in range(DIMENSIONS)]
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch):
-                ids = document_tokens(part.column("text"), folder)
-                yield pa.RecordBatch.from_arrays([pa.array([row.tobytes() for row in signatures(ids, rarity)], pa.binary()),
-                                                  pa.array([len(x) for x in ids], pa.int64())], names=["signature", "size"])
+            for _, ids in stored_tokens(batch, width):
+                vectors = signatures(ids, rarity)
+                cell, own = np.unique(cells(vectors, regions), return_inverse=True)
+                total = np.zeros((len(cell), DIMENSIONS), dtype=np.int64)
+                np.add.at(total, own, np.rint(vectors * SIGNATURE_UNIT).astype(np.int64))
+                size = np.bincount(own, [len(x) for x in ids], len(cell)).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (cell, np.bincount(own, minlength=len(cell)), size, *total.T)],
+                                                 names=["cell", "documents", "size", *sums])
 
-    sample = texts.select("text").sample(min(1.0, SAMPLED_PER_REGION * regions / rows), seed=2)
-    found = sample.mapInArrow(signed, "signature binary, size long").toArrow()
-    vectors = np.frombuffer(b"".join(found["signature"].to_pylist()), dtype=np.float32).reshape(len(found), -1)
-    return RelatedOrder(vectors, found["size"].to_numpy(), regions)
+    schema = ", ".join(f"{name} long" for name in ("cell", "documents", "size", *sums))
+    found = (tokens.select("tokens").mapInArrow(summed, schema).groupBy("cell")
+             .agg(*[F.sum(name).alias(name) for name in ("documents", "size", *sums)]).toArrow().sort_by("cell"))
+    documents = found["documents"].to_numpy()
+    vectors = np.stack([found[name].to_numpy() for name in sums], axis=1) / (documents[:, None] * SIGNATURE_UNIT)
+    return RelatedOrder(vectors.astype(np.float32), documents, found["size"].to_numpy(), regions)
+
+
+def stored_tokens(batch: pa.RecordBatch, width: str) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
+    """Parts of a batch of bounded size with the tokens of their documents."""
+    for part in slices(batch, "tokens"):
+        yield part, [np.frombuffer(tokens, dtype=width) for tokens in part.column("tokens").to_pylist()]
 
 
 def document_tokens(texts: pa.Array, folder: str) -> list[np.ndarray]:
@@ -181,19 +201,20 @@ def pack_documents(documents: DataFrame, folder: str, with_ids: bool = True) ->
     texts = documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     size, rows = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)), F.count("*")).first()
     regions = min(size // REGION_BYTES + 1, MOST_REGIONS)
-    rarity = token_rarity(texts, rows, folder) if regions > 1 else None
-    order = related_order(texts, rows, regions, rarity, folder) if regions > 1 else None
     # Tokens travel in two bytes each if the vocabulary allows it.
     width = "<u2" if load_tokenizer(folder).max_token_value < 1 << 16 else "<u4"
 
-    def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
                 ids = document_tokens(part.column("text"), folder)
-                place = order.places(signatures(ids, rarity)) if order else np.zeros(len(ids), np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(place), part.column("doc_id"), part.column("row"),
-                                                  pa.array([x.astype(width).tobytes() for x in ids], pa.binary())],
-                                                 names=["place", "doc_id", "row", "tokens"])
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("row"), pa.array([x.astype(width).tobytes() for x in ids], pa.binary())],
+                                                 names=["doc_id", "row", "tokens"])
+
+    def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, ids in stored_tokens(batch, width):
+                yield pa.RecordBatch.from_arrays([pa.array(order.places(signatures(ids, rarity))), *part.columns], names=["place", *part.schema.names])
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         doc_ids, ids, size, sequence = [], [], 0, None
@@ -212,9 +233,15 @@ def pack_documents(documents: DataFrame, folder: str, with_ids: bool = True) ->
         if ids:
             yield packed_shard(doc_ids, ids, sequence, with_ids)
 
-    # Stored, as the range partitioning reads its input twice.  The row number parts equal rows.
-    tokens = staged(texts.withColumn("row", F.monotonically_increasing_id())
-                    .mapInArrow(placed, "place long, doc_id long, row long, tokens binary"), "tokens")
+    # Stored, as they are read several times.  The row number parts equal rows.
+    columns = "doc_id long, row long, tokens binary"
+    tokens = staged(texts.withColumn("row", F.monotonically_increasing_id()).mapInArrow(encoded, columns), "tokens")
+    if regions > 1:
+        rarity = token_rarity(tokens, rows, width, folder)
+        order = related_order(tokens, regions, rarity, width)
+        tokens = tokens.mapInArrow(placed, f"place long, {columns}")
+    else:
+        tokens = tokens.withColumn("place", F.lit(0))
     return (tokens.repartitionByRange("place", "doc_id", "row").sortWithinPartitions("place", "doc_id", "row")
             .select("doc_id", "tokens", F.spark_partition_id().alias("partition"))
             .mapInArrow(packed, PIECES + (", ids array<int>" if with_ids else "")))

@@ -116,3 +116,11 @@ def test_a_run_of_over_a_million_spaces(documents, reference):
     assert {r.doc_id: r.n_tokens for r in counted.collect()}[1] == expected
     pieces = pack_documents(docs, tokenizer_folder(), with_ids=False).where("doc_id = 1").collect()
     assert sum(p.length for p in pieces) == expected + 1
+
+
+def test_rarity_counts_every_document(spark):
+    # Made up: one token that all documents have, and one that a single document of many has.
+    rows = 20_000
+    tokens = spark.range(rows).selectExpr("if(id = 12345, X'07000900', X'07000700') AS tokens")
+    rarity = packing.token_rarity(tokens, rows, "<u2", tokenizer_folder())
+    assert np.isclose(rarity[7], 0) and np.isclose(rarity[9], np.log((rows + 1) / 2)) and np.isclose(rarity[8], np.log(rows + 1))
