@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from itertools import combinations
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.calendar import month_start
+from ..session import stage_path
 from ..sources import feeds as FD
 from ..sources.schemas import SALES
 from ..sources.tables import CRM_SALES, FEED_FILES, read_table
@@ -114,14 +118,39 @@ def sales_cube(spark: SparkSession, root: str) -> DataFrame:
     country may itself be NULL.
     """
     lines = sales_lines(spark, root).where(F.col("order_date").isNotNull()).withColumn("year", F.year("order_date"))
-    # Each line counts in eight groups, so the lines of an order and customer are added up first.
     orders = lines.groupBy(*CUBE_COLUMNS, "order_number", "customer_id").agg(
         F.sum("sales_amount").alias("sales_amount"), F.sum("quantity").alias("quantity"))
-    grouped_by = F.concat_ws(",", *[F.when(F.grouping(name) == 0, name) for name in CUBE_COLUMNS])
-    return (orders.cube(*CUBE_COLUMNS)
-            .agg(grouped_by.alias("grouped_by"), _sum0("sales_amount").alias("total_sales"), _sum0("quantity").alias("total_quantity"),
-                 F.count_distinct("order_number").alias("orders"), F.count_distinct("customer_id").alias("customers"))
-            .select("grouped_by", *CUBE_COLUMNS, "total_sales", "total_quantity", "orders", "customers"))
+    # Stored, as totals, orders and customers are counted from it one after the other.
+    path = stage_path(spark, "cube")
+    orders.write.parquet(path)
+    return cube_totals(spark.read.schema(orders.schema).parquet(path))
+
+
+def _group_by(kept: tuple[str, ...]) -> Callable[[F.Column], F.Column]:
+    """Finds the group in which a year, category and country count when only ``kept`` are grouped by."""
+    return lambda combination: F.struct(F.lit(",".join(kept)).alias("grouped_by"),
+                                        *[F.when(F.lit(name in kept), combination[name]).alias(name) for name in CUBE_COLUMNS])
+
+
+def cube_totals(orders: DataFrame) -> DataFrame:
+    """The cube's rows from the sales and quantity of each combination, order and customer.
+
+    An order's or customer's different groups are found first, so each counts once per
+    group, and neither lines nor ids are copied for every group before a shuffle.
+    """
+    combination = F.struct(*CUBE_COLUMNS)
+    groupings = [_group_by(kept) for size in range(len(CUBE_COLUMNS) + 1) for kept in combinations(CUBE_COLUMNS, size)]
+    sums = (orders.groupBy(*CUBE_COLUMNS).agg(F.sum("sales_amount").alias("total_sales"), F.sum("quantity").alias("total_quantity"))
+            .select(F.explode(F.array(*[group_of(combination) for group_of in groupings])).alias("g"), "total_sales", "total_quantity").select("g.*", "total_sales", "total_quantity"))
+
+    def different(name: str, count: str) -> DataFrame:
+        held = orders.where(F.col(name).isNotNull()).groupBy(name).agg(F.collect_set(combination).alias("held"))
+        groups = F.flatten(F.array(*[F.array_distinct(F.transform("held", group_of)) for group_of in groupings]))
+        return held.select(F.explode(groups).alias("g")).groupBy("g").agg(F.count("*").alias(count)).select("g.*", count)
+
+    parts = sums.unionByName(different("order_number", "orders"), allowMissingColumns=True).unionByName(
+        different("customer_id", "customers"), allowMissingColumns=True)
+    return parts.groupBy("grouped_by", *CUBE_COLUMNS).agg(*[_sum0(name).alias(name) for name in ("total_sales", "total_quantity", "orders", "customers")])
 
 
 # ---------------------------------------------------------------------------
