@@ -23,10 +23,18 @@ def duplicate_or_null_keys(df: DataFrame, keys: Sequence[str], count_name: str =
     return counted.where((F.col(count_name) > 1) | null_key)
 
 
+def counted_rows(df: DataFrame, count_name: str) -> DataFrame:
+    """Different rows (NULL equal to NULL) with their number of copies.
+
+    Rows are dealt out before they are counted: few are copies, so counting them where
+    they are read would only hold a whole part of a file in memory.
+    """
+    return df.repartition(*df.columns).groupBy(*df.columns).agg(F.count(F.lit(1)).alias(count_name))
+
+
 def repeated_rows(df: DataFrame, count_name: str = "copies") -> DataFrame:
     """Groups of rows identical in every column (NULL equal to NULL) that occur more than once."""
-    return (df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(count_name))
-              .where(F.col(count_name) > 1))
+    return counted_rows(df, count_name).where(F.col(count_name) > 1)
 
 
 def distinct_values(df: DataFrame, column: str) -> DataFrame:
