@@ -20,6 +20,8 @@ from .layers import silver_from_raw
 SILVER_STEP_ORDER = tuple(f.table for f in SILVER_ORDER)
 GOLD_TABLES = ("dim_customers", "dim_products", "fact_sales")
 PUBLICATION = "star"
+# A product dimension of up to so many rows, each a number and a key, is sent to every executor.
+SENT_WHOLE_ROWS = 500_000
 COLUMNS = {"dim_customers": G.DIM_CUSTOMER_COLUMNS, "dim_products": G.DIM_PRODUCT_COLUMNS, "fact_sales": G.FACT_COLUMNS}
 
 
@@ -86,13 +88,19 @@ def publish_gold(wh: Warehouse, silver: dict[str, DataFrame] | None = None,
     slot = wh.next_publication("gold", PUBLICATION)
     if slot and set(needed) != set(GOLD_TABLES):
         raise ValueError("publish all gold tables, as their keys belong together")
+    counts = []
+
+    def stored_products() -> DataFrame:
+        # Spark doesn't know how large a stored dimension is and would shuffle all lines to meet it.
+        products = wh.slot_rows("gold", "dim_products", slot)
+        return F.broadcast(products) if dict(counts)["dim_products"] <= SENT_WHOLE_ROWS else products
+
     build = {
         "dim_customers": lambda: G.dim_customers(silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"]),
         "dim_products": lambda: G.dim_products(silver["crm_prd_info"], silver["erp_cat_g1v2"]),
-        "fact_sales": lambda: G.fact_sales(silver["crm_sales_details"], wh.slot_rows("gold", "dim_products", slot),
+        "fact_sales": lambda: G.fact_sales(silver["crm_sales_details"], stored_products(),
                                            wh.slot_rows("gold", "dim_customers", slot)).withColumn(G.SHIP_MONTH, G.ship_month()),
     }
-    counts = []
     for name in needed:
         wh.started("gold", name)
         try:
