@@ -43,7 +43,8 @@ def customer_behaviour(spark: SparkSession, root: str, as_of: str = AS_OF) -> Da
                 .agg(F.max("sls_order_dt").alias("last_order"),
                      F.count_distinct("sls_ord_num").alias("frequency"),
                      F.coalesce(F.sum("sls_sales"), F.lit(0)).alias("monetary")))
-    per = per.join(ids, "sls_cust_id", "left_semi")
+    # Ids are unique.  Spark would move a semi join before the grouping, where one task gets all lines of a large account.
+    per = per.join(ids, "sls_cust_id")
     return per.select(F.col("sls_cust_id").alias("customer_id"),
                       F.datediff(as_date(as_of), F.col("last_order")).cast("int").alias("recency_days"),
                       F.col("frequency").cast("bigint"), F.col("monetary").cast("bigint"))
