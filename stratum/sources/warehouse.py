@@ -135,13 +135,15 @@ class Warehouse:
     def _create_table(self, layer: str, table: str, schema: T.StructType, partition_by: tuple[str, ...] = (),
                       overwrite: str = "static", buckets: tuple[int, tuple[str, ...]] | None = None) -> None:
         """Declare a stored table if it isn't there.  ``overwrite`` tells whether an overwrite replaces all
-        partitions (static) or those being written (dynamic)."""
+        partitions (static) or those being written (dynamic).  Refreshes write every row anew, so files are
+        packed tighter than Spark does by default."""
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
         columns += "" if partition_by else f", `{WHOLE}` int"
         parts = ", ".join(f"`{name}`" for name in partition_by or (WHOLE,))
         dealt = f" CLUSTERED BY ({', '.join(f'`{name}`' for name in buckets[1])}) INTO {buckets[0]} BUCKETS" if buckets else ""
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.qualified(layer, table)} ({columns}) USING parquet "
-                       f"OPTIONS ('partitionOverwriteMode' = '{overwrite}') PARTITIONED BY ({parts}){dealt} LOCATION {_text(self.location(layer, table))}")
+                       f"OPTIONS ('partitionOverwriteMode' = '{overwrite}', 'compression' = 'zstd') "
+                       f"PARTITIONED BY ({parts}){dealt} LOCATION {_text(self.location(layer, table))}")
 
     def _define_view(self, layer: str, name: str, query: str, state: dict | None = None) -> None:
         """Define a view, with what the warehouse must know about it, in one statement."""

@@ -148,6 +148,16 @@ def test_many_refreshes_leave_few_copies_and_running_readers_finish(spark):
     assert len(kept.part_bytes("silver")) == 3
 
 
+def test_stored_tables_take_less_room_than_plain_parquet(spark, tmp_path):
+    wh = Warehouse.fresh(spark, "compact")
+    lines = spark.range(50_000).select(F.concat(F.lit("SO"), F.pmod(F.col("id") * 7919, F.lit(100_000))).alias("number"), (F.xxhash64("id") % 5000).alias("amount"))
+    wh.replace("silver", "t", lines)
+    lines.write.option("compression", "snappy").parquet(str(tmp_path / "plain"))
+    plain = sum(file.stat().st_size for file in (tmp_path / "plain").glob("*.parquet"))
+    assert wh.part_bytes("silver")["t_0"] < 0.9 * plain
+    assert rows(wh, "silver", "t") == Counter(map(tuple, lines.collect()))
+
+
 def test_clean_up_changes_no_rows(spark, odd):
     wh = Warehouse.fresh(spark, "tidy", bronze_base=odd)
     days = [lines_frame(spark, feed_rows(f"erp/s{day}/LOC_A101.csv", T0 + dt.timedelta(day), ["CID,CNTRY", f"CU-{day},DE", "CU-2,US"]))
