@@ -42,7 +42,7 @@ from .tables import table_path
 LAYERS = ("bronze", "silver", "gold")
 STATE = "stratum.state"
 VERSION = "_version"
-# Tables without partitions of their own get a single one, as an overwrite without rows then leaves no file behind.
+# Tables without partitions of their own get a single one, so that freeing their rows leaves no file behind.
 WHOLE = "_whole"
 STARTED = "started"
 EMPTIED = "1970-01-01T00:00:00+00:00"
@@ -164,13 +164,19 @@ class Warehouse:
         if partition_by:
             # Rows of a partition meet in few tasks, which then write files of a good size.
             rows = rows.hint("rebalance", *partition_by)
-        else:
-            rows = rows.withColumn(WHOLE, F.lit(0))
         name = f"{self.database(layer)}.{table}"
-        written = counted_write(rows, lambda observed: observed.write.insertInto(name, overwrite=True))
+        written = counted_write(rows, lambda observed: observed.write.insertInto(name, overwrite=True) if partition_by
+                                else observed.sparkSession.sql(self._overwrite_whole(layer, table), rows=observed))
         self.spark.catalog.refreshTable(name)
         return written
 
+    def _overwrite_whole(self, layer: str, table: str) -> str:
+        """The statement that overwrites a stored table without partitions of its own with ``rows``.
+
+        It names the single partition.  Otherwise Spark sorts rows by it first and a task holds all of its rows.
+        """
+        return f"INSERT OVERWRITE TABLE {self.qualified(layer, table)} PARTITION (`{WHOLE}` = 0) SELECT * FROM {{rows}}"
+
     def _empty(self, layer: str, table: str) -> None:
         """Free all rows of a stored table by overwriting them with none."""
         if self.exists(layer, table):

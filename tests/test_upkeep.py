@@ -158,6 +158,19 @@ def test_stored_tables_take_less_room_than_plain_parquet(spark, tmp_path):
     assert rows(wh, "silver", "t") == Counter(map(tuple, lines.collect()))
 
 
+def test_rows_are_stored_as_they_come_without_a_sort(spark):
+    wh = Warehouse.fresh(spark, "unsorted")
+    wh.replace("silver", "t", spark.range(10))
+    wh.replace("silver", "t", spark.range(3))
+    store = wh.store("silver")
+    counted = spark.range(5).observe("stored", F.count(F.lit(1)).alias("rows"))
+    plan = spark.sql("EXPLAIN " + wh._overwrite_whole(store, "t_0"), rows=counted).first()[0]
+    assert "WriteFiles" in plan and "Sort" not in plan
+    found_while_writing = spark.range(5).withColumn("_whole", F.lit(0)).observe("stored", F.count(F.lit(1)).alias("rows"))
+    assert "Sort" in spark.sql(f"EXPLAIN INSERT OVERWRITE TABLE {wh.qualified(store, 't_0')} SELECT * FROM {{rows}}", rows=found_while_writing).first()[0]
+    assert wh.read("silver", "t").count() == 3
+
+
 def test_clean_up_changes_no_rows(spark, odd):
     wh = Warehouse.fresh(spark, "tidy", bronze_base=odd)
     days = [lines_frame(spark, feed_rows(f"erp/s{day}/LOC_A101.csv", T0 + dt.timedelta(day), ["CID,CNTRY", f"CU-{day},DE", "CU-2,US"]))
